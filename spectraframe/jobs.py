@@ -48,7 +48,7 @@ from .operators.series import (
     stacked_series as _stacked_series,
     trace_line_series as _trace_line_series,
 )
-from .plans.views import page, view, view_eics_by_mz as _view_eics_by_mz, view_peaks, view_scans_by_time as _view_scans_by_time
+from .plans.views import scan_table_page as _scan_table_page, view, view_eics_by_mz as _view_eics_by_mz, view_peaks, view_scans_by_time as _view_scans_by_time
 from .plans.workspace import new_folder
 from .schema import EICS, PEAKS, RUN_FILES, SCANS, conform_scans as _conform_scans
 from .sources import ingest
@@ -277,7 +277,7 @@ def peak_table_report(spark, tables_dir):
 
 
 def scan_table_page(spark, tables_dir):
-    rows = page(scans(spark, tables_dir), PAGE_OFFSET, PAGE_SIZE)
+    rows = _scan_table_page(scans(spark, tables_dir), PAGE_OFFSET, PAGE_SIZE)
     return rows.select(
         "pos", "run_id", "rt_ms", "idx", "peak_count", "mz_min", "mz_max", "signal_min", "signal_max", "signal_sum"
     )
@@ -354,7 +354,7 @@ def export_runs_json(spark, tables_dir):
     )
 
 
-def merge_new_files(spark, tables_dir, batch_files: int = 8):
+def merge_new_files(spark, tables_dir, batch_files: int = 16):
     """Merge all listed files in arrival batches, with a stop, a repeated batch and a resume."""
     out = new_folder(spark, "merge_new_files")
     table, log = f"{out}/scans", f"{out}/merged_files"

@@ -77,3 +77,45 @@ def rank_within_small_groups(
     """
     w = Window.partitionBy(*group).orderBy(*[_ordered(c) for c in order])
     return df.withColumn(name, (F.row_number().over(w) - 1).cast("int"))
+
+
+# Width, in ms, of the time buckets that carry a run's row counts.
+TIME_BUCKET_MS = 10_000
+
+
+def index_by_time(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str | Column],
+    name: str = "idx",
+    time_col: str = "rt_ms",
+    bucket_ms: int = TIME_BUCKET_MS,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Like :func:`index_within` when the first ``order`` key is the time column.
+
+    Rows are counted per (group, time bucket); a row's position is the count
+    of its group's rows in earlier buckets plus its rank inside its own bucket.
+    Buckets follow the time order (a null time forms the first bucket), so the
+    result is exact, and the window only ever holds one bucket of one run.
+    Nothing is materialized apart from the small count table.
+    """
+    group = list(group)
+    first = order[0]
+    if (first if isinstance(first, str) else None) != time_col:
+        raise ValueError(f"the first order key must be {time_col}")
+    bucket = "__bucket"
+    keyed = df.withColumn(bucket, F.floor(F.col(time_col) / F.lit(bucket_ms)))
+    counts = keyed.groupBy(*group, bucket).agg(F.count(F.lit(1)).alias("__n"))
+    before = (
+        Window.partitionBy(*group)
+        .orderBy(F.col(bucket).asc_nulls_first())
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    offsets = counts.select(
+        *group, bucket, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__start")
+    )
+    joined = join_side(keyed, offsets, [*group, bucket], max_rows=max_broadcast_rows)
+    within = Window.partitionBy(*group, bucket).orderBy(*[_ordered(c) for c in order])
+    position = (F.col("__start") + F.row_number().over(within) - F.lit(1)).cast("int")
+    return joined.withColumn(name, position).drop(bucket, "__start")

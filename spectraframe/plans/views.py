@@ -19,7 +19,7 @@ from ..operators.scans import (
     normalize_signal,
     scan_summary,
 )
-from .indexing import index_within, rank_within_small_groups
+from .indexing import index_by_time, index_within, rank_within_small_groups
 from .joins import DEFAULT_BROADCAST_ROWS, join_side
 
 TIME_ORDER = ("rt_ms", "mz", "signal")
@@ -32,13 +32,20 @@ def view_scans_by_time(scans: DataFrame) -> DataFrame:
 
     Ties on time are broken by the measures, all ascending with nulls first.
     """
-    return index_within(scan_summary(scans), ["run_id"], SCAN_ORDER)
+    return index_by_time(scan_summary(scans), ["run_id"], SCAN_ORDER)
 
 
 def view_peaks(scans: DataFrame, sort: str = "time") -> DataFrame:
-    """Peak table with ``idx`` by time (``rt_ms, mz, signal``) or by unrounded m/z."""
-    order = TIME_ORDER if sort == "time" else MZ_ORDER
-    return index_within(explode_peaks(scans), ["run_id"], order)
+    """Peak table with ``idx`` by time (``rt_ms, mz, signal``) or by unrounded m/z.
+
+    Time order is numbered per time bucket; m/z order has no bounded leading
+    key (one m/z value can recur in every scan of a run), so it is numbered
+    over a range-sorted copy of the table.
+    """
+    peaks = explode_peaks(scans)
+    if sort == "time":
+        return index_by_time(peaks, ["run_id"], TIME_ORDER)
+    return index_within(peaks, ["run_id"], MZ_ORDER)
 
 
 def view_eics_by_mz(scans: DataFrame) -> DataFrame:
@@ -90,28 +97,66 @@ def sort_by_mz(df: DataFrame) -> DataFrame:
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in keys])
 
 
-def page(
-    scans: DataFrame,
-    offset: int,
-    size: int,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """One page of the default scan table: global positions ``offset .. offset+size-1``.
+def with_row_index(df: DataFrame, sort: str = "time", name: str = "idx") -> DataFrame:
+    """Add the 0-based position of each row within its run's sorted view.
 
-    Rows are ordered by ``run_id`` (binary string order) then ``idx``, and carry
-    that global position as ``pos``.  Run sizes come from a partial aggregate;
-    only the runs that overlap the page are viewed and indexed.
+    Scans sort by time then their measures, peaks by ``rt_ms, mz, signal`` or
+    ``mz, rt_ms, signal``, and EICs by their bin.
     """
-    counts = scans.groupBy("run_id").agg(F.count(F.lit(1)).alias("n"))
+    if "eic" in df.columns:
+        return rank_within_small_groups(df, ["run_id"], ["mz"], name)
+    if "spectrum" in df.columns:
+        keys = [c for c in SCAN_ORDER if c in df.columns]
+        return index_by_time(df, ["run_id"], keys, name)
+    if sort == "time":
+        return index_by_time(df, ["run_id"], TIME_ORDER, name)
+    return index_within(df, ["run_id"], MZ_ORDER, name)
+
+
+def _run_starts(counts: DataFrame) -> DataFrame:
+    """First global position of each run, runs in binary string order (one row per run)."""
     before = Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.withColumn("start", F.coalesce(F.sum("n").over(before), F.lit(0)))
-    hit = starts.where(
+    return counts.withColumn("start", F.coalesce(F.sum("n").over(before), F.lit(0)))
+
+
+def _overlapping(starts: DataFrame, offset: int, size: int) -> DataFrame:
+    return starts.where(
         (F.col("start") < F.lit(offset + size)) & (F.col("start") + F.col("n") > F.lit(offset))
     ).select("run_id", "start")
-    chosen = join_side(scans, hit.select("run_id"), ["run_id"], "left_semi", max_broadcast_rows)
-    viewed = join_side(view_scans_by_time(chosen), hit, ["run_id"], "inner", max_broadcast_rows)
+
+
+def _place(viewed: DataFrame, offset: int, size: int) -> DataFrame:
     pos = (F.col("start") + F.col("idx")).cast("long")
     out = viewed.withColumn("pos", pos).where(
         (F.col("pos") >= F.lit(offset)) & (F.col("pos") < F.lit(offset + size))
     )
     return out.select("pos", *[c for c in out.columns if c not in ("pos", "start")])
+
+
+def page(
+    view_df: DataFrame, offset: int, size: int, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """A contiguous slice of any view carrying ``run_id`` and ``idx``.
+
+    Rows are ordered by ``run_id`` (binary string order) then ``idx``; the slice
+    holds global positions ``offset .. offset+size-1``, given as ``pos``.  The
+    one-row-per-run size table is the only thing ordered globally.
+    """
+    counts = view_df.groupBy("run_id").agg(F.count(F.lit(1)).alias("n"))
+    hit = _overlapping(_run_starts(counts), offset, size)
+    return _place(join_side(view_df, hit, ["run_id"], "inner", max_broadcast_rows), offset, size)
+
+
+def scan_table_page(
+    scans: DataFrame, offset: int, size: int, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """One page of the default scan table, viewing only the runs that overlap the page.
+
+    Run sizes come from a partial aggregate over the scans; only the runs whose
+    rows reach the page are summarized and indexed.
+    """
+    counts = scans.groupBy("run_id").agg(F.count(F.lit(1)).alias("n"))
+    hit = _overlapping(_run_starts(counts), offset, size)
+    chosen = join_side(scans, hit.select("run_id"), ["run_id"], "left_semi", max_broadcast_rows)
+    viewed = join_side(view_scans_by_time(chosen), hit, ["run_id"], "inner", max_broadcast_rows)
+    return _place(viewed, offset, size)

@@ -135,8 +135,19 @@ def check_imports(df: DataFrame) -> None:
             _check_spectrum_field(df, name)
 
 
-def _as_peaks(spectrum: Column) -> Column:
-    """Rename each raw element to ``(mz, signal)``, by field name, keeping list order."""
+def _as_peaks(spectrum: Column, element: T.DataType | None) -> Column:
+    """Rename each raw element to ``(mz, signal)``, keeping list order.
+
+    When the elements already are ``(MassToCharge float, Signal int)`` in that
+    order, a struct cast renames them inside generated code; otherwise each
+    element is rebuilt by field name.
+    """
+    if element == RAW_PEAK_TYPE or (
+        isinstance(element, T.StructType)
+        and [(f.name, f.dataType) for f in element.fields]
+        == [(f.name, f.dataType) for f in RAW_PEAK_TYPE.fields]
+    ):
+        return spectrum.cast(SPECTRUM_TYPE)
     return F.transform(
         spectrum,
         lambda p: F.struct(
@@ -146,6 +157,15 @@ def _as_peaks(spectrum: Column) -> Column:
     )
 
 
+def _element_type(df: DataFrame) -> T.DataType | None:
+    types = {
+        df.schema[c].dataType.elementType
+        for c in (CURRENT_SPECTRUM, LEGACY_SPECTRUM)
+        if c in df.columns and isinstance(df.schema[c].dataType, T.ArrayType)
+    }
+    return types.pop() if len(types) == 1 else None
+
+
 def chosen_spectrum(df: DataFrame) -> Column:
     """The spectrum column a row carries: the current spelling, else the legacy one."""
     present = [c for c in (CURRENT_SPECTRUM, LEGACY_SPECTRUM) if c in df.columns]
@@ -166,7 +186,7 @@ def conform_scans(imports: DataFrame, keep_source: bool = False) -> DataFrame:
         cols.append(F.col("file_path").alias("source_file"))
     cols += [
         F.col("RetentionTime").cast("int").alias("rt_ms"),
-        _as_peaks(chosen_spectrum(imports)).alias("spectrum"),
+        _as_peaks(chosen_spectrum(imports), _element_type(imports)).alias("spectrum"),
     ]
     return imports.select(*cols)
 

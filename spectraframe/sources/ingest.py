@@ -14,6 +14,7 @@ from ..operators.chromatograms import EIC_MEASURES, clean_traces, eic_summary
 from ..operators.scans import nest_peaks
 from ..plans.views import view_scans_by_time
 from ..schema import EICS, SCANS, SOURCED_SCANS, conform_scans
+from ..plans.indexing import index_within
 from ..plans.workspace import materialize
 from .readers import rejected_files
 from .writers import assert_same_rows, read_partitioned, write_partitioned
@@ -115,6 +116,13 @@ def merge_batch(imports: DataFrame, batch: DataFrame, table_path: str, log_path:
     batch.select("file_path", F.lit(batch_no).alias("batch_no")).write.mode("append").parquet(log_path)
 
 
+def plan_batches(pending: DataFrame, batch_files: int, first_batch: int) -> DataFrame:
+    """Number pending files into batches of ``batch_files`` in arrival order (path breaks ties)."""
+    ranked = index_within(pending.select("file_path", "arrived_at"), [], ["arrived_at", "file_path"], "rank")
+    batch_no = (F.floor(F.col("rank") / F.lit(batch_files)) + F.lit(first_batch)).cast("long")
+    return ranked.select("file_path", batch_no.alias("batch_no"))
+
+
 def merge_new_files(
     imports: DataFrame,
     run_files: DataFrame,
@@ -129,16 +137,18 @@ def merge_new_files(
     again: the log says where to resume, and a batch merged twice is replaced.
     """
     spark = imports.sparkSession
+    pending = run_files.join(merged_paths(spark, log_path), "file_path", "left_anti")
+    first = _next_batch_no(spark, log_path)
+    planned = materialize(plan_batches(pending, batch_files, first))
+    last = planned.agg(F.max("batch_no")).first()[0]
+    if last is None:
+        return 0
     done = 0
-    while max_batches is None or done < max_batches:
-        seen = merged_paths(spark, log_path)
-        pending = run_files.join(seen, "file_path", "left_anti")
-        batch = materialize(
-            pending.orderBy(F.col("arrived_at").asc_nulls_last(), "file_path").limit(batch_files).select("file_path")
-        )
-        if batch.isEmpty():
+    for batch_no in range(first, int(last) + 1):
+        if max_batches is not None and done >= max_batches:
             break
-        merge_batch(imports, batch, table_path, log_path, _next_batch_no(spark, log_path))
+        batch = planned.where(F.col("batch_no") == batch_no).select("file_path")
+        merge_batch(imports, batch, table_path, log_path, batch_no)
         done += 1
     return done
 

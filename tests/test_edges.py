@@ -99,3 +99,15 @@ def test_float_labels(spark):
     df = spark.createDataFrame([(v,) for v in values], "x float")
     got = [r[0] for r in df.select(float_label("x")).collect()]
     assert got == ["43", "41.25", "10000000", "0.000012345", "0.001", "1234.0312", None, "-2.5"]
+
+
+def test_conform_by_field_name_when_fields_are_reordered(spark):
+    from spectraframe.schema import conform_scans
+
+    df = spark.createDataFrame(
+        [("r", 1, [(7, 41.5)], None)],
+        "run_id string, RetentionTime int, MassSpectrum array<struct<Signal:int, MassToCharge:float>>, "
+        "Masspectrum array<struct<Signal:int, MassToCharge:float>>",
+    )
+    (row,) = conform_scans(df).collect()
+    assert [tuple(p) for p in row.spectrum] == [(41.5, 7)]

@@ -16,7 +16,7 @@ from spectraframe.operators import (
     normalize_signal,
     scan_summary,
 )
-from spectraframe.plans.indexing import index_within
+from spectraframe.plans.indexing import index_by_time, index_within
 from spectraframe.plans.views import view_scans_by_time
 
 
@@ -76,3 +76,30 @@ def test_index_within_global_and_side_without_broadcast(spark):
     got = index_within(df, [], ["k"], max_broadcast_rows=0)
     rows = sorted((r.k, r.idx) for r in got.collect())
     assert [i for _, i in rows] == list(range(3000))
+
+
+def test_index_by_time_matches_a_window(spark):
+    df = spark.range(0, 20000).select(
+        F.when(F.col("id") % 10 < 7, F.lit("hot")).otherwise((F.col("id") % 50).cast("string")).alias("g"),
+        F.when(F.col("id") % 89 == 0, F.lit(None)).otherwise(F.col("id") * 37 % 250000).alias("rt_ms"),
+        (F.col("id") % 3).alias("k"),
+        F.col("id"),
+    )
+    got = index_by_time(df, ["g"], ["rt_ms", "k", "id"], bucket_ms=997)
+    w = Window.partitionBy("g").orderBy(F.col("rt_ms").asc_nulls_first(), "k", "id")
+    want = df.withColumn("idx", (F.row_number().over(w) - 1).cast("int"))
+    assert sorted(map(tuple, got.select("g", "id", "idx").collect())) == sorted(
+        map(tuple, want.select("g", "id", "idx").collect())
+    )
+
+
+def test_page_of_any_view_matches_scan_table_page(spark, scans):
+    from spectraframe.plans.views import page, scan_table_page, with_row_index
+
+    cols = ["pos", "run_id", "rt_ms", "idx", "peak_count", "signal_sum"]
+    general = page(view_scans_by_time(scans), 100, 50).select(*cols)
+    direct = scan_table_page(scans, 100, 50).select(*cols)
+    assert spark_rows(general) == spark_rows(direct)
+    assert sorted(r.pos for r in direct.collect()) == list(range(100, 150))
+    peaks = with_row_index(explode_peaks(scans), "mz")
+    assert page(peaks, 0, 10).count() == 10
