@@ -20,12 +20,21 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Floats at or above 2**23 have no fractional part.
+_WHOLE_FLOATS = float(2**23)
+
+
 def nominal_mass(mz) -> Column:
     """Whole-number m/z bin: rounds the float's exact value, halves away from zero.
 
-    42.499996 gives 42.0 and 42.5 gives 43.0; the result stays a float.
+    42.499996 gives 42.0 and 42.5 gives 43.0; the result stays a float.  A
+    float widened to double plus 0.5 is exact below 2**23, so
+    ``sign(x) * floor(|x| + 0.5)`` is the exact rounding there; larger floats,
+    infinities and NaN are already whole or unrounded and pass through.
     """
-    return F.round(_col(mz), 0)
+    x = _col(mz).cast("double")
+    rounded = F.signum(x) * F.floor(F.abs(x) + F.lit(0.5)).cast("double")
+    return F.when(F.abs(x) < F.lit(_WHOLE_FLOATS), rounded).otherwise(x).cast("float")
 
 
 def convert_time(rt_ms, unit: str = "second") -> Column:

@@ -16,7 +16,6 @@ from ..functions import (
     signal_total,
 )
 from ..schema import chosen_spectrum
-from .chromatograms import eic_summary_flat
 from .scans import explode_peaks, scan_summary, scan_totals
 
 # Register size of the distinct-count sketch: 2**14 buckets, about 0.8% error.
@@ -190,16 +189,30 @@ def scan_quality_report(imports: DataFrame) -> DataFrame:
 def signal_balance_check(scans: DataFrame) -> DataFrame:
     """Per run, total signal in the scan, peak and chromatogram forms, and whether they agree.
 
-    Each total is computed from its own form: scan summaries, exploded peaks and
-    chromatogram measures (which omit points with a null time).
+    The scan total adds the per-scan totals of :func:`scan_summary`.  The peak
+    and chromatogram totals come from one pass over the exploded peaks grouped
+    by (run, bin): every non-null signal counts for the peaks, only complete
+    points (time and signal present) for the chromatograms.
     """
     scan_t = scan_summary(scans).groupBy("run_id").agg(F.sum("signal_sum").alias("scan_total"))
-    peak_t = explode_peaks(scans).groupBy("run_id").agg(F.sum("signal").alias("peak_total"))
-    eic_t = eic_summary_flat(explode_peaks(scans)).groupBy("run_id").agg(
-        F.sum("signal_sum").alias("eic_total")
+    complete = F.col("rt_ms").isNotNull() & F.col("signal").isNotNull()
+    per_bin = (
+        explode_peaks(scans)
+        .withColumn("mz", nominal_mass("mz"))
+        .groupBy("run_id", "mz")
+        .agg(
+            F.sum("signal").alias("peak_part"),
+            F.sum(F.when(complete, F.col("signal"))).alias("eic_part"),
+        )
     )
-    joined = scan_t.join(peak_t, "run_id", "full").join(eic_t, "run_id", "full")
-    totals = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("scan_total", "peak_total", "eic_total")]
+    forms = per_bin.groupBy("run_id").agg(
+        F.sum("peak_part").alias("peak_total"), F.sum("eic_part").alias("eic_total")
+    )
+    joined = scan_t.join(forms, "run_id", "full")
+    totals = [
+        F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+        for c in ("scan_total", "peak_total", "eic_total")
+    ]
     out = joined.select("run_id", *totals)
     return out.withColumn(
         "balanced",
