@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .joins import DEFAULT_BROADCAST_ROWS, join_side
-from .workspace import materialize
+from .workspace import materialize_table
 
 _PART = "__part"
 _POS = "__pos"
@@ -46,8 +46,9 @@ def index_within(
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id())
     )
-    # Fix each row's partition and position once; both uses below read the same rows.
-    tagged = materialize(tagged)
+    # Fix each row's partition and position once; both uses below read the same
+    # rows, and the count pass reads only the key and position columns.
+    tagged = materialize_table(tagged, "row-index")
 
     key_cols = group if group else []
     stats = tagged.groupBy(*key_cols, _PART).agg(

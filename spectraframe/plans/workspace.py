@@ -49,3 +49,15 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def materialize_table(df: DataFrame, purpose: str = "materialized") -> DataFrame:
+    """Write ``df`` as a Parquet table in a fresh folder under the checkpoint folder and read it back.
+
+    Like :func:`materialize`, but columnar: later passes that need only a few
+    columns read only those.
+    """
+    spark = df.sparkSession
+    path = new_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
