@@ -32,12 +32,14 @@ def index_within(
     order: Sequence[str | Column],
     name: str = "idx",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    weight: str | None = None,
 ) -> DataFrame:
     """Add ``name``: the 0-based position of each row within its ``group``, by ``order``.
 
     Every key sorts ascending with nulls first.  Rows equal on every key get
     distinct, adjacent positions in no fixed order.  With an empty ``group`` the
-    position is global.
+    position is global.  With ``weight`` the result is instead the sum of that
+    column over the group's earlier rows (a running total that excludes the row).
     """
     group = list(group)
     keys = [_ordered(c) for c in group] + [_ordered(c) for c in order]
@@ -50,21 +52,26 @@ def index_within(
     # rows, and the count pass reads only the key and position columns.
     tagged = materialize_table(tagged, "row-index")
 
-    key_cols = group if group else []
-    stats = tagged.groupBy(*key_cols, _PART).agg(
-        F.count(F.lit(1)).alias("__n"), F.min(_POS).alias("__first")
+    amount = F.lit(1) if weight is None else F.coalesce(F.col(weight), F.lit(0))
+    stats = tagged.groupBy(*group, _PART).agg(
+        F.sum(amount).alias("__n"), F.min(_POS).alias("__first")
     )
-    by_part = Window.partitionBy(*(key_cols or [F.lit(0)])).orderBy(_PART)
+    by_part = Window.partitionBy(*(group or [F.lit(0)])).orderBy(_PART)
     offsets = stats.select(
-        *key_cols,
+        *group,
         _PART,
         "__first",
         F.coalesce(
             F.sum("__n").over(by_part.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("__start"),
     )
-    out = join_side(tagged, offsets, [*key_cols, _PART], max_rows=max_broadcast_rows)
-    position = (F.col("__start") + F.col(_POS) - F.col("__first")).cast("int")
+    out = join_side(tagged, offsets, [*group, _PART], max_rows=max_broadcast_rows)
+    if weight is None:
+        position = (F.col("__start") + F.col(_POS) - F.col("__first")).cast("int")
+    else:
+        # Running total inside each (group, partition): a slice of one sorted partition.
+        local = Window.partitionBy(*group, _PART).orderBy(_POS).rowsBetween(Window.unboundedPreceding, -1)
+        position = F.col("__start") + F.coalesce(F.sum(amount).over(local), F.lit(0))
     return out.withColumn(name, position).drop(_PART, _POS, "__first", "__start")
 
 

@@ -8,7 +8,7 @@ page or sort without collecting anything.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.chromatograms import build_eic, eic_summary
@@ -114,9 +114,12 @@ def with_row_index(df: DataFrame, sort: str = "time", name: str = "idx") -> Data
 
 
 def _run_starts(counts: DataFrame) -> DataFrame:
-    """First global position of each run, runs in binary string order (one row per run)."""
-    before = Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
-    return counts.withColumn("start", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    """First global position of each run, runs in binary string order (one row per run).
+
+    A running total over the range-sorted run table, so no single task ever
+    holds the whole table.
+    """
+    return index_within(counts, [], ["run_id"], "start", weight="n")
 
 
 def _overlapping(starts: DataFrame, offset: int, size: int) -> DataFrame:

@@ -103,3 +103,15 @@ def test_page_of_any_view_matches_scan_table_page(spark, scans):
     assert sorted(r.pos for r in direct.collect()) == list(range(100, 150))
     peaks = with_row_index(explode_peaks(scans), "mz")
     assert page(peaks, 0, 10).count() == 10
+
+
+def test_weighted_index_is_a_running_total(spark):
+    df = spark.range(0, 5000).select(
+        (F.col("id") % 7).cast("string").alias("g"), F.col("id"), (F.col("id") % 5).alias("w")
+    )
+    got = index_within(df, ["g"], ["id"], "start", weight="w")
+    w = Window.partitionBy("g").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    want = df.withColumn("start", F.coalesce(F.sum("w").over(w), F.lit(0)))
+    assert sorted(map(tuple, got.select("g", "id", "start").collect())) == sorted(
+        map(tuple, want.select("g", "id", "start").collect())
+    )
