@@ -70,22 +70,27 @@ def _path(tables_dir: str, name: str) -> str:
 
 
 def imports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The imported scan rows, read with the explicit two-layout schema and type-checked."""
     return read_imports(spark, _path(tables_dir, "scan_imports"))
 
 
 def scans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The imported rows conformed to Scans."""
     return _conform_scans(imports(spark, tables_dir))
 
 
 def run_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The listing of files that arrived in the landing area."""
     return spark.read.schema(RUN_FILES).parquet(_path(tables_dir, "run_files"))
 
 
 def peak_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Peaks exported in long form, one row per peak."""
     return spark.read.schema(PEAKS).parquet(_path(tables_dir, "peak_lists"))
 
 
 def trace_imports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chromatograms recorded directly, one row per trace."""
     return spark.read.schema(EICS).parquet(_path(tables_dir, "trace_imports"))
 
 
@@ -97,42 +102,52 @@ def _table(spark: SparkSession, tables_dir: str, name: str, ddl: str) -> DataFra
 
 
 def conform_scans(spark, tables_dir):
+    """Imported scan rows of either layout as typed scans."""
     return scans(spark, tables_dir)
 
 
 def drop_empty_scans(spark, tables_dir):
+    """Scans whose spectrum holds at least one element."""
     return _drop_empty_scans(scans(spark, tables_dir))
 
 
 def explode_peaks(spark, tables_dir):
+    """One row per peak, with a null placeholder for scans without peaks."""
     return _explode_peaks(scans(spark, tables_dir))
 
 
 def normalize_signal(spark, tables_dir):
+    """Spectra with every signal divided by its run's largest signal."""
     return _normalize_signal(scans(spark, tables_dir))
 
 
 def nest_peaks(spark, tables_dir):
+    """Peaks regrouped into one spectrum per run and time (scans sharing a time merge)."""
     return _nest_peaks(_explode_peaks(scans(spark, tables_dir)))
 
 
 def scan_summary(spark, tables_dir):
+    """Every scan with its six measures (count, m/z range, signal range, total ion current)."""
     return _scan_summary(scans(spark, tables_dir))
 
 
 def scan_totals(spark, tables_dir):
+    """Total ion chromatogram: one signal total per scan."""
     return _scan_totals(scans(spark, tables_dir))
 
 
 def tic_percent_report(spark, tables_dir):
+    """Scans whose total ion current times 100 reaches the report threshold."""
     return _scan_totals(scans(spark, tables_dir), min_total=TIC_PERCENT_THRESHOLD, percent=True)
 
 
 def bpc_chromatogram(spark, tables_dir):
+    """Base peak chromatogram: each scan's strongest signal and its m/z."""
     return base_peak(scans(spark, tables_dir))
 
 
 def convert_time(spark, tables_dir):
+    """Each scan's retention time in milliseconds, seconds and minutes."""
     from .functions import convert_time as to_unit
 
     return scans(spark, tables_dir).select(
@@ -145,24 +160,29 @@ def convert_time(spark, tables_dir):
 
 
 def filter_time_range(spark, tables_dir):
+    """Scans inside each zoom window of their run."""
     windows = _table(spark, tables_dir, "zoom_windows", ZOOM_WINDOWS)
     return _filter_time_range(scans(spark, tables_dir), windows)
 
 
 def spectrum_at(spark, tables_dir):
+    """Peaks of the scans named by the scan picks, in stored order."""
     picks = _table(spark, tables_dir, "scan_picks", PICKS_BY_TIME)
     return _spectrum_at(scans(spark, tables_dir), picks)
 
 
 def stacked_series(spark, tables_dir):
+    """Each peak with the signal total of the peaks stacked below it."""
     return _stacked_series(_explode_peaks(scans(spark, tables_dir)))
 
 
 def bar_series(spark, tables_dir):
+    """Plot bars: one per peak, at the scan time, as high as the signal, labelled by m/z."""
     return _bar_series(scans(spark, tables_dir))
 
 
 def zoomed_bar_series(spark, tables_dir):
+    """Plot bars of the scans inside each zoom window."""
     windows = _table(spark, tables_dir, "zoom_windows", ZOOM_WINDOWS)
     return _bar_series(_filter_time_range(scans(spark, tables_dir), windows))
 
@@ -171,49 +191,60 @@ def zoomed_bar_series(spark, tables_dir):
 
 
 def build_eic(spark, tables_dir):
+    """Extracted ion chromatograms: per run and whole-number m/z, the time-ordered points."""
     return _build_eic(scans(spark, tables_dir))
 
 
 def eic_summary(spark, tables_dir):
+    """Chromatograms with point count, time range, signal range and total."""
     return _eic_summary(_build_eic(scans(spark, tables_dir)))
 
 
 def eic_summary_flat(spark, tables_dir):
+    """Chromatogram measures per run and bin, aggregated without point lists."""
     return _eic_summary_flat(_explode_peaks(scans(spark, tables_dir)))
 
 
 def eic_at(spark, tables_dir):
+    """Points of the chromatograms named by the mass picks."""
     picks = _table(spark, tables_dir, "mass_picks", PICKS_BY_MASS)
     return _eic_at(scans(spark, tables_dir), picks)
 
 
 def eic_line_series(spark, tables_dir):
+    """Plot lines: one time-ordered series per run and whole-number m/z."""
     return _eic_line_series(_build_eic(scans(spark, tables_dir)))
 
 
 def normalized_eic_line_series(spark, tables_dir):
+    """Plot lines of chromatograms built from run-normalized signals."""
     return _eic_line_series(_build_eic(_normalize_signal(scans(spark, tables_dir))))
 
 
 def zoomed_eic_summary(spark, tables_dir):
+    """Chromatograms with measures, built from the scans inside each zoom window."""
     windows = _table(spark, tables_dir, "zoom_windows", ZOOM_WINDOWS)
     inside = _filter_time_range(scans(spark, tables_dir), windows)
     return _eic_summary(eics_from_peaks(_explode_peaks(inside), group=("window_id", "run_id")))
 
 
 def peak_list_eics(spark, tables_dir):
+    """Chromatograms with measures built from long-form peak exports."""
     return _eic_summary(eics_from_peaks(peak_lists(spark, tables_dir)))
 
 
 def peak_list_scan_summary(spark, tables_dir):
+    """Long-form peak exports nested into scans, with the six measures."""
     return _scan_summary(_nest_peaks(peak_lists(spark, tables_dir)))
 
 
 def trace_line_series(spark, tables_dir):
+    """Plot lines of directly recorded chromatograms."""
     return _trace_line_series(trace_imports(spark, tables_dir))
 
 
 def trace_picks(spark, tables_dir):
+    """Points of the recorded chromatograms named by the mass picks."""
     picks = _table(spark, tables_dir, "mass_picks", PICKS_BY_MASS)
     return _trace_picks(trace_imports(spark, tables_dir), picks)
 
@@ -222,38 +253,47 @@ def trace_picks(spark, tables_dir):
 
 
 def view_scans_by_time(spark, tables_dir):
+    """The default run view: scans with measures and their position in time order."""
     return _view_scans_by_time(scans(spark, tables_dir))
 
 
 def view_peaks_by_time(spark, tables_dir):
+    """Peak table with each peak's position in time order within its run."""
     return view_peaks(scans(spark, tables_dir), "time")
 
 
 def view_peaks_by_mz(spark, tables_dir):
+    """Peak table with each peak's position in m/z order within its run."""
     return view_peaks(scans(spark, tables_dir), "mz")
 
 
 def view_eics_by_mz(spark, tables_dir):
+    """Chromatograms with measures and their position in m/z order within the run."""
     return _view_eics_by_mz(scans(spark, tables_dir))
 
 
 def view_norm_scans_by_time(spark, tables_dir):
+    """Default view after dropping empty scans and normalizing signals."""
     return view(scans(spark, tables_dir), filter_null=True, normalize=True, sort="time")
 
 
 def view_norm_peaks_by_time(spark, tables_dir):
+    """Normalized peak table in time order, empty scans dropped."""
     return view(scans(spark, tables_dir), filter_null=True, normalize=True, sort="time", explode=True)
 
 
 def view_norm_peaks_by_mz(spark, tables_dir):
+    """Normalized peak table in m/z order, empty scans dropped."""
     return view(scans(spark, tables_dir), filter_null=True, normalize=True, sort="mz", explode=True)
 
 
 def view_norm_eics_by_mz(spark, tables_dir):
+    """Chromatograms of normalized signals, empty scans dropped."""
     return view(scans(spark, tables_dir), filter_null=True, normalize=True, sort="mz")
 
 
 def view_filtered_eics_by_mz(spark, tables_dir):
+    """Chromatograms of raw signals after dropping empty scans."""
     return view(scans(spark, tables_dir), filter_null=True, sort="mz")
 
 
@@ -265,18 +305,22 @@ def view_any_settings(spark, tables_dir, filter_null=True, normalize=False, sort
 
 
 def scan_table_report(spark, tables_dir):
+    """Labelled rows of the default scan table: time labels and spectrum previews."""
     return _scan_table_report(_view_scans_by_time(scans(spark, tables_dir)))
 
 
 def eic_table_report(spark, tables_dir):
+    """Labelled rows of the chromatogram table: m/z label and point previews."""
     return _eic_table_report(_view_eics_by_mz(scans(spark, tables_dir)))
 
 
 def peak_table_report(spark, tables_dir):
+    """Labelled rows of the peak table in time order."""
     return _peak_table_report(view_peaks(scans(spark, tables_dir), "time"))
 
 
 def scan_table_page(spark, tables_dir):
+    """One page (positions 100 to 149) of the default scan table, runs in id order."""
     rows = _scan_table_page(scans(spark, tables_dir), PAGE_OFFSET, PAGE_SIZE)
     return rows.select(
         "pos", "run_id", "rt_ms", "idx", "peak_count", "mz_min", "mz_max", "signal_min", "signal_max", "signal_sum"
@@ -284,30 +328,37 @@ def scan_table_page(spark, tables_dir):
 
 
 def run_overview(spark, tables_dir):
+    """One line per run: counts, time range, strongest and total signal, distinct masses."""
     return _run_overview(scans(spark, tables_dir))
 
 
 def approx_distinct_masses(spark, tables_dir):
+    """Approximate distinct whole-number masses per run, from HLL sketches."""
     return _approx_distinct_masses(scans(spark, tables_dir))
 
 
 def approx_tic_quantiles(spark, tables_dir):
+    """Approximate quartiles of each run's per-scan total ion current."""
     return _approx_tic_quantiles(scans(spark, tables_dir))
 
 
 def scan_quality_report(spark, tables_dir):
+    """Per-run data quality counts over the raw imports."""
     return _scan_quality_report(imports(spark, tables_dir))
 
 
 def signal_balance_check(spark, tables_dir):
+    """Per run, whether total signal agrees between scans, peaks and chromatograms."""
     return _signal_balance_check(scans(spark, tables_dir))
 
 
 def file_load_report(spark, tables_dir):
+    """Per landed file: scans and peaks it gave, whether it loaded, arrival lag."""
     return _file_load_report(run_files(spark, tables_dir), imports(spark, tables_dir))
 
 
 def rejected_files(spark, tables_dir):
+    """Landed files that gave no scan rows."""
     return _rejected_files(run_files(spark, tables_dir), imports(spark, tables_dir))
 
 
@@ -315,6 +366,7 @@ def rejected_files(spark, tables_dir):
 
 
 def ingest_runs(spark, tables_dir):
+    """All imported rows stored as one scans table partitioned by run; rejected files listed."""
     out = new_folder(spark, "ingest_runs")
     return ingest.ingest_runs(
         imports(spark, tables_dir), run_files(spark, tables_dir), f"{out}/scans", f"{out}/rejected"
@@ -322,6 +374,7 @@ def ingest_runs(spark, tables_dir):
 
 
 def load_and_view_runs(spark, tables_dir):
+    """The default view of every run stored partitioned by run; rejected files listed."""
     out = new_folder(spark, "load_and_view_runs")
     return ingest.load_and_view_runs(
         imports(spark, tables_dir), run_files(spark, tables_dir), f"{out}/view", f"{out}/rejected"
@@ -329,16 +382,19 @@ def load_and_view_runs(spark, tables_dir):
 
 
 def ingest_peak_lists(spark, tables_dir):
+    """Long-form peak exports nested into scans and stored partitioned by run."""
     out = new_folder(spark, "ingest_peak_lists")
     return ingest.ingest_peak_lists(peak_lists(spark, tables_dir), f"{out}/scans")
 
 
 def ingest_traces(spark, tables_dir):
+    """Recorded chromatograms cleaned, measured and stored partitioned by run."""
     out = new_folder(spark, "ingest_traces")
     return ingest.ingest_traces(trace_imports(spark, tables_dir), f"{out}/traces")
 
 
 def export_runs_parquet(spark, tables_dir):
+    """Scans exported to Parquet by run, read back and checked against the input."""
     data = scans(spark, tables_dir)
     path = f"{new_folder(spark, 'export_runs_parquet')}/runs"
     return ingest.export_round_trip(
@@ -347,6 +403,7 @@ def export_runs_parquet(spark, tables_dir):
 
 
 def export_runs_json(spark, tables_dir):
+    """Scans exported as JSON Lines, read back and checked against the input."""
     data = scans(spark, tables_dir)
     path = f"{new_folder(spark, 'export_runs_json')}/runs"
     return ingest.export_round_trip(
