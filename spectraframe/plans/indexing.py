@@ -2,7 +2,8 @@
 
 A run can hold a large share of all scans, so a window partitioned by run would
 sort that run inside a single task.  :func:`index_within` instead range-sorts the
-whole table (the sampler splits a large run across many partitions), numbers the
+whole table into partitions sized from the optimizer's byte estimate (the
+sampler splits a large run across many partitions), numbers the
 rows of each partition in sort order, and adds to each row the number of rows of
 its group that sit in earlier partitions.  Only a table of one row per
 (group, partition) is aggregated and windowed.
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .joins import DEFAULT_BROADCAST_ROWS, join_side
+from .sizing import range_partitions
 from .workspace import materialize_table
 
 _PART = "__part"
@@ -44,7 +46,8 @@ def index_within(
     group = list(group)
     keys = [_ordered(c) for c in group] + [_ordered(c) for c in order]
     tagged = (
-        df.orderBy(*keys)
+        df.repartitionByRange(range_partitions(df), *keys)
+        .sortWithinPartitions(*keys)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id())
     )
