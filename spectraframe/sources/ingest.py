@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.chromatograms import EIC_MEASURES, clean_traces, eic_summary
+from ..operators.chromatograms import clean_traces, eic_summary
 from ..operators.scans import nest_peaks
-from ..plans.views import view_scans_by_time
-from ..schema import EICS, SCANS, SOURCED_SCANS, conform_scans
 from ..plans.indexing import index_within
+from ..plans.views import view_scans_by_time
 from ..plans.workspace import materialize
+from ..schema import EICS, SCANS, SOURCED_SCANS, conform_scans
 from .readers import rejected_files
 from .writers import assert_same_rows, read_partitioned, write_partitioned
 
@@ -44,8 +44,7 @@ def ingest_traces(traces: DataFrame, table_path: str) -> DataFrame:
     """Store recorded chromatograms with complete, time-ordered points and their measures."""
     measured = eic_summary(clean_traces(traces).select(*EICS.fieldNames()))
     write_partitioned(measured, table_path)
-    schema = measured.schema
-    return read_partitioned(traces.sparkSession, table_path, schema)
+    return read_partitioned(traces.sparkSession, table_path, measured.schema)
 
 
 def load_and_view_runs(
@@ -168,7 +167,6 @@ def read_merged(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 __all__ = [
-    "EIC_MEASURES",
     "export_round_trip",
     "ingest_peak_lists",
     "ingest_runs",
