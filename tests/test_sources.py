@@ -123,3 +123,14 @@ def test_ingest_runs_reruns_replace(spark, tmp_path):
     second = ingest.ingest_runs(imports, listing, str(tmp_path / "t"), str(tmp_path / "r"))
     assert second.count() == n == imports.count()
     assert [r.file_path for r in spark.read.parquet(str(tmp_path / "r")).collect()] == ["landing/f5.parquet"]
+
+
+def test_command_line_runs_a_job(spark, data_root, tmp_path, capsys):
+    from spectraframe.__main__ import job_names, main
+
+    assert "view_eics_by_mz" in job_names() and "scans" not in job_names()
+    assert main(["--list"]) == 0
+    assert "scan_summary" in capsys.readouterr().out
+    out = str(tmp_path / "summary")
+    assert main(["scan_summary", f"{data_root}/sf0.001", out, "--by-run"]) == 0
+    assert spark.read.parquet(out).count() == spark.read.parquet(f"{data_root}/sf0.001/scan_imports.parquet").count()
