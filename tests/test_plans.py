@@ -64,3 +64,22 @@ def test_range_join_paths_agree(spark, data_root):
 def test_summary_on_normalized_signals_is_double(spark, data_root):
     out = scan_summary(jobs.normalize_signal(spark, f"{data_root}/sf0.001"))
     assert dict(out.dtypes)["signal_sum"] == "double"
+
+
+def _window_keys(text: str) -> list[str]:
+    import re
+
+    return re.findall(r"Window \[.*?\], \[([^\]]*)\]", text)
+
+
+@pytest.mark.parametrize("name", ["view_scans_by_time", "view_peaks_by_time", "scan_table_page"])
+def test_run_positions_never_window_a_whole_run(spark, data_root, name):
+    text = plan_text(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
+    keys = _window_keys(text)
+    assert keys, text
+    assert all("__bucket" in k for k in keys), keys
+
+
+def test_chromatogram_groups_are_keyed_by_run_and_bin(spark, data_root):
+    text = plan_text(jobs.build_eic(spark, f"{data_root}/sf0.001"))
+    assert "hashpartitioning(run_id" in text and ", mz" in text.split("hashpartitioning(run_id")[1][:40]
