@@ -52,7 +52,7 @@ from .plans.views import scan_table_page as _scan_table_page, view, view_eics_by
 from .plans.workspace import new_folder
 from .schema import EICS, PEAKS, RUN_FILES, SCANS, conform_scans as _conform_scans
 from .sources import ingest
-from .sources.readers import read_imports, rejected_files as _rejected_files
+from .sources.readers import read_imports, rejected_files as _rejected_files, spread
 from .sources.writers import read_partitioned, read_runs_json, write_runs_json, write_runs_parquet
 
 PICKS_BY_TIME = "pick_id bigint, run_id string, rt_ms int, picked_at timestamp"
@@ -69,9 +69,9 @@ def _path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def imports(spark: SparkSession, tables_dir: str) -> DataFrame:
+def imports(spark: SparkSession, tables_dir: str, spread_rows: bool = True) -> DataFrame:
     """The imported scan rows, read with the explicit two-layout schema and type-checked."""
-    return read_imports(spark, _path(tables_dir, "scan_imports"))
+    return read_imports(spark, _path(tables_dir, "scan_imports"), spread_rows)
 
 
 def scans(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,12 +86,12 @@ def run_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def peak_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Peaks exported in long form, one row per peak."""
-    return spark.read.schema(PEAKS).parquet(_path(tables_dir, "peak_lists"))
+    return spread(spark.read.schema(PEAKS).parquet(_path(tables_dir, "peak_lists")), ["run_id", "rt_ms", "mz"])
 
 
 def trace_imports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chromatograms recorded directly, one row per trace."""
-    return spark.read.schema(EICS).parquet(_path(tables_dir, "trace_imports"))
+    return spread(spark.read.schema(EICS).parquet(_path(tables_dir, "trace_imports")), ["run_id", "mz"])
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str, ddl: str) -> DataFrame:
@@ -415,7 +415,7 @@ def merge_new_files(spark, tables_dir, batch_files: int = 16):
     """Merge all listed files in arrival batches, with a stop, a repeated batch and a resume."""
     out = new_folder(spark, "merge_new_files")
     table, log = f"{out}/scans", f"{out}/merged_files"
-    rows, listing = imports(spark, tables_dir), run_files(spark, tables_dir)
+    rows, listing = imports(spark, tables_dir, spread_rows=False), run_files(spark, tables_dir)
     ingest.merge_new_files(rows, listing, table, log, batch_files, max_batches=2)
     # A batch delivered twice: its files are merged again and replace their rows.
     again = spark.read.parquet(log).where(F.col("batch_no") == 1).select("file_path")

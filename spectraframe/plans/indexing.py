@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .joins import DEFAULT_BROADCAST_ROWS, join_side
-from .sizing import range_partitions
+from .sizing import estimated_bytes, range_partitions
 from .workspace import materialize_table
 
 _PART = "__part"
@@ -28,6 +28,19 @@ def _ordered(c) -> Column:
     return (F.col(c) if isinstance(c, str) else c).asc_nulls_first()
 
 
+# Inputs estimated below this many bytes are numbered by a plain window.
+SMALL_INPUT_BYTES = 64 * 1024 * 1024
+
+
+def _window_index(df, group, order, name, weight) -> DataFrame:
+    w = Window.partitionBy(*(group or [F.lit(0)])).orderBy(*[_ordered(c) for c in order])
+    if weight is None:
+        return df.withColumn(name, (F.row_number().over(w) - 1).cast("int"))
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    running = F.coalesce(F.sum(F.coalesce(F.col(weight), F.lit(0))).over(before), F.lit(0))
+    return df.withColumn(name, running)
+
+
 def index_within(
     df: DataFrame,
     group: Sequence[str],
@@ -35,6 +48,7 @@ def index_within(
     name: str = "idx",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     weight: str | None = None,
+    small_input_bytes: int = SMALL_INPUT_BYTES,
 ) -> DataFrame:
     """Add ``name``: the 0-based position of each row within its ``group``, by ``order``.
 
@@ -42,8 +56,15 @@ def index_within(
     distinct, adjacent positions in no fixed order.  With an empty ``group`` the
     position is global.  With ``weight`` the result is instead the sum of that
     column over the group's earlier rows (a running total that excludes the row).
+
+    An input that the optimizer estimates below ``small_input_bytes`` is
+    numbered by a plain window (one task holds at most that much); larger
+    inputs take the range-sorted path.
     """
     group = list(group)
+    size = estimated_bytes(df)
+    if size is not None and size <= small_input_bytes:
+        return _window_index(df, group, order, name, weight)
     keys = [_ordered(c) for c in group] + [_ordered(c) for c in order]
     tagged = (
         df.repartitionByRange(range_partitions(df), *keys)

@@ -40,11 +40,30 @@ def read_run_files(
     return df
 
 
-def read_imports(spark: SparkSession, path: str) -> DataFrame:
-    """A stored table of imported scan rows (one row per scan read from a run file)."""
+def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spread an input over the cluster when its files give fewer splits than cores.
+
+    A small table stored as one Parquet row group is read by a single task, and
+    every per-row expression before the first shuffle would run there.  The
+    rows are hashed on ``keys`` (deterministic, so a retried task sees the same
+    rows; a long run spreads over its times).  Large inputs already have more
+    splits than cores and are returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
+def read_imports(spark: SparkSession, path: str, spread_rows: bool = True) -> DataFrame:
+    """A stored table of imported scan rows (one row per scan read from a run file).
+
+    ``spread_rows=False`` keeps the stored layout, for callers that read only a
+    few files' rows at a time.
+    """
     df = spark.read.schema(IMPORTS).parquet(path)
     check_imports(df)
-    return df
+    return spread(df, ["run_id", "RetentionTime"]) if spread_rows else df
 
 
 def read_run_listing(spark: SparkSession, path: str) -> DataFrame:

@@ -63,7 +63,7 @@ def test_index_within_matches_a_window(spark):
         F.when(F.col("id") % 97 == 0, F.lit(None)).otherwise(F.col("id") % 1000).alias("k"),
         F.col("id"),
     )
-    got = index_within(df, ["g"], ["k", "id"])
+    got = index_within(df, ["g"], ["k", "id"], small_input_bytes=0)
     w = Window.partitionBy("g").orderBy(F.col("k").asc_nulls_first(), "id")
     want = df.withColumn("idx", (F.row_number().over(w) - 1).cast("int"))
     assert sorted(map(tuple, got.select("g", "id", "idx").collect())) == sorted(
@@ -73,7 +73,7 @@ def test_index_within_matches_a_window(spark):
 
 def test_index_within_global_and_side_without_broadcast(spark):
     df = spark.range(0, 3000).select((F.col("id") * 7919 % 3001).alias("k"))
-    got = index_within(df, [], ["k"], max_broadcast_rows=0)
+    got = index_within(df, [], ["k"], max_broadcast_rows=0, small_input_bytes=0)
     rows = sorted((r.k, r.idx) for r in got.collect())
     assert [i for _, i in rows] == list(range(3000))
 
@@ -109,9 +109,16 @@ def test_weighted_index_is_a_running_total(spark):
     df = spark.range(0, 5000).select(
         (F.col("id") % 7).cast("string").alias("g"), F.col("id"), (F.col("id") % 5).alias("w")
     )
-    got = index_within(df, ["g"], ["id"], "start", weight="w")
+    got = index_within(df, ["g"], ["id"], "start", weight="w", small_input_bytes=0)
     w = Window.partitionBy("g").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     want = df.withColumn("start", F.coalesce(F.sum("w").over(w), F.lit(0)))
     assert sorted(map(tuple, got.select("g", "id", "start").collect())) == sorted(
         map(tuple, want.select("g", "id", "start").collect())
     )
+
+
+def test_small_and_large_paths_agree(spark, scans):
+    peaks = explode_peaks(scans)
+    small = index_within(peaks, ["run_id"], ["mz", "rt_ms", "signal"])
+    large = index_within(peaks, ["run_id"], ["mz", "rt_ms", "signal"], small_input_bytes=0)
+    assert spark_rows(small) == spark_rows(large)
