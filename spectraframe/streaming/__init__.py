@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..operators.chromatograms import build_eic, eic_summary
 from ..operators.scans import explode_peaks, normalize_signal, scan_summary
 from ..functions import signal_total
+from ..plans.joins import join_side
 from ..schema import IMPORTS, RUN_FILES, SCANS, SOURCED_SCANS, conform_scans
 
 DEFAULT_FILES_PER_TRIGGER = 4
@@ -133,10 +134,14 @@ def _store_batch(batch: DataFrame, base: str, batch_id: int) -> None:
 
 
 def _touched_scans(spark: SparkSession, batch: DataFrame, base: str) -> DataFrame:
-    """All stored scans of the runs that appear in ``batch``."""
+    """All stored scans of the runs that appear in ``batch``.
+
+    The touched runs are a size-checked side table; when broadcast, the run
+    filter also prunes the base table's run folders.
+    """
     touched = batch.select("run_id").distinct()
     stored = spark.read.schema(SCANS).parquet(base).select(*SCANS.fieldNames())
-    return stored.join(F.broadcast(touched), "run_id", "left_semi")
+    return join_side(stored, touched, ["run_id"], "left_semi")
 
 
 def _replace_runs(df: DataFrame, out: str) -> None:

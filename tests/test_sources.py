@@ -134,3 +134,14 @@ def test_command_line_runs_a_job(spark, data_root, tmp_path, capsys):
     out = str(tmp_path / "summary")
     assert main(["scan_summary", f"{data_root}/sf0.001", out, "--by-run"]) == 0
     assert spark.read.parquet(out).count() == spark.read.parquet(f"{data_root}/sf0.001/scan_imports.parquet").count()
+
+
+def test_merge_resumes_after_a_stop_between_rows_and_log(spark, tmp_path):
+    imports, listing = _landed(spark)
+    table, log = str(tmp_path / "scans"), str(tmp_path / "log")
+    # The rows of the first two files are stored, but the stop comes before the log records them.
+    first = listing.orderBy("arrived_at").limit(2).select("file_path")
+    ingest.merge_batch(imports, first, table, str(tmp_path / "lost-log"), 0)
+    ingest.merge_new_files(imports, listing, table, log, 2)
+    merged = ingest.read_merged(spark, table)
+    assert spark_rows(merged) == spark_rows(conform_scans(imports, keep_source=True))

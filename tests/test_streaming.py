@@ -105,3 +105,30 @@ def test_stream_rejected_files(spark, tmp_path):
         ).awaitTermination()
     got = sorted(r.file_path for r in spark.read.parquet(f"{root}/rejected").collect())
     assert got == ["b.bin", "c.parquet"]
+
+
+def test_batch_replayed_after_a_failure_is_not_duplicated(spark, tmp_path, monkeypatch):
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
+    root = str(tmp_path)
+    landing = f"{root}/landing"
+    _land(spark, landing, "f0", ROWS)
+    real = streaming._replace_runs
+    calls = {"n": 0}
+
+    def failing(df, out):
+        calls["n"] += 1
+        raise RuntimeError("executor lost while writing (made up for the test)")
+
+    monkeypatch.setattr(streaming, "_replace_runs", failing)
+    query = streaming.stream_eic_summary(spark, landing, f"{root}/base", f"{root}/eics", f"{root}/ck")
+    with pytest.raises(StreamingQueryException):
+        query.awaitTermination()
+    assert calls["n"] == 1
+    monkeypatch.setattr(streaming, "_replace_runs", real)
+    streaming.stream_eic_summary(spark, landing, f"{root}/base", f"{root}/eics", f"{root}/ck").awaitTermination()
+    batch = spark.createDataFrame(ROWS, SCANS)
+    want = eic_summary(build_eic(batch))
+    got = spark.read.parquet(f"{root}/eics").select(*want.columns)
+    assert spark_rows(got) == spark_rows(want)
