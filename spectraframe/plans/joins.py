@@ -46,11 +46,14 @@ def join_side(
     keys: list[str],
     how: str = "inner",
     max_rows: int = DEFAULT_BROADCAST_ROWS,
+    null_safe: bool = True,
 ) -> DataFrame:
     """Join ``big`` to a side table on ``keys`` (null equals null), keeping ``big``'s key columns.
 
     The side's key columns are renamed before the join so that the two inputs
     never share attribute names, even when ``side`` was derived from ``big``.
+    With ``null_safe=False`` the keys compare with plain equality, which lets
+    Spark prune partitions of ``big`` on them.
     """
     renamed = [f"__side_{i}" for i in range(len(keys))]
     side = side.select(
@@ -58,5 +61,11 @@ def join_side(
         *[c for c in side.columns if c not in keys],
     )
     side = sized_side(side, max_rows)
-    out = big.join(side, null_safe_keys(keys, renamed), how)
+    if null_safe:
+        condition = null_safe_keys(keys, renamed)
+    else:
+        condition = reduce(
+            lambda a, b: a & b, [F.col(k) == F.col(r) for k, r in zip(keys, renamed, strict=True)]
+        )
+    out = big.join(side, condition, how)
     return out.drop(*renamed) if how not in ("left_semi", "left_anti") else out
