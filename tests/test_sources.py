@@ -145,3 +145,22 @@ def test_merge_resumes_after_a_stop_between_rows_and_log(spark, tmp_path):
     ingest.merge_new_files(imports, listing, table, log, 2)
     merged = ingest.read_merged(spark, table)
     assert spark_rows(merged) == spark_rows(conform_scans(imports, keep_source=True))
+
+
+def test_listing_and_json_lines_run_files(spark, tmp_path):
+    from spectraframe.sources.readers import landed_paths
+
+    folder = tmp_path / "landing"
+    _imports(spark, TINY[:2]).coalesce(1).write.parquet(str(folder / "current"))
+    _imports(spark, TINY[4:], legacy=True).coalesce(1).write.json(str(folder / "legacy-jsonl"))
+    # Made-up unreadable upload: text under a Parquet name.
+    (folder / "current" / "broken.parquet").write_text("truncated upload\n")
+    parquet_rows = read_run_files(spark, str(folder / "current"))
+    json_rows = read_run_files(spark, str(folder / "legacy-jsonl"), fmt="jsonl")
+    got = conform_scans(parquet_rows.unionByName(json_rows)).collect()
+    assert sorted((r.run_id, r.rt_ms) for r in got) == [("a", 1000), ("a", 2000), ("b", 1000)]
+    assert all(r.spectrum for r in got)
+    listing = landed_paths(spark, str(folder))
+    loaded = parquet_rows.unionByName(json_rows).select("file_path").distinct()
+    unused = listing.join(loaded, "file_path", "left_anti").collect()
+    assert [r.file_path.rsplit("/", 1)[1] for r in unused] == ["broken.parquet"]
