@@ -8,10 +8,10 @@ page or sort without collecting anything.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..operators.chromatograms import build_eic, eic_summary
+from ..operators.chromatograms import binned_peaks, build_eic, eic_summary
 from ..operators.scans import (
     SUMMARY_COLUMNS,
     drop_empty_scans,
@@ -57,6 +57,37 @@ def view_eics_by_mz(scans: DataFrame) -> DataFrame:
     return rank_within_small_groups(eic_summary(build_eic(scans)), ["run_id"], ["mz"])
 
 
+def view_norm_eics_by_mz(scans: DataFrame) -> DataFrame:
+    """Chromatograms of run-normalized signals with measures and ``idx``, in one pass.
+
+    The lists are built from raw signals, each bin also keeping its largest
+    signal over all its peaks (null times included).  One window keyed by run
+    gives both the run's maximum and the bin positions, and each point's signal
+    is then divided by that maximum; points whose quotient is null are dropped.
+    Dividing by a positive maximum keeps the points' order, so the lists stay
+    sorted by time then signal.
+    """
+    peaks = binned_peaks(explode_peaks(scans))
+    point = F.when(F.col("rt_ms").isNotNull() & F.col("signal").isNotNull(), F.struct("rt_ms", "signal"))
+    raw = peaks.groupBy("run_id", "mz").agg(
+        F.sort_array(F.collect_list(point)).alias("eic"), F.max("signal").alias("bin_max")
+    )
+    run_max = F.max("bin_max").over(Window.partitionBy("run_id")).cast("double")
+    ranked = rank_within_small_groups(raw.withColumn("run_max", run_max), ["run_id"], ["mz"])
+    scaled = F.filter(
+        F.transform(
+            "eic",
+            lambda p: F.struct(
+                p["rt_ms"].alias("rt_ms"),
+                F.try_divide(p["signal"].cast("double"), F.col("run_max")).cast("float").alias("signal"),
+            ),
+        ),
+        lambda p: p["signal"].isNotNull(),
+    )
+    measured = eic_summary(ranked.select("run_id", "mz", scaled.alias("eic"), "idx"))
+    return measured.select(*[c for c in measured.columns if c != "idx"], "idx")
+
+
 def view(
     scans: DataFrame,
     *,
@@ -76,6 +107,8 @@ def view(
         raise ValueError("sort must be 'time' or 'mz'")
     if filter_null:
         scans = drop_empty_scans(scans)
+    if normalize and sort == "mz" and not explode:
+        return view_norm_eics_by_mz(scans)
     if normalize:
         scans = normalize_signal(scans)
     if explode:
