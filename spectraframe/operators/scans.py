@@ -40,6 +40,28 @@ def run_signal_maxima(scans: DataFrame) -> DataFrame:
     return scans.groupBy("run_id").agg(F.max(F.array_max("spectrum.signal")).alias("run_max"))
 
 
+def scale_spectrum(scans: DataFrame, run_max: str) -> DataFrame:
+    """Divide each signal of ``spectrum`` by the column ``run_max`` (double, stored as float).
+
+    The quotient is null when the signal is null or the divisor is 0 or null.
+    """
+    divisor = F.col(run_max).cast("double")
+    spectrum = F.transform(
+        "spectrum",
+        lambda p: F.struct(
+            p["mz"].alias("mz"),
+            F.try_divide(p["signal"].cast("double"), divisor).cast("float").alias("signal"),
+        ),
+    )
+    return scans.withColumn("spectrum", spectrum)
+
+
+def scale_signal(peaks: DataFrame, run_max: str) -> DataFrame:
+    """Divide each peak's ``signal`` by the column ``run_max``, as :func:`scale_spectrum` does."""
+    quotient = F.try_divide(F.col("signal").cast("double"), F.col(run_max).cast("double"))
+    return peaks.withColumn("signal", quotient.cast("float"))
+
+
 def normalize_signal(scans: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Divide every signal by the largest signal of its whole run; signals become floats.
 
@@ -51,16 +73,7 @@ def normalize_signal(scans: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCA
     when its measured size allows), so the peaks themselves are never shuffled.
     """
     with_max = join_side(scans, run_signal_maxima(scans), ["run_id"], "left", max_broadcast_rows)
-    run_max = F.col("run_max").cast("double")
-    spectrum = F.transform(
-        "spectrum",
-        lambda p: F.struct(
-            p["mz"].alias("mz"),
-            F.try_divide(p["signal"].cast("double"), run_max).cast("float").alias("signal"),
-        ),
-    )
-    keep = [F.col(c) for c in scans.columns if c != "spectrum"]
-    return with_max.select(*keep, spectrum.alias("spectrum"))
+    return scale_spectrum(with_max, "run_max").select(*scans.columns)
 
 
 def nest_peaks(peaks: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ its group that sit in earlier partitions.  Only a table of one row per
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -123,6 +123,8 @@ def index_by_time(
     time_col: str = "rt_ms",
     bucket_ms: int = TIME_BUCKET_MS,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    group_max: tuple[str, Column] | None = None,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Like :func:`index_within` when the first ``order`` key is the time column.
 
@@ -131,6 +133,10 @@ def index_by_time(
     Buckets follow the time order (a null time forms the first bucket), so the
     result is exact, and the window only ever holds one bucket of one run.
     Nothing is materialized apart from the small count table.
+
+    ``group_max=(column, expression)`` also attaches the group-wide maximum of
+    ``expression``, taken in the same count aggregate; ``prepare`` then maps
+    the rows (for example to scale by that maximum) before they are ordered.
     """
     group = list(group)
     first = order[0]
@@ -138,16 +144,23 @@ def index_by_time(
         raise ValueError(f"the first order key must be {time_col}")
     bucket = "__bucket"
     keyed = df.withColumn(bucket, F.floor(F.col(time_col) / F.lit(bucket_ms)))
-    counts = keyed.groupBy(*group, bucket).agg(F.count(F.lit(1)).alias("__n"))
+    aggs = [F.count(F.lit(1)).alias("__n")]
+    if group_max is not None:
+        aggs.append(F.max(group_max[1]).alias("__bucket_max"))
+    counts = keyed.groupBy(*group, bucket).agg(*aggs)
     before = (
         Window.partitionBy(*group)
         .orderBy(F.col(bucket).asc_nulls_first())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    offsets = counts.select(
-        *group, bucket, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__start")
-    )
+    carried = [F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__start")]
+    if group_max is not None:
+        carried.append(F.max("__bucket_max").over(Window.partitionBy(*group)).alias(group_max[0]))
+    offsets = counts.select(*group, bucket, *carried)
     joined = join_side(keyed, offsets, [*group, bucket], max_rows=max_broadcast_rows)
+    if prepare is not None:
+        joined = prepare(joined)
     within = Window.partitionBy(*group, bucket).orderBy(*[_ordered(c) for c in order])
     position = (F.col("__start") + F.row_number().over(within) - F.lit(1)).cast("int")
-    return joined.withColumn(name, position).drop(bucket, "__start")
+    out = joined.withColumn(name, position).drop(bucket, "__start")
+    return out.drop(group_max[0]) if group_max is not None else out

@@ -17,6 +17,8 @@ from ..operators.scans import (
     drop_empty_scans,
     explode_peaks,
     normalize_signal,
+    scale_signal,
+    scale_spectrum,
     scan_summary,
 )
 from .indexing import index_by_time, index_within, rank_within_small_groups
@@ -35,6 +37,32 @@ def view_scans_by_time(scans: DataFrame) -> DataFrame:
     return index_by_time(scan_summary(scans), ["run_id"], SCAN_ORDER)
 
 
+def view_norm_scans_by_time(scans: DataFrame) -> DataFrame:
+    """The default view of run-normalized scans, in one pass over the data.
+
+    The run maxima come out of the time-bucket count aggregate that numbers
+    the rows, so no separate pass over the signals is needed.
+    """
+    return index_by_time(
+        scans,
+        ["run_id"],
+        SCAN_ORDER,
+        group_max=("__run_max", F.array_max("spectrum.signal")),
+        prepare=lambda rows: scan_summary(scale_spectrum(rows, "__run_max")),
+    )
+
+
+def view_norm_peaks_by_time(scans: DataFrame) -> DataFrame:
+    """Run-normalized peak table in time order, in one pass over the data."""
+    return index_by_time(
+        explode_peaks(scans),
+        ["run_id"],
+        TIME_ORDER,
+        group_max=("__run_max", F.col("signal")),
+        prepare=lambda rows: scale_signal(rows, "__run_max"),
+    )
+
+
 def view_peaks(scans: DataFrame, sort: str = "time") -> DataFrame:
     """Peak table with ``idx`` by time (``rt_ms, mz, signal``) or by unrounded m/z.
 
@@ -109,6 +137,8 @@ def view(
         scans = drop_empty_scans(scans)
     if normalize and sort == "mz" and not explode:
         return view_norm_eics_by_mz(scans)
+    if normalize and sort == "time":
+        return view_norm_peaks_by_time(scans) if explode else view_norm_scans_by_time(scans)
     if normalize:
         scans = normalize_signal(scans)
     if explode:
