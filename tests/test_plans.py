@@ -30,7 +30,23 @@ def test_no_python_in_plans(spark, data_root, name):
 
 
 def test_scan_summary_needs_no_exchange(spark, data_root):
-    assert "Exchange" not in plan_text(jobs.scan_summary(spark, f"{data_root}/sf0.001"))
+    from spectraframe.schema import conform_scans
+    from spectraframe.sources.readers import read_imports
+
+    stored = read_imports(spark, f"{data_root}/sf0.001/scan_imports.parquet", spread_rows=False)
+    assert "Exchange" not in plan_text(scan_summary(conform_scans(stored)))
+
+
+def test_spreading_adds_one_exchange_only_for_single_split_inputs(spark, data_root):
+    from spectraframe.sources.readers import read_imports
+
+    path = f"{data_root}/sf0.001/scan_imports.parquet"
+    spread = plan_text(read_imports(spark, path))
+    stored = read_imports(spark, path, spread_rows=False)
+    if stored.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        assert spread.count("Exchange hashpartitioning(run_id") == 1
+    else:
+        assert "Exchange" not in spread
 
 
 def test_time_filter_reaches_the_scan(spark, data_root):
