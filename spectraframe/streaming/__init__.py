@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..operators.chromatograms import build_eic, eic_summary
 from ..operators.scans import explode_peaks, normalize_signal, scan_summary
 from ..functions import signal_total
-from ..plans.joins import join_side, measure_side
+from ..plans.joins import join_side
 from ..schema import IMPORTS, RUN_FILES, SCANS, SOURCED_SCANS, conform_scans
 
 DEFAULT_FILES_PER_TRIGGER = 4
@@ -140,16 +140,16 @@ PRUNE_KEYS = 10_000
 def _touched_scans(spark: SparkSession, batch: DataFrame, base: str) -> DataFrame:
     """All stored scans of the runs that appear in ``batch``.
 
-    When the batch touches at most ``PRUNE_KEYS`` runs (counted first), their
-    ids become an ``IN`` filter that Spark applies to the base table's run
-    folders, so only those folders are listed and read; otherwise the base is
-    semi-joined with the touched runs.
+    When the batch touches at most ``PRUNE_KEYS`` runs, their ids (fetched with
+    a bound of one more than that) become an ``IN`` filter that Spark applies to
+    the base table's run folders, so only those folders are listed and read;
+    otherwise the base is semi-joined with the touched runs.
     """
     stored = spark.read.schema(SCANS).parquet(base).select(*SCANS.fieldNames())
-    touched, small = measure_side(batch.select("run_id").distinct(), PRUNE_KEYS)
-    if not small:
+    touched = batch.select("run_id").distinct()
+    ids = [row[0] for row in touched.limit(PRUNE_KEYS + 1).collect()]
+    if len(ids) > PRUNE_KEYS:
         return join_side(stored, touched, ["run_id"], "left_semi")
-    ids = [row[0] for row in touched.collect()]
     keep = F.col("run_id").isin([i for i in ids if i is not None])
     if None in ids:
         keep = keep | F.col("run_id").isNull()
