@@ -9,6 +9,7 @@ machine-local folder of its own.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,14 +20,20 @@ class WorkspaceError(RuntimeError):
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, as set by ``spark.checkpoint.dir``."""
+    """The session's checkpoint folder, as set by ``spark.checkpoint.dir``.
+
+    In local mode, where every executor runs on this machine, an unset folder
+    is replaced by a fresh temporary one; on a cluster it must be configured.
+    """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if configured:
             sc.setCheckpointDir(configured)
-            root = sc.getCheckpointDir()
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="spectraframe-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise WorkspaceError(
             "set spark.checkpoint.dir to a folder every executor can reach "
