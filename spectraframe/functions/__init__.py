@@ -66,15 +66,38 @@ def format_mz(mz, precision: int = 1) -> Column:
     return F.coalesce(format_fixed(_col(mz), precision), F.lit("null"))
 
 
+# Magnitude from which the JVM writes floats with an exponent.
+_EXPONENT_FROM = 1.0e7
+# A float needs at most this many significant digits to read back unchanged.
+_FLOAT_DIGITS = 9
+
+
+def _shortest_scientific(x: Column) -> Column:
+    """Fewest significant digits, in scientific notation, that read back as the float ``x``.
+
+    Each candidate rounds the exact binary value to 1..9 digits; the first one
+    that parses back to ``x`` is kept.  Written as ``d.dddE[-]n``.
+    """
+    d = x.cast("double")
+    candidates = [F.format_string(f"%.{p - 1}e", d) for p in range(1, _FLOAT_DIGITS + 1)]
+    shortest = F.coalesce(*[F.when(c.cast("float") == x, c) for c in candidates])
+    with_point = F.regexp_replace(shortest, r"^(-?\d)e", "$1.0e")
+    return F.regexp_replace(F.regexp_replace(with_point, r"e\+0*", "E"), r"e-0*", "E-")
+
+
 def float_label(x) -> Column:
     """Shortest decimal text that reads back as the same float, without exponent.
 
     ``43.0`` gives ``43``, ``41.25`` gives ``41.25`` and ``1.0E7`` gives
-    ``10000000``.  Null stays null.  Spark's float-to-string cast already gives
-    the shortest round-trip digits; this only rewrites its exponent form and
-    drops a trailing ``.0``.
+    ``10000000``.  Null stays null.  Below 1e7 Spark's float-to-string cast
+    already gives the shortest round-trip digits and only a trailing ``.0`` is
+    dropped; from 1e7 up the shortest digits are searched for explicitly and
+    the exponent form is written out in full.
     """
-    s = _col(x).cast("string")
+    x = _col(x)
+    magnitude = F.abs(x.cast("double"))
+    large = (magnitude >= F.lit(_EXPONENT_FROM)) & (magnitude != F.lit(float("inf")))
+    s = F.when(large, _shortest_scientific(x)).otherwise(x.cast("string"))
     plain = F.regexp_replace(s, r"\.0$", "")
     is_exp = s.rlike(r"E-?\d+$")
     sign = F.regexp_extract(s, r"^(-?)", 1)

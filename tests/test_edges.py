@@ -111,3 +111,22 @@ def test_conform_by_field_name_when_fields_are_reordered(spark):
     )
     (row,) = conform_scans(df).collect()
     assert [tuple(p) for p in row.spectrum] == [(41.5, 7)]
+
+
+def test_float_labels_match_shortest_round_trip_text(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(7)
+    values = np.concatenate(
+        [
+            rng.uniform(0, 5000, 20000),
+            rng.uniform(-5000, 0, 2000),
+            10.0 ** rng.uniform(-8, 12, 4000),
+            np.arange(0, 2000) / 8.0,
+        ]
+    ).astype(np.float32)
+    df = spark.createDataFrame([(float(v),) for v in values], "x float")
+    got = [r[0] for r in df.select(float_label("x")).collect()]
+    want = [np.format_float_positional(v, unique=True, trim="-") for v in values]
+    bad = [(float(v), g, w) for v, g, w in zip(values, got, want) if g != w]
+    assert not bad, bad[:5]
