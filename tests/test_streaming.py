@@ -63,11 +63,16 @@ def test_stream_run_totals(spark, tmp_path):
     batch = _arrivals(
         spark, root, lambda landing: streaming.stream_run_totals(spark, landing, f"{root}/totals", f"{root}/ck")
     )
-    got = {r.run_id: (r.scans, r.peaks, r.signal_sum) for r in spark.read.parquet(f"{root}/totals").collect()}
+    cols = ["run_id", "scans", "peaks", "rt_ms_max", "signal_max", "signal_sum"]
+    got = spark.read.parquet(f"{root}/totals").select(*cols)
     want = scan_summary(batch).groupBy("run_id").agg(
-        F.count(F.lit(1)), F.coalesce(F.sum("peak_count"), F.lit(0)), F.coalesce(F.sum("signal_sum"), F.lit(0))
+        F.count(F.lit(1)).alias("scans"),
+        F.coalesce(F.sum("peak_count"), F.lit(0)).alias("peaks"),
+        F.max("rt_ms").alias("rt_ms_max"),
+        F.max("signal_max").alias("signal_max"),
+        F.coalesce(F.sum("signal_sum"), F.lit(0)).alias("signal_sum"),
     )
-    assert got == {r[0]: tuple(r[1:]) for r in want.collect()}
+    assert spark_rows(got) == spark_rows(want.select(*cols))
 
 
 def test_stream_chromatograms_and_normalized_runs(spark, tmp_path):
