@@ -49,10 +49,12 @@ def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     rows; a long run spreads over its times).  Large inputs already have more
     splits than cores and are returned unchanged.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without an RDD view (for example Spark Connect) keep the layout
         return df
-    return df.repartition(cores, *keys)
+    return df if splits >= cores else df.repartition(cores, *keys)
 
 
 def read_imports(spark: SparkSession, path: str, spread_rows: bool = True) -> DataFrame:
