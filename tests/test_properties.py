@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 from compare import spark_rows
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from fixtures import EDGE, TINY, scans_df
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -122,3 +124,48 @@ def test_small_and_large_paths_agree(spark, scans):
     small = index_within(peaks, ["run_id"], ["mz", "rt_ms", "signal"])
     large = index_within(peaks, ["run_id"], ["mz", "rt_ms", "signal"], small_input_bytes=0)
     assert spark_rows(small) == spark_rows(large)
+
+
+def _python_positions(rows, order):
+    """Per group, the multiset of (row, position) after a nulls-first sort by ``order``."""
+    def key(row):
+        return tuple((0, 0) if row[i] is None else (1, row[i]) for i in order)
+
+    groups = {}
+    for row in rows:
+        groups.setdefault(row[0], []).append(row)
+    out = []
+    for members in groups.values():
+        ordered = sorted(members, key=key)
+        for i, row in enumerate(ordered):
+            # Rows equal on every key may swap positions: compare positions as sets per key.
+            out.append((row[0], key(row), i))
+    return sorted(out)
+
+
+def _positions_by_key(df, order_cols):
+    rows = df.collect()
+    return sorted(
+        (r["g"], tuple((0, 0) if r[c] is None else (1, r[c]) for c in order_cols), r["idx"]) for r in rows
+    )
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.sampled_from(["a", "b", "c"]),
+            st.one_of(st.none(), st.integers(0, 50_000)),
+            st.one_of(st.none(), st.integers(0, 3)),
+        ),
+        min_size=1,
+        max_size=60,
+    )
+)
+def test_both_position_paths_match_python_sorting(spark, rows):
+    df = spark.createDataFrame(rows, "g string, rt_ms int, k int")
+    want = _python_positions(rows, [1, 2])
+    by_time = index_by_time(df, ["g"], ["rt_ms", "k"], bucket_ms=1000)
+    ranged = index_within(df, ["g"], ["rt_ms", "k"], small_input_bytes=0)
+    assert _positions_by_key(by_time, ["rt_ms", "k"]) == want
+    assert _positions_by_key(ranged, ["rt_ms", "k"]) == want
