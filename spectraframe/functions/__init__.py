@@ -49,7 +49,10 @@ def convert_time(rt_ms, unit: str = "second") -> Column:
 def format_fixed(x, decimals: int) -> Column:
     """A number written with exactly ``decimals`` decimals, no grouping separators.
 
-    The exact binary value is rounded, halves to even.  Null stays null.
+    The exact binary value is rounded, halves to even.  Null stays null.  This
+    is exact while the text has at most 15 significant digits (all time and
+    m/z labels at their usual precisions); longer texts can differ in the last
+    digit.
     """
     if not 0 <= decimals <= 16:
         raise ValueError("decimals must be between 0 and 16")

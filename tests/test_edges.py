@@ -130,3 +130,24 @@ def test_float_labels_match_shortest_round_trip_text(spark):
     want = [np.format_float_positional(v, unique=True, trim="-") for v in values]
     bad = [(float(v), g, w) for v, g, w in zip(values, got, want) if g != w]
     assert not bad, bad[:5]
+
+
+def test_fixed_decimals_round_the_exact_binary_value_half_even(spark):
+    from decimal import ROUND_HALF_EVEN, Decimal
+
+    import numpy as np
+
+    from spectraframe.functions import format_fixed
+
+    rng = np.random.default_rng(11)
+    doubles = np.concatenate([rng.uniform(0, 3000, 3000), np.arange(0, 400) / 8.0, np.arange(0, 400) * 0.005])
+    floats = rng.uniform(0, 3000, 3000).astype(np.float32).astype(np.float64)
+    # Doubles up to 10 decimals and float-valued m/z up to 13: at most 15 significant digits.
+    for values, precisions in ((doubles, (0, 1, 2, 5, 10)), (floats, (1, 4, 13))):
+        df = spark.createDataFrame([(float(v),) for v in values], "x double")
+        for decimals in precisions:
+            got = [r[0] for r in df.select(format_fixed("x", decimals)).collect()]
+            quantum = Decimal(1).scaleb(-decimals)
+            want = [format(Decimal(float(v)).quantize(quantum, rounding=ROUND_HALF_EVEN), "f") for v in values]
+            bad = [(float(v), g, w) for v, g, w in zip(values, got, want) if g != w]
+            assert not bad, (decimals, bad[:5])
