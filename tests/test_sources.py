@@ -164,3 +164,13 @@ def test_listing_and_json_lines_run_files(spark, tmp_path):
     loaded = parquet_rows.unionByName(json_rows).select("file_path").distinct()
     unused = listing.join(loaded, "file_path", "left_anti").collect()
     assert [r.file_path.rsplit("/", 1)[1] for r in unused] == ["broken.parquet"]
+
+
+def test_command_line_writes_json_lines(spark, data_root, tmp_path):
+    from spectraframe.__main__ import main
+
+    out = str(tmp_path / "times")
+    assert main(["convert_time", f"{data_root}/odd", out, "--format", "json"]) == 0
+    back = spark.read.schema("run_id string, rt_ms int, t_ms double, t_s double, t_min double").json(out)
+    assert back.count() == spark.read.parquet(f"{data_root}/odd/scan_imports.parquet").count()
+    assert back.where("rt_ms IS NULL AND t_s IS NULL").count() == back.where("rt_ms IS NULL").count()
