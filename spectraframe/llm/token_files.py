@@ -25,7 +25,7 @@ from spectraframe.llm.id_coder import decode_ids, encode_ids
 
 #: How the byte-level tokenizer splits a text before it merges bytes; merges never cross a split.
 SPLITS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 250_000
 SEGMENT_IDS = 2_048 * 8_192
 
 SEGMENTS = (

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,19 +43,19 @@ MIN_Z = 4.0  # least significance of a feature's association with the label
 PENALTY = 10.0  # weight of the counterfactual penalty
 RIDGE = 1e-3
 STEPS = 400
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 150_000
 
 _words = re.compile(r"\w+").findall
 
 
-@functools.lru_cache(maxsize=200_000)
+@functools.lru_cache(maxsize=20_000)
 def _features(word: str) -> tuple[int, ...]:
     parts = [word, *(f"{word[:n]}-" for n in PREFIXES if len(word) > n)]
     return tuple(zlib.crc32(part.encode()) for part in parts)
 
 
 def _text_features(words: set[str]) -> np.ndarray:
-    return np.array(sorted({f for word in words for f in _features(word)}), np.uint32)
+    return np.array(sorted({f for word in words for f in _features(word)}), np.uint32).view(np.int32)
 
 
 def _swaps(groups: tuple[tuple[str, ...], ...]) -> dict[str, str]:
@@ -97,14 +98,28 @@ class ToxicityModel:
         return docs.withColumn(score, probability(F.col(text)))
 
 
+def _count(features: pa.ChunkedArray, label: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct features of the texts with one label, and the number of these texts that have each."""
+    parts, first = [np.zeros(0, np.uint32)], 0
+    for lists in features.chunks:
+        keep = pa.array(label[first : first + len(lists)] == wanted)
+        parts.append(lists.filter(keep).flatten().to_numpy().view(np.uint32))
+        first += len(lists)
+    return np.unique(np.concatenate(parts), return_counts=True)
+
+
 def _gather(features: pa.ChunkedArray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Row and column numbers of the listed features that are among ``columns`` (sorted)."""
-    lists = features.combine_chunks()
-    rows = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
-    values = lists.flatten().to_numpy().astype(np.uint32)
-    at = np.minimum(np.searchsorted(columns, values), len(columns) - 1)
-    hit = columns[at] == values
-    return rows[hit], at[hit]
+    rows, places, first = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
+    for lists in features.chunks:
+        values = lists.flatten().to_numpy().view(np.uint32)
+        at = np.minimum(np.searchsorted(columns, values), len(columns) - 1)
+        hit = np.flatnonzero(columns[at] == values)
+        ends = np.cumsum(pa.compute.list_value_length(lists).to_numpy())
+        rows.append(first + np.searchsorted(ends, hit, side="right"))
+        places.append(at[hit])
+        first += len(lists)
+    return np.concatenate(rows), np.concatenate(places)
 
 
 def _calibrate(score: np.ndarray, label: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
@@ -138,13 +153,11 @@ def _train(sample: pa.Table, rate: float, penalty: float) -> ToxicityModel:
     clean = len(label) - toxic
     if not toxic or not clean:
         return ToxicityModel({}, prior)
-    lists = sample["features"].combine_chunks()
-    rows = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
-    names, at = np.unique(lists.flatten().to_numpy().astype(np.uint32), return_inverse=True)
-    if not len(names):
-        return ToxicityModel({}, prior)
-    with_toxic = np.bincount(at, label[rows], len(names))
-    with_clean = np.bincount(at, 1 - label[rows], len(names))
+    counted = [_count(sample["features"], label, wanted) for wanted in (1, 0)]
+    names = np.union1d(counted[0][0], counted[1][0])
+    with_toxic, with_clean = np.zeros(len(names)), np.zeros(len(names))
+    for total, (found, texts) in zip((with_toxic, with_clean), counted):
+        total[np.searchsorted(names, found)] = texts
     odds = np.log((with_toxic + 0.5) / (toxic - with_toxic + 0.5) * (clean - with_clean + 0.5) / (with_clean + 0.5))
     error = np.sqrt(sum(1 / (x + 0.5) for x in (with_toxic, toxic - with_toxic, with_clean, clean - with_clean)))
     chosen = (with_toxic + with_clean >= MIN_TEXTS) & (np.abs(odds / error) >= MIN_Z)
@@ -194,7 +207,7 @@ def fit_toxicity(
     """
     swaps = _swaps(identity_terms)
 
-    @F.arrow_udf("struct<features: array<bigint>, swapped: array<bigint>>")
+    @F.arrow_udf("struct<features: array<int>, swapped: array<int>>")
     def extract(texts: pa.Array) -> pa.Array:
         own, other = [], []
         for value in texts:
@@ -203,7 +216,7 @@ def fit_toxicity(
             # Without a group's name there is nothing to compare.
             mentioned = any(word in swaps for word in words)
             other.append(_text_features({swaps.get(word, word) for word in words}) if mentioned else [])
-        kind = pa.list_(pa.int64())
+        kind = pa.list_(pa.int32())  # the same 32 bits as the unsigned hashes
         return pa.StructArray.from_arrays([pa.array(own, kind), pa.array(other, kind)], ["features", "swapped"])
 
     known = labels.where("toxic in (0, 1)").select(F.col(id).alias("label_id"), F.col("toxic").cast("int").alias("toxic"))
