@@ -165,24 +165,33 @@ def _train(sample: pa.Table, rate: float, penalty: float) -> ToxicityModel:
     if not len(columns):
         return ToxicityModel({}, prior)
     rows, at = _gather(sample["features"], columns)
-    swapped_rows, swapped_at = _gather(sample["swapped"], columns)
-    changed = np.unique(swapped_rows)
-    own = np.isin(rows, changed)
     size, n = len(columns), len(label)
     balance = np.where(label > 0, 0.5 / toxic, 0.5 / clean)
 
-    # Gradient descent with momentum; the two classes weigh the same; the base rate comes in with the calibration.
+    # What a swap adds to a text's features (+1) and takes from them (-1).
+    swapped_rows, swapped_at = _gather(sample["swapped"], columns)
+    own = np.isin(rows, swapped_rows)
+    before, after = rows[own] * size + at[own], swapped_rows * size + swapped_at
+    difference = np.concatenate([np.setdiff1d(after, before), np.setdiff1d(before, after)])
+    sign = np.where(np.arange(len(difference)) < len(np.setdiff1d(after, before)), 1.0, -1.0)
+    changed_rows, changed_at = difference // size, difference % size
+    strength = 2 * penalty / max(1, len(np.unique(changed_rows)))
+
+    # Gradient descent with momentum, each weight by steps that fit its curvature.  The two
+    # classes weigh the same; the base rate comes in with the calibration.
+    many = np.bincount(rows, minlength=n) + 1
+    bend = np.bincount(at, (balance * many)[rows] / 4, size) + RIDGE
+    bend += strength * np.bincount(changed_at, np.bincount(changed_rows, minlength=n)[changed_rows], size)
+    bias_bend = (balance * many).sum() / 4
     weights, bias, speed, bias_speed = np.zeros(size), 0.0, np.zeros(size), 0.0
-    scale = 1 / np.sqrt(1 + np.bincount(at, balance[rows], size) * np.bincount(rows, minlength=n).max())
     for _ in range(STEPS):
         score = np.bincount(rows, weights[at], n) + bias
-        slope = (1 / (1 + np.exp(-score)) - label) * balance
-        change = np.bincount(swapped_rows, weights[swapped_at], n) - np.bincount(rows[own], weights[at[own]], n)
-        pull = 2 * penalty * change / max(1, len(changed))
+        slope = (1 / (1 + np.exp(-np.clip(score, -500, 500))) - label) * balance
+        pull = strength * np.bincount(changed_rows, sign * weights[changed_at], n)
         gradient = np.bincount(at, slope[rows], size) + RIDGE * weights
-        gradient += np.bincount(swapped_at, pull[swapped_rows], size) - np.bincount(at[own], pull[rows[own]], size)
-        speed = 0.9 * speed - scale * gradient
-        bias_speed = 0.9 * bias_speed - slope.sum()
+        gradient += np.bincount(changed_at, sign * pull[changed_rows], size)
+        speed = 0.9 * speed - gradient / bend
+        bias_speed = 0.9 * bias_speed - slope.sum() / bias_bend
         weights, bias = weights + speed, bias + bias_speed
     score = np.bincount(rows, weights[at], n) + bias
     slope, shift = _calibrate(score, label, np.where(label > 0, rate / toxic, (1 - rate) / clean))
