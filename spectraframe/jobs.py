@@ -20,6 +20,8 @@ from .operators.chromatograms import (
     eics_from_peaks,
     trace_picks as _trace_picks,
 )
+from .operators.labels import mz_labels as _mz_labels
+from .operators.labels import scan_time_labels as _scan_time_labels
 from .operators.reports import (
     approx_distinct_masses as _approx_distinct_masses,
     approx_tic_quantiles as _approx_tic_quantiles,
@@ -52,7 +54,7 @@ from .plans.views import scan_table_page as _scan_table_page, view, view_eics_by
 from .plans.workspace import new_folder
 from .schema import EICS, PEAKS, RUN_FILES, SCANS, conform_scans as _conform_scans
 from .sources import ingest
-from .sources.readers import read_imports, rejected_files as _rejected_files, spread
+from .sources.readers import read_imports, rejected_files as _rejected_files
 from .sources.writers import read_partitioned, read_runs_json, write_runs_json, write_runs_parquet
 
 PICKS_BY_TIME = "pick_id bigint, run_id string, rt_ms int, picked_at timestamp"
@@ -69,9 +71,9 @@ def _path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def imports(spark: SparkSession, tables_dir: str, spread_rows: bool = True) -> DataFrame:
+def imports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The imported scan rows, read with the explicit two-layout schema and type-checked."""
-    return read_imports(spark, _path(tables_dir, "scan_imports"), spread_rows)
+    return read_imports(spark, _path(tables_dir, "scan_imports"))
 
 
 def scans(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,6 +81,11 @@ def scans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _conform_scans(imports(spark, tables_dir))
 
 
+def saved_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The views that users saved on runs, with their display settings."""
+    return spark.read.parquet(_path(tables_dir, "saved_views"))
+
+
 def run_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The listing of files that arrived in the landing area."""
     return spark.read.schema(RUN_FILES).parquet(_path(tables_dir, "run_files"))
@@ -86,12 +93,12 @@ def run_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def peak_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Peaks exported in long form, one row per peak."""
-    return spread(spark.read.schema(PEAKS).parquet(_path(tables_dir, "peak_lists")), ["run_id", "rt_ms", "mz"])
+    return spark.read.schema(PEAKS).parquet(_path(tables_dir, "peak_lists"))
 
 
 def trace_imports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chromatograms recorded directly, one row per trace."""
-    return spread(spark.read.schema(EICS).parquet(_path(tables_dir, "trace_imports")), ["run_id", "mz"])
+    return spark.read.schema(EICS).parquet(_path(tables_dir, "trace_imports"))
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str, ddl: str) -> DataFrame:
@@ -411,16 +418,19 @@ def export_runs_json(spark, tables_dir):
     )
 
 
-def merge_new_files(spark, tables_dir, batch_files: int = 16):
-    """Merge all listed files in arrival batches, with a stop, a repeated batch and a resume."""
+def merge_new_files(spark, tables_dir):
+    """Merge all listed files that the scans table lacks, in one pass over the imported rows."""
     out = new_folder(spark, "merge_new_files")
     table, log = f"{out}/scans", f"{out}/merged_files"
-    rows, listing = imports(spark, tables_dir, spread_rows=False), run_files(spark, tables_dir)
-    ingest.merge_new_files(rows, listing, table, log, batch_files, max_batches=2)
-    # A batch delivered twice: its files are merged again and replace their rows.
-    again = spark.read.parquet(log).where(F.col("batch_no") == 1).select("file_path")
-    ingest.merge_batch(rows, again, table, log, 1)
-    ingest.merge_new_files(rows, listing, table, log, batch_files)
-    return ingest.read_merged(spark, table)
+    ingest.merge_new_files(imports(spark, tables_dir), run_files(spark, tables_dir), table, log)
+    return ingest.read_merged(spark, table, log)
+
+
+def scan_time_labels(spark, tables_dir):
+    """Every scan's time in the unit and precision of each saved view of its run, or the defaults."""
+    return _scan_time_labels(scans(spark, tables_dir), saved_views(spark, tables_dir))
 
 
+def mz_labels(spark, tables_dir):
+    """Every peak's m/z at the precision of each saved view of its run, or the default."""
+    return _mz_labels(scans(spark, tables_dir), saved_views(spark, tables_dir))

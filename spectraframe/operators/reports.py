@@ -117,9 +117,11 @@ def approx_distinct_masses(scans: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Approximate distinct whole-number masses per run, from mergeable HLL sketches.
 
     Each task folds its peaks into one sketch per run and only the sketches are
-    shuffled.  The sketch counts exactly while small (well above 100 values).
+    shuffled.  The sketch counts exactly while small (well above 100 values).  Runs
+    whose spectra are all empty or missing have 0 masses.
     """
-    return _distinct_bins(scans).groupBy("run_id").agg(
+    bins = F.array_distinct(F.transform("spectrum.mz", lambda m: nominal_mass(m)))
+    return scans.select("run_id", F.explode_outer(bins).alias("bin")).groupBy("run_id").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(F.col("bin").cast("string"), lg_k))
         .cast("long")
         .alias("masses_approx")

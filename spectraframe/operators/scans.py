@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import signal_total
-from ..plans.joins import DEFAULT_BROADCAST_ROWS, join_side, measure_side
+from ..plans.joins import DEFAULT_BROADCAST_ROWS, join_side
 
 SUMMARY_COLUMNS = ("peak_count", "mz_min", "mz_max", "signal_min", "signal_max", "signal_sum")
 
@@ -156,43 +156,31 @@ def valid_windows(windows: DataFrame) -> DataFrame:
 TIME_BUCKET_MS = 60_000
 
 
-def filter_time_range(
-    scans: DataFrame,
-    windows: DataFrame,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    bucket_ms: int = TIME_BUCKET_MS,
-) -> DataFrame:
+def filter_time_range(scans: DataFrame, windows: DataFrame, bucket_ms: int = TIME_BUCKET_MS) -> DataFrame:
     """Scans inside each zoom window: ``floor(lo_ms) <= rt_ms <= ceil(hi_ms)``, same run.
 
     One row per (window, scan) with the window's id in front.  Windows with a
     null bound or ``lo > hi`` select nothing; scans with a null time are never
     selected.
 
-    A range join.  When the windows fit the broadcast bound they are broadcast
-    and matched per run.  Otherwise each window is cut into fixed time buckets
-    (clamped to its run's time span) and joined on ``(run_id, bucket)``, so that
-    a long run is spread across many join keys instead of one.
+    A range join: each window is cut into fixed time buckets (clamped to its
+    run's time span) and joined on ``(run_id, bucket)``, so a scan meets only the
+    windows near its time and a long run is spread across many join keys.
     """
-    win = valid_windows(windows)
+    win = valid_windows(windows).withColumnRenamed("run_id", "w_run_id")
     timed = scans.where(F.col("rt_ms").isNotNull())
     in_range = (F.col("rt_ms") >= F.col("lo_i")) & (F.col("rt_ms") <= F.col("hi_i"))
-    side, small = measure_side(win.withColumnRenamed("run_id", "w_run_id"), max_broadcast_rows)
-    if small:
-        joined = timed.join(F.broadcast(side), (F.col("run_id") == F.col("w_run_id")) & in_range)
-    else:
-        spans = timed.groupBy("run_id").agg(F.min("rt_ms").alias("t0"), F.max("rt_ms").alias("t1"))
-        spans = spans.withColumnRenamed("run_id", "w_run_id")
-        cut = side.join(spans, "w_run_id").where(
-            (F.col("hi_i") >= F.col("t0")) & (F.col("lo_i") <= F.col("t1"))
-        )
-        lo_b = F.floor(F.greatest("lo_i", "t0") / F.lit(bucket_ms))
-        hi_b = F.floor(F.least("hi_i", "t1") / F.lit(bucket_ms))
-        cut = cut.withColumn("w_bucket", F.explode(F.sequence(lo_b, hi_b))).drop("t0", "t1")
-        bucketed = timed.withColumn("bucket", F.floor(F.col("rt_ms") / F.lit(bucket_ms)))
-        joined = bucketed.join(
-            cut,
-            (F.col("run_id") == F.col("w_run_id")) & (F.col("bucket") == F.col("w_bucket")) & in_range,
-        )
+    spans = timed.groupBy("run_id").agg(F.min("rt_ms").alias("t0"), F.max("rt_ms").alias("t1"))
+    cut = win.join(spans.withColumnRenamed("run_id", "w_run_id"), "w_run_id").where(
+        (F.col("hi_i") >= F.col("t0")) & (F.col("lo_i") <= F.col("t1"))
+    )
+    lo_b = F.floor(F.greatest("lo_i", "t0") / F.lit(bucket_ms))
+    hi_b = F.floor(F.least("hi_i", "t1") / F.lit(bucket_ms))
+    cut = cut.withColumn("w_bucket", F.explode(F.sequence(lo_b, hi_b))).drop("t0", "t1")
+    bucketed = timed.withColumn("bucket", F.floor(F.col("rt_ms") / F.lit(bucket_ms)))
+    joined = bucketed.join(
+        cut, (F.col("run_id") == F.col("w_run_id")) & (F.col("bucket") == F.col("w_bucket")) & in_range
+    )
     return joined.select("window_id", *scans.columns)
 
 

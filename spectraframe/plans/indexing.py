@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .joins import DEFAULT_BROADCAST_ROWS, join_side
-from .sizing import estimated_bytes, range_partitions
+from .sizing import range_partitions
 from .workspace import materialize_table
 
 _PART = "__part"
@@ -28,19 +28,6 @@ def _ordered(c) -> Column:
     return (F.col(c) if isinstance(c, str) else c).asc_nulls_first()
 
 
-# Inputs estimated below this many bytes are numbered by a plain window.
-SMALL_INPUT_BYTES = 64 * 1024 * 1024
-
-
-def _window_index(df, group, order, name, weight) -> DataFrame:
-    w = Window.partitionBy(*(group or [F.lit(0)])).orderBy(*[_ordered(c) for c in order])
-    if weight is None:
-        return df.withColumn(name, (F.row_number().over(w) - 1).cast("int"))
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    running = F.coalesce(F.sum(F.coalesce(F.col(weight), F.lit(0))).over(before), F.lit(0))
-    return df.withColumn(name, running)
-
-
 def index_within(
     df: DataFrame,
     group: Sequence[str],
@@ -48,7 +35,6 @@ def index_within(
     name: str = "idx",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     weight: str | None = None,
-    small_input_bytes: int = SMALL_INPUT_BYTES,
 ) -> DataFrame:
     """Add ``name``: the 0-based position of each row within its ``group``, by ``order``.
 
@@ -57,14 +43,10 @@ def index_within(
     position is global.  With ``weight`` the result is instead the sum of that
     column over the group's earlier rows (a running total that excludes the row).
 
-    An input that the optimizer estimates below ``small_input_bytes`` is
-    numbered by a plain window (one task holds at most that much); larger
-    inputs take the range-sorted path.
+    The whole table is sorted by range, so a large group spreads over many
+    partitions, and each partition's offset within the group is added.
     """
     group = list(group)
-    size = estimated_bytes(df)
-    if size is not None and size <= small_input_bytes:
-        return _window_index(df, group, order, name, weight)
     keys = [_ordered(c) for c in group] + [_ordered(c) for c in order]
     tagged = (
         df.repartitionByRange(range_partitions(df), *keys)
@@ -99,16 +81,30 @@ def index_within(
     return out.withColumn(name, position).drop(_PART, _POS, "__first", "__start")
 
 
-def rank_within_small_groups(
-    df: DataFrame, group: Sequence[str], order: Sequence[str | Column], name: str = "idx"
+def rank_small_groups(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    name: str = "idx",
+    maxima: dict[str, str] | None = None,
 ) -> DataFrame:
-    """0-based position by a window, for groups whose size is bounded by the domain.
+    """0-based position of each row in its group, for rows that ``group`` and ``order`` identify.
 
-    Used where a group cannot grow with the data volume, such as the whole-number
-    mass bins of one run.
+    Used where a group's number of rows is bounded by the domain, such as the
+    whole-number mass bins of one run, while the rows themselves can be large.  Only
+    the keys pass through the window; their positions are then joined to the rows.
+    ``maxima`` adds columns with the group's largest value of another column.
     """
-    w = Window.partitionBy(*group).orderBy(*[_ordered(c) for c in order])
-    return df.withColumn(name, (F.row_number().over(w) - 1).cast("int"))
+    maxima = maxima or {}
+    keys = df.select(*group, *order, *maxima.values())
+    whole = Window.partitionBy(*group)
+    ranks = keys.select(
+        *group,
+        *order,
+        (F.row_number().over(whole.orderBy(*[_ordered(c) for c in order])) - 1).cast("int").alias(name),
+        *[F.max(column).over(whole).alias(new) for new, column in maxima.items()],
+    )
+    return join_side(df, ranks, [*group, *order])
 
 
 # Width, in ms, of the time buckets that carry a run's row counts.

@@ -1,28 +1,18 @@
-"""Partition counts sized from the optimizer's estimate of a plan's output bytes."""
+"""Partition counts for range sorts, from the number of rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# Bytes of sorted input each range partition should hold.
-TARGET_PARTITION_BYTES = 256 * 1024 * 1024
-# Upper bound on range partitions, to keep per-partition bookkeeping small.
-MAX_PARTITIONS = 200_000
+# Rows that each range partition should hold: about 100 MB of peaks.
+TARGET_PARTITION_ROWS = 4_000_000
 
 
-def estimated_bytes(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of ``df`` in bytes, or None when the plan gives none."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:  # plans without statistics (for example Spark Connect) give no estimate
-        return None
+def range_partitions(df: DataFrame, target_rows: int = TARGET_PARTITION_ROWS) -> int:
+    """Range partitions for sorting ``df``: enough for ``target_rows`` each, and at least
+    one per core of the cluster (its default parallelism).
 
-
-def range_partitions(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
-    """Range partitions for sorting ``df``: enough for ``target_bytes`` each, and at least
-    one per core of the cluster (its default parallelism)."""
+    Counts the rows, which reads only the columns that decide how many there are.
+    """
     floor = max(1, df.sparkSession.sparkContext.defaultParallelism)
-    size = estimated_bytes(df)
-    if size is None:
-        return floor
-    return max(floor, min(MAX_PARTITIONS, -(-size // target_bytes)))
+    return max(floor, -(-df.count() // target_rows))

@@ -8,7 +8,7 @@ page or sort without collecting anything.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.chromatograms import binned_peaks, build_eic, eic_summary
@@ -21,7 +21,7 @@ from ..operators.scans import (
     scale_spectrum,
     scan_summary,
 )
-from .indexing import index_by_time, index_within, rank_within_small_groups
+from .indexing import index_by_time, index_within, rank_small_groups
 from .joins import DEFAULT_BROADCAST_ROWS, join_side
 
 TIME_ORDER = ("rt_ms", "mz", "signal")
@@ -79,17 +79,17 @@ def view_peaks(scans: DataFrame, sort: str = "time") -> DataFrame:
 def view_eics_by_mz(scans: DataFrame) -> DataFrame:
     """EICs with measures and ``idx``, the bin's position within its run (null first).
 
-    A run has at most one row per whole-number mass, so the position is a
-    window over a group whose size is bounded by the mass range, not the data.
+    A run has at most one row per whole-number mass, so positions come from a
+    window over the bins alone; the point lists never meet in one task.
     """
-    return rank_within_small_groups(eic_summary(build_eic(scans)), ["run_id"], ["mz"])
+    return rank_small_groups(eic_summary(build_eic(scans)), ["run_id"], ["mz"])
 
 
 def view_norm_eics_by_mz(scans: DataFrame) -> DataFrame:
-    """Chromatograms of run-normalized signals with measures and ``idx``, in one pass.
+    """Chromatograms of run-normalized signals with measures and ``idx``.
 
     The lists are built from raw signals, each bin also keeping its largest
-    signal over all its peaks (null times included).  One window keyed by run
+    signal over all its peaks (null times included).  One window over the bins
     gives both the run's maximum and the bin positions, and each point's signal
     is then divided by that maximum; points whose quotient is null are dropped.
     Dividing by a positive maximum keeps the points' order, so the lists stay
@@ -100,14 +100,13 @@ def view_norm_eics_by_mz(scans: DataFrame) -> DataFrame:
     raw = peaks.groupBy("run_id", "mz").agg(
         F.sort_array(F.collect_list(point)).alias("eic"), F.max("signal").alias("bin_max")
     )
-    run_max = F.max("bin_max").over(Window.partitionBy("run_id")).cast("double")
-    ranked = rank_within_small_groups(raw.withColumn("run_max", run_max), ["run_id"], ["mz"])
+    ranked = rank_small_groups(raw, ["run_id"], ["mz"], maxima={"run_max": "bin_max"})
     scaled = F.filter(
         F.transform(
             "eic",
             lambda p: F.struct(
                 p["rt_ms"].alias("rt_ms"),
-                F.try_divide(p["signal"].cast("double"), F.col("run_max")).cast("float").alias("signal"),
+                F.try_divide(p["signal"].cast("double"), F.col("run_max").cast("double")).cast("float").alias("signal"),
             ),
         ),
         lambda p: p["signal"].isNotNull(),
@@ -167,7 +166,7 @@ def with_row_index(df: DataFrame, sort: str = "time", name: str = "idx") -> Data
     ``mz, rt_ms, signal``, and EICs by their bin.
     """
     if "eic" in df.columns:
-        return rank_within_small_groups(df, ["run_id"], ["mz"], name)
+        return rank_small_groups(df, ["run_id"], ["mz"], name)
     if "spectrum" in df.columns:
         keys = [c for c in SCAN_ORDER if c in df.columns]
         return index_by_time(df, ["run_id"], keys, name)

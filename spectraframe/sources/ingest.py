@@ -7,6 +7,8 @@ stored rows.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,12 +100,13 @@ def merge_batch(imports: DataFrame, batch: DataFrame, table_path: str, log_path:
     """Merge the files of ``batch`` (a set of ``file_path`` rows) into the scans table.
 
     Each file's rows go to their own ``(run_id, file_key)`` folder, written with
-    dynamic partition overwrite: merging a path again replaces exactly its
-    earlier rows.  The log records the paths only after their rows are stored,
-    so a stop between the two steps makes the next run merge them again, which
-    replaces rather than duplicates.
+    dynamic partition overwrite.  The log then records each path with the runs it
+    gave rows for, and :func:`read_merged` reads by a path's latest entry: merging a
+    path again replaces all its earlier rows, whatever run they belonged to, even if
+    it now gives none.  A stop between the two steps makes the next call merge the
+    files again, which replaces rather than duplicates.
     """
-    rows = imports.join(F.broadcast(batch.select("file_path")), "file_path", "left_semi")
+    rows = imports.join(batch.select("file_path"), "file_path", "left_semi")
     scans = conform_scans(rows, keep_source=True).withColumn(FILE_KEY, _file_key(F.col("source_file")))
     (
         scans.hint("rebalance", "run_id", FILE_KEY)
@@ -112,7 +115,11 @@ def merge_batch(imports: DataFrame, batch: DataFrame, table_path: str, log_path:
         .partitionBy("run_id", FILE_KEY)
         .parquet(table_path)
     )
-    batch.select("file_path", F.lit(batch_no).alias("batch_no")).write.mode("append").parquet(log_path)
+    gave = rows.select("file_path", "run_id").distinct()
+    entries = batch.select("file_path").join(gave, "file_path", "left")
+    entries.select("file_path", "run_id", F.lit(batch_no).alias("batch_no"), F.lit(time.time_ns()).alias("merged_at")).write.mode(
+        "append"
+    ).parquet(log_path)
 
 
 def plan_batches(pending: DataFrame, batch_files: int, first_batch: int) -> DataFrame:
@@ -127,10 +134,13 @@ def merge_new_files(
     run_files: DataFrame,
     table_path: str,
     log_path: str,
-    batch_files: int = 8,
+    batch_files: int | None = None,
     max_batches: int | None = None,
 ) -> int:
-    """Merge every listed file not yet in the log, in arrival order, ``batch_files`` at a time.
+    """Merge every listed file not yet in the log, in one pass over the imported rows.
+
+    With ``batch_files`` they are merged in arrival order, that many at a time, each
+    batch with a pass of its own; a stop then loses less work.
 
     Returns the number of batches merged.  Safe to stop at any point and call
     again: the log says where to resume, and a batch merged twice is replaced.
@@ -138,7 +148,10 @@ def merge_new_files(
     spark = imports.sparkSession
     pending = run_files.join(merged_paths(spark, log_path), "file_path", "left_anti")
     first = _next_batch_no(spark, log_path)
-    planned = materialize(plan_batches(pending, batch_files, first))
+    if batch_files is None:
+        planned = materialize(pending.select("file_path", F.lit(first).alias("batch_no")))
+    else:
+        planned = materialize(plan_batches(pending, batch_files, first))
     last = planned.agg(F.max("batch_no")).first()[0]
     if last is None:
         return 0
@@ -159,11 +172,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def read_merged(spark: SparkSession, table_path: str) -> DataFrame:
-    """The merged scans table, without its file-key folders."""
-    if not _exists(spark, table_path):
+def read_merged(spark: SparkSession, table_path: str, log_path: str) -> DataFrame:
+    """The merged scans: of each file the rows of its latest merge, without the file-key folders."""
+    if not _exists(spark, table_path) or not _exists(spark, log_path):
         return spark.createDataFrame([], SOURCED_SCANS)
-    return read_partitioned(spark, table_path, SOURCED_SCANS)
+    log = spark.read.parquet(log_path)
+    latest = log.groupBy("file_path").agg(F.max("merged_at").alias("merged_at"))
+    current = log.join(latest, ["file_path", "merged_at"], "left_semi").select(
+        F.col("file_path").alias("source_file"), "run_id"
+    )
+    return read_partitioned(spark, table_path, SOURCED_SCANS).join(current, ["source_file", "run_id"], "left_semi").select(
+        *SOURCED_SCANS.fieldNames()
+    )
 
 
 __all__ = [

@@ -30,23 +30,14 @@ def test_no_python_in_plans(spark, data_root, name):
 
 
 def test_scan_summary_needs_no_exchange(spark, data_root):
-    from spectraframe.schema import conform_scans
-    from spectraframe.sources.readers import read_imports
+    assert "Exchange" not in plan_text(jobs.scan_summary(spark, f"{data_root}/sf0.001"))
 
-    stored = read_imports(spark, f"{data_root}/sf0.001/scan_imports.parquet", spread_rows=False)
-    assert "Exchange" not in plan_text(scan_summary(conform_scans(stored)))
 
-
-def test_spreading_adds_one_exchange_only_for_single_split_inputs(spark, data_root):
-    from spectraframe.sources.readers import read_imports
-
-    path = f"{data_root}/sf0.001/scan_imports.parquet"
-    spread = plan_text(read_imports(spark, path))
-    stored = read_imports(spark, path, spread_rows=False)
-    if stored.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
-        assert spread.count("Exchange hashpartitioning(run_id") == 1
-    else:
-        assert "Exchange" not in spread
+@pytest.mark.parametrize("name", ["view_eics_by_mz", "view_norm_eics_by_mz", "view_filtered_eics_by_mz", "eic_table_report"])
+def test_chromatograms_are_numbered_without_their_points(spark, data_root, name):
+    """No window may hold point lists, or one task would get all points of a run."""
+    plan = getattr(jobs, name)(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Window" in line]
 
 
 def test_time_filter_reaches_the_scan(spark, data_root):
@@ -66,15 +57,15 @@ def test_flat_eic_measures_are_partially_aggregated(spark, data_root):
     assert "HashAggregate" in text and "partial_" in text
 
 
-def test_range_join_paths_agree(spark, data_root):
+def test_zoom_windows_join_on_run_and_time_bucket(spark, data_root):
     folder = f"{data_root}/sf0.01"
     scans = jobs.scans(spark, folder)
     windows = spark.read.schema(jobs.ZOOM_WINDOWS).parquet(f"{folder}/zoom_windows.parquet")
-    broadcast = filter_time_range(scans, windows).drop("spectrum")
-    bucketed = filter_time_range(scans, windows, max_broadcast_rows=0, bucket_ms=5000).drop("spectrum")
-    assert "BroadcastHashJoin" in plan_text(broadcast)
-    assert sorted(map(tuple, broadcast.collect())) == sorted(map(tuple, bucketed.collect()))
-    assert broadcast.count() > 0
+    minutes = filter_time_range(scans, windows).drop("spectrum")
+    seconds = filter_time_range(scans, windows, bucket_ms=5000).drop("spectrum")
+    assert "w_bucket" in plan_text(minutes)
+    assert sorted(map(tuple, minutes.collect())) == sorted(map(tuple, seconds.collect()))
+    assert minutes.count() > 0
 
 
 def test_summary_on_normalized_signals_is_double(spark, data_root):

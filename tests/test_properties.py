@@ -65,7 +65,7 @@ def test_index_within_matches_a_window(spark):
         F.when(F.col("id") % 97 == 0, F.lit(None)).otherwise(F.col("id") % 1000).alias("k"),
         F.col("id"),
     )
-    got = index_within(df, ["g"], ["k", "id"], small_input_bytes=0)
+    got = index_within(df, ["g"], ["k", "id"])
     w = Window.partitionBy("g").orderBy(F.col("k").asc_nulls_first(), "id")
     want = df.withColumn("idx", (F.row_number().over(w) - 1).cast("int"))
     assert sorted(map(tuple, got.select("g", "id", "idx").collect())) == sorted(
@@ -75,7 +75,7 @@ def test_index_within_matches_a_window(spark):
 
 def test_index_within_global_and_side_without_broadcast(spark):
     df = spark.range(0, 3000).select((F.col("id") * 7919 % 3001).alias("k"))
-    got = index_within(df, [], ["k"], max_broadcast_rows=0, small_input_bytes=0)
+    got = index_within(df, [], ["k"], max_broadcast_rows=0)
     rows = sorted((r.k, r.idx) for r in got.collect())
     assert [i for _, i in rows] == list(range(3000))
 
@@ -111,7 +111,7 @@ def test_weighted_index_is_a_running_total(spark):
     df = spark.range(0, 5000).select(
         (F.col("id") % 7).cast("string").alias("g"), F.col("id"), (F.col("id") % 5).alias("w")
     )
-    got = index_within(df, ["g"], ["id"], "start", weight="w", small_input_bytes=0)
+    got = index_within(df, ["g"], ["id"], "start", weight="w")
     w = Window.partitionBy("g").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     want = df.withColumn("start", F.coalesce(F.sum("w").over(w), F.lit(0)))
     assert sorted(map(tuple, got.select("g", "id", "start").collect())) == sorted(
@@ -119,11 +119,11 @@ def test_weighted_index_is_a_running_total(spark):
     )
 
 
-def test_small_and_large_paths_agree(spark, scans):
-    peaks = explode_peaks(scans)
-    small = index_within(peaks, ["run_id"], ["mz", "rt_ms", "signal"])
-    large = index_within(peaks, ["run_id"], ["mz", "rt_ms", "signal"], small_input_bytes=0)
-    assert spark_rows(small) == spark_rows(large)
+def test_peak_positions_match_a_plain_window(spark, scans):
+    peaks, order = explode_peaks(scans), ["mz", "rt_ms", "signal"]
+    window = Window.partitionBy("run_id").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    plain = peaks.withColumn("idx", (F.row_number().over(window) - 1).cast("int"))
+    assert spark_rows(index_within(peaks, ["run_id"], order)) == spark_rows(plain)
 
 
 def _python_positions(rows, order):
@@ -166,6 +166,6 @@ def test_both_position_paths_match_python_sorting(spark, rows):
     df = spark.createDataFrame(rows, "g string, rt_ms int, k int")
     want = _python_positions(rows, [1, 2])
     by_time = index_by_time(df, ["g"], ["rt_ms", "k"], bucket_ms=1000)
-    ranged = index_within(df, ["g"], ["rt_ms", "k"], small_input_bytes=0)
+    ranged = index_within(df, ["g"], ["rt_ms", "k"])
     assert _positions_by_key(by_time, ["rt_ms", "k"]) == want
     assert _positions_by_key(ranged, ["rt_ms", "k"]) == want

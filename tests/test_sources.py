@@ -13,6 +13,7 @@ from spectraframe.schema import IMPORTS, RUN_FILES, SCANS, SchemaError, check_im
 from spectraframe.sources import ingest
 from spectraframe.sources.readers import read_run_files, rejected_files
 from spectraframe.sources.writers import (
+    read_by_run,
     RoundTripError,
     assert_same_rows,
     read_partitioned,
@@ -101,21 +102,51 @@ def _landed(spark):
     return imports, spark.createDataFrame(files, RUN_FILES)
 
 
-@pytest.mark.parametrize("batch_files", [1, 2, 10])
+@pytest.mark.parametrize("batch_files", [1, 2, None])
 def test_merge_is_idempotent(spark, tmp_path, batch_files):
     imports, listing = _landed(spark)
     table, log = str(tmp_path / "scans"), str(tmp_path / "log")
     ingest.merge_new_files(imports, listing, table, log, batch_files, max_batches=1)
     # A stop, then the first batch delivered again, then a resume.
-    again = spark.read.parquet(log).select("file_path")
+    again = spark.read.parquet(log).select("file_path").distinct()
     ingest.merge_batch(imports, again, table, log, 0)
     ingest.merge_new_files(imports, listing, table, log, batch_files)
     assert ingest.merge_new_files(imports, listing, table, log, batch_files) == 0
-    merged = ingest.read_merged(spark, table)
+    merged = ingest.read_merged(spark, table, log)
     want = conform_scans(imports, keep_source=True)
     assert spark_rows(merged) == spark_rows(want)
 
 
+def test_merging_a_path_again_replaces_its_rows_in_every_run(spark, tmp_path):
+    imports, _ = _landed(spark)
+    table, log = str(tmp_path / "scans"), str(tmp_path / "log")
+    file = imports.select("file_path").orderBy("file_path").limit(1)
+    path = file.first()[0]
+    ingest.merge_batch(imports, file, table, log, 0)
+    assert ingest.read_merged(spark, table, log).count() > 0
+    renamed = imports.withColumn("run_id", F.lit("007"))
+    ingest.merge_batch(renamed, file, table, log, 1)
+    merged = ingest.read_merged(spark, table, log)
+    assert {r.run_id for r in merged.collect()} == {"007"}
+    assert merged.count() == imports.where(F.col("file_path") == path).count()
+    ingest.merge_batch(imports.limit(0), file, table, log, 2)  # delivered again without rows
+    assert ingest.read_merged(spark, table, log).count() == 0
+
+
+def test_round_trip_check_tells_null_from_empty(spark):
+    empty = spark.createDataFrame([("r", 1, [])], SCANS)
+    missing = spark.createDataFrame([("r", 1, None)], SCANS)
+    assert_same_rows(empty, empty)
+    with pytest.raises(RoundTripError):
+        assert_same_rows(empty, missing)
+
+
+def test_numeric_run_ids_stay_text(spark, tmp_path):
+    path = str(tmp_path / "runs")
+    spark.createDataFrame([("007", 1)], "run_id string, n int").write.partitionBy("run_id").parquet(path)
+    assert [r.run_id for r in read_by_run(spark, path).collect()] == ["007"]
+
+
 def test_ingest_runs_reruns_replace(spark, tmp_path):
     imports, listing = _landed(spark)
     first = ingest.ingest_runs(imports, listing, str(tmp_path / "t"), str(tmp_path / "r"))
@@ -143,7 +174,7 @@ def test_merge_resumes_after_a_stop_between_rows_and_log(spark, tmp_path):
     first = listing.orderBy("arrived_at").limit(2).select("file_path")
     ingest.merge_batch(imports, first, table, str(tmp_path / "lost-log"), 0)
     ingest.merge_new_files(imports, listing, table, log, 2)
-    merged = ingest.read_merged(spark, table)
+    merged = ingest.read_merged(spark, table, log)
     assert spark_rows(merged) == spark_rows(conform_scans(imports, keep_source=True))
 
 
