@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"  # how the model writes a space
 REMEMBERED_CHARS = 40  # longest segment kept in the memory of encoded segments
-REMEMBERED_SEGMENTS = 250_000  # entries per Python worker, about 50 MB
+REMEMBERED_SEGMENTS = 400_000  # entries per Python worker, about 80 MB
 REMEMBERED_PAIRS = 400_000
 SLICE_CHARS = 1_000_000  # characters encoded at a time, bounds temporary objects
 
