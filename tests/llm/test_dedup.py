@@ -32,7 +32,7 @@ def exact_expected(rows):
 # Made up for the test: ties, white space of every kind, nulls, repeated rows and a long text.
 TEXTS = [(1, "a b", 0, "x"), (2, "ab", 0, "x"), (3, " a\tb\n", 1, "x"), (4, None, 1, None), (5, "", 1, "x"),
          (6, " \r\n", 1, "x"), (7, "a b", 1, "x"), (8, "é" * 50_000, 1, "x"), (9, "é " * 50_000, 1, "x"),
-         (None, "ab", 1, "x"), (10, "same", 1, "x"), (10, "same", 1, "x"), (11, "alone", None, "x")]
+         (None, "ab", 1, "x"), (10, "same", 1, "x"), (10, "same", 1, "x"), (11, "alone", None, "x")]
 
 
 def test_exact_copies_match_brute_force(spark):

@@ -20,7 +20,7 @@ FOLDER = os.environ["TOKENIZER_DIR"]
 MODEL = os.path.join(FOLDER, "piece_bpe_32k.model")
 # Made up for the test: odd spacing, control characters, emoji, scripts and long runs.
 TEXTS = ["", None, " ", "  two  spaces ", "a\n\n b\tc\r\n", "</s> <unk> ▁▁x", "日本語のテキスト", "🙂👩‍👧\x00é", "a" * 3_000,
-         "word " * 20_000, "It's the THE; don't 123 4567", "<|endoftext|> end"]
+         "word " * 20_000, "It's the THE; don't 123 4567", "<|endoftext|> end"]
 
 
 @pytest.fixture(scope="module")
@@ -124,7 +124,7 @@ def test_speakers_are_recovered(spark):
         (1, 0, "user", "What is it?"), (1, 1, None, "It is a long answer. " * 20), (1, 2, "Human", "Why?"),
         (1, 3, "assistant", "Because.\nIt is so."), (2, 0, None, "User: hello?\nAssistant: Hi.\nHow are you\nUser: Good"),
         (3, None, None, None), (None, 5, "system", ""),
-    ]
+    ]
     rows = chat_format.format_chats(spark.createDataFrame(turns, "conv_id int, turn int, role string, text string")).collect()
     one = sorted((r.turn, r.role) for r in rows if r.conv_id == 1)
     assert one == [(0, "user"), (1, "assistant"), (2, "user"), (3, "assistant")]
