@@ -3,11 +3,14 @@
 1. Each text becomes a bag of its runs of five words.  Equal bags are one item from here on.
 2. A BagMinHash signature of each bag is cut into bands; bags that share a band meet.
 3. Of the bags that meet, the most similar ones by signature are linked, enough to
-   connect all of them, but never every pair.  Large meetings are split into blocks
-   that share one member.
+   connect all of them, but never every pair.  Large meetings are split into blocks,
+   and every two blocks of a meeting are compared in a task of their own.
 4. Each link is verified on the two whole bags: sum(min) / sum(max) of the counts
-   must reach the threshold.
-5. Connected bags form a class; the document with the smallest id stands for it.
+   must reach the threshold.  Connected bags form a class.
+5. Bags that met, look similar and are still in different classes are compared once
+   more, all with all on their whole bags, so no link between classes is lost to an
+   estimate.  Only links that join two classes leave the task.
+6. The document with the smallest id stands for its class.
 """
 
 from __future__ import annotations
@@ -29,10 +32,14 @@ THRESHOLD = 0.8
 # 21 bands of 6 components: bags of similarity 0.8 meet with a probability of 0.998.
 BANDS, BAND_WIDTH = 21, 6
 COMPONENTS = BANDS * BAND_WIDTH
-BLOCK = 200  # members of a meeting that are compared with each other
+BLOCK = 500  # members of a meeting in one block; a task compares two blocks at most
 MARGIN = 0.2  # links whose estimate is this far below the threshold need no verification
 SLICE_BYTES = 4_000_000
 
+DOUBT = 3.5  # standard deviations by which a signature may underrate a pair
+
+LINKS = "array<struct<a: bigint, b: bigint>>"
+LINK_LIST = pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())]))
 SIGNATURE = "bag binary, bands array<bigint>, sketch binary, grams binary"
 
 
@@ -112,34 +119,48 @@ def _forest(rows: np.ndarray, sketches: np.ndarray, least: float) -> set[tuple[i
     return {(int(min(rows[i], rows[j])), int(max(rows[i], rows[j]))) for i, j in links if similar[i, j] >= least}
 
 
-def candidate_links(bags: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Distinct links (``a``, ``b``) worth verifying between ``bags`` (``row``, ``bands``, ``sketch``)."""
+def meetings(bags: DataFrame) -> DataFrame:
+    """Distinct sets of ``rows`` that share a band, with a number each (``block``).
+
+    Sets of more than ``BLOCK`` rows are split so that every two of their rows are still
+    together in one of the parts.
+    """
     hits = bags.select("row", F.explode("bands").alias("band"))
-    meetings = hits.groupBy("band").agg(F.count("*").alias("n"), F.min("row").alias("anchor")).where("n > 1")
+    sizes = hits.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).alias("parts"), F.count("*").alias("n")).where("n > 1")
+    mine = F.pmod(F.xxhash64("row"), F.col("parts"))
+    other = F.explode(F.expr("filter(sequence(0L, parts - 1), x -> x <> mine or parts = 1)"))
     blocks = (
-        hits.join(meetings, "band")
-        .groupBy("band", F.pmod(F.xxhash64("row"), F.ceil(F.col("n") / BLOCK)).alias("block"))
-        .agg(F.collect_list("row").alias("rows"), F.min("anchor").alias("anchor"))
-        .select(F.array_sort(F.array_union("rows", F.array("anchor"))).alias("rows"))
+        hits.join(sizes, "band")
+        .withColumn("mine", mine)
+        .select("band", "row", "mine", other.alias("other"))
+        .groupBy("band", F.least("mine", "other"), F.greatest("mine", "other"))
+        .agg(F.array_sort(F.collect_list("row")).alias("rows"))
         .where("size(rows) > 1")
+        .select("rows")
         .distinct()
     )
-    blocks = materialize_table(blocks, "meetings")
+    return materialize_table(blocks.select(F.xxhash64("rows").alias("block"), "rows"), "meetings")
+
+
+def _sketch_matrix(members: pa.StructArray) -> np.ndarray:
+    return np.frombuffer(b"".join(members.field("sketch").to_pylist()), np.uint8).reshape(len(members), -1)
+
 
-    @F.arrow_udf("array<struct<a: bigint, b: bigint>>")
+def candidate_links(blocks: DataFrame, bags: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Distinct links (``a``, ``b``) worth verifying first in each of the :func:`meetings` of ``bags``."""
+
+    @F.arrow_udf(LINKS)
     def forest(members: pa.Array) -> pa.Array:
         links = []
         for group in members:
-            flat = group.values
-            sketches = np.frombuffer(b"".join(flat.field("sketch").to_pylist()), np.uint8).reshape(len(flat), -1)
-            rows = flat.field("row").to_numpy(zero_copy_only=False)
-            links.append([{"a": a, "b": b} for a, b in sorted(_forest(rows, sketches, threshold - MARGIN))])
-        return pa.array(links, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
+            rows = group.values.field("row").to_numpy(zero_copy_only=False)
+            links.append([{"a": a, "b": b} for a, b in sorted(_forest(rows, _sketch_matrix(group.values), threshold - MARGIN))])
+        return pa.array(links, LINK_LIST)
 
     pairs = blocks.where("size(rows) = 2").select(F.col("rows")[0].alias("a"), F.col("rows")[1].alias("b"))
     linked = (
         blocks.where("size(rows) > 2")
-        .select(F.xxhash64("rows").alias("block"), F.explode("rows").alias("row"))
+        .select("block", F.explode("rows").alias("row"))
         .join(bags.select("row", "sketch"), "row")
         .groupBy("block")
         .agg(forest(F.collect_list(F.struct("row", "sketch"))).alias("links"))
@@ -148,6 +169,87 @@ def candidate_links(bags: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     return pairs.union(linked).distinct()
 
 
+def _contested(sketches: np.ndarray, sizes: np.ndarray, roots: np.ndarray, threshold: float) -> np.ndarray:
+    """Which rows may reach ``threshold`` with a row of another class, by signature and size."""
+    least = threshold - DOUBT * np.sqrt(threshold * (1 - threshold) / sketches.shape[1])
+    found = np.zeros(len(roots), bool)
+    for i, one in enumerate(sketches):
+        others = np.flatnonzero((roots != roots[i]) & (np.minimum(sizes, sizes[i]) >= threshold * np.maximum(sizes, sizes[i])))
+        found[i] = len(others) > 0 and (sketches[others] == one).mean(axis=1).max() >= least
+    return found
+
+
+def _joining_links(rows: np.ndarray, roots: np.ndarray, bags: list[bytes], threshold: float) -> list[tuple[int, int]]:
+    """Links of at least ``threshold`` that join different classes, after comparing all bags with all."""
+    sizes = np.array([len(bag) // 4 for bag in bags])
+    starts = np.cumsum(sizes) - sizes
+    grams = np.frombuffer(b"".join(bags), np.uint32).astype(np.uint64)
+    # The bags are sorted: numbering the repeats of a shingle makes each bag a set.
+    at = np.arange(len(grams))
+    fresh = np.append(True, grams[1:] != grams[:-1])
+    fresh[starts] = True
+    repeat = at - np.maximum.accumulate(np.where(fresh, at, 0))
+    names, items = np.unique((grams << np.uint64(32)) | repeat.astype(np.uint64), return_inverse=True)
+    _, label = np.unique(roots, return_inverse=True)
+    links, marked = [], np.zeros(len(names), np.int32)
+    for i in range(len(rows) - 1):
+        mine = items[starts[i] : starts[i] + sizes[i]]
+        marked[mine] = 1
+        common = np.add.reduceat(marked[items[starts[i + 1] :]], starts[i + 1 :] - starts[i + 1])
+        marked[mine] = 0
+        for j in i + 1 + np.flatnonzero(common >= threshold * (sizes[i] + sizes[i + 1 :] - common)):
+            if label[i] != label[j]:
+                links.append((int(rows[i]), int(rows[j])))
+                label[label == label[j]] = label[i]
+    return links
+
+
+def joining_links(blocks: DataFrame, bags: DataFrame, signed: DataFrame, roots: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Verified links (``a``, ``b``) between rows that met but are in different classes by ``roots``."""
+
+    @F.arrow_udf("array<bigint>")
+    def contested(members: pa.Array) -> pa.Array:
+        result = []
+        for group in members:
+            row, size, root = (group.values.field(x).to_numpy(zero_copy_only=False) for x in ("row", "size", "root"))
+            result.append(row[_contested(_sketch_matrix(group.values), size, root, threshold)])
+        return pa.array(result, pa.list_(pa.int64()))
+
+    @F.arrow_udf(LINKS)
+    def join_classes(members: pa.Array) -> pa.Array:
+        links = []
+        for group in members:
+            rows, root = (group.values.field(x).to_numpy(zero_copy_only=False) for x in ("row", "root"))
+            found = _joining_links(rows, root, group.values.field("grams").to_pylist(), threshold)
+            links.append([{"a": a, "b": b} for a, b in found])
+        return pa.array(links, LINK_LIST)
+
+    labelled = bags.select("row", "sketch", "size").join(roots, F.col("row") == F.col("node"), "left")
+    labelled = labelled.select("row", "sketch", "size", F.coalesce("root", "row").alias("root"))
+    members = blocks.where("size(rows) > 2").select("block", F.explode("rows").alias("row"))
+    mixed = (
+        members.join(labelled.select("row", "root"), "row").groupBy("block").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a < b")
+    )
+    doubtful = (
+        members.join(mixed.select("block"), "block")
+        .join(labelled, "row")
+        .groupBy("block")
+        .agg(contested(F.collect_list(F.struct("row", "sketch", "size", "root"))).alias("rows"))
+        .select(F.array_sort("rows").alias("rows"))
+        .where("size(rows) > 1")
+        .distinct()
+    )
+    return (
+        doubtful.select(F.xxhash64("rows").alias("block"), F.explode("rows").alias("row"))
+        .join(labelled.select("row", "root"), "row")
+        .join(signed.select("row", "grams"), "row")
+        .groupBy("block")
+        .agg(join_classes(F.collect_list(F.struct("row", "root", "grams"))).alias("links"))
+        .select(F.inline("links"))
+        .distinct()
+    )
+
+
 def _similarities(pairs: pa.Array) -> list[float]:
     """Weighted Jaccard similarity of the two bags in each list; a bag is sorted 32-bit shingles."""
     result = []
@@ -187,12 +289,15 @@ def near_copies(signed: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     first = F.min(F.struct(F.col("id").isNull(), "id", "row"))
     bags = materialize_table(
         signed.groupBy("bag")
-        .agg(F.min(F.struct("row", "bands", "sketch")).alias("one"), first.alias("first"), F.count("*").alias("n"))
+        .agg(F.min(F.struct("row", "bands", "sketch", F.length("grams").alias("size"))).alias("one"), first.alias("first"), F.count("*").alias("n"))
         .select("bag", "one.*", "first", "n"),
         "bags",
     )
-    links = materialize_table(candidate_links(bags, threshold), "links")
+    blocks = meetings(bags)
+    links = materialize_table(candidate_links(blocks, bags, threshold), "links")
     roots = connected_components(verified_links(links, signed, threshold).select("a", "b"))
+    joining = joining_links(blocks, bags, signed, roots, threshold)
+    roots = connected_components(roots.toDF("a", "b").union(joining))
     rooted = bags.join(roots, F.col("row") == F.col("node"), "left").select(
         "bag", "first", "n", F.coalesce("root", "row").alias("root")
     )

@@ -117,6 +117,23 @@ def test_near_copies_match_brute_force(spark, families):
     assert sorted(r.id for r in marked if r.kept) == sorted({r.class_id for r in marked})
 
 
+def test_copies_that_resemble_only_their_original_stay_together(spark, monkeypatch):
+    """Made-up texts: each copy reaches 0.8 with the original but not with other copies, in many blocks."""
+    monkeypatch.setattr(near_dedup, "BLOCK", 20)
+    pick = random.Random(8)
+    base = [str(pick.random()) for _ in range(300)]
+    texts = [base]
+    for _ in range(150):
+        copy = list(base)
+        for at in pick.sample(range(0, 300, 10), pick.choice((5, 6, 7))):
+            copy[at] = str(pick.random())
+        texts.append(copy)
+    pick.shuffle(texts)
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    marked = near_dedup.near_copies(near_dedup.bag_signatures(spark.createDataFrame(rows, "doc_id bigint, text string")))
+    assert sorted((r.id, r.class_id, r.class_size) for r in marked.collect()) == near_expected(rows)
+
+
 def test_drop_near_copies_keeps_the_columns(spark):
     text = " ".join(str(i) for i in range(100))
     rows = [(3, text, 1, "x"), (1, text + " more", 2, None), (None, "other", 3, "x"), (4, None, None, "x")]
