@@ -34,7 +34,7 @@ BANDS, BAND_WIDTH = 21, 6
 COMPONENTS = BANDS * BAND_WIDTH
 BLOCK = 500  # members of a meeting in one block; a task compares two blocks at most
 MARGIN = 0.2  # links whose estimate is this far below the threshold need no verification
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 DOUBT = 3.5  # standard deviations by which a signature may underrate a pair
 
