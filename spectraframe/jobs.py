@@ -55,6 +55,7 @@ from .plans.workspace import new_folder
 from .schema import EICS, PEAKS, RUN_FILES, SCANS, conform_scans as _conform_scans
 from .sources import ingest
 from .sources.readers import read_imports, rejected_files as _rejected_files
+from .sources.uploads import open_uploads, upload_report
 from .sources.writers import read_partitioned, read_runs_json, write_runs_json, write_runs_parquet
 
 PICKS_BY_TIME = "pick_id bigint, run_id string, rt_ms int, picked_at timestamp"
@@ -91,6 +92,11 @@ def run_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(RUN_FILES).parquet(_path(tables_dir, "run_files"))
 
 
+def uploaded_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run files that users uploaded, as paths and bytes."""
+    return _table(spark, tables_dir, "uploaded_files", "file_path string, content binary")
+
+
 def peak_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Peaks exported in long form, one row per peak."""
     return spark.read.schema(PEAKS).parquet(_path(tables_dir, "peak_lists"))
@@ -434,3 +440,22 @@ def scan_time_labels(spark, tables_dir):
 def mz_labels(spark, tables_dir):
     """Every peak's m/z at the precision of each saved view of its run, or the default."""
     return _mz_labels(scans(spark, tables_dir), saved_views(spark, tables_dir))
+
+
+# --- uploads and redeliveries ---------------------------------------------------
+
+
+def open_run_files(spark, tables_dir):
+    """Every readable scan of the uploaded run files, stored beside a report on each file."""
+    folder = new_folder(spark, "uploaded-runs")
+    return ingest.open_run_files(uploaded_files(spark, tables_dir), f"{folder}/scans", f"{folder}/report")
+
+
+def uploaded_file_report(spark, tables_dir):
+    """Per uploaded file: whether it opened, its scans and its damaged lines."""
+    return upload_report(open_uploads(uploaded_files(spark, tables_dir)))
+
+
+def replace_redelivered_files(spark, tables_dir):
+    """The scans table with only the latest delivery of each run file."""
+    return ingest.replace_redelivered_files(imports(spark, tables_dir), new_folder(spark, "latest-scans"))

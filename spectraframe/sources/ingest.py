@@ -16,12 +16,17 @@ from ..operators.chromatograms import clean_traces, eic_summary
 from ..operators.scans import nest_peaks
 from ..plans.indexing import index_within
 from ..plans.views import view_scans_by_time
-from ..plans.workspace import materialize
+from ..plans.workspace import materialize, materialize_table
 from ..schema import EICS, SCANS, SOURCED_SCANS, conform_scans
 from .readers import rejected_files
+from .uploads import open_uploads, upload_report, uploaded_scans
 from .writers import assert_same_rows, read_partitioned, write_partitioned
 
 
+# A file under REDELIVERED replaces the file of the same name under LANDING.
+LANDING, REDELIVERED = "landing/", "landing/_redelivered/"
+
+
 def ingest_runs(
     imports: DataFrame, run_files: DataFrame, table_path: str, rejected_path: str
 ) -> DataFrame:
@@ -197,3 +202,33 @@ __all__ = [
     "merged_paths",
     "read_merged",
 ]
+
+
+def open_run_files(files: DataFrame, table_path: str, report_path: str) -> DataFrame:
+    """Store every readable scan of uploaded files, and a report of what each file gave and lost.
+
+    Returns the stored scans: ``file_path``, ``rt_ms``, ``spectrum``.  Each file is its own run.
+    """
+    opened = materialize_table(open_uploads(files), "opened-files")
+    upload_report(opened).write.mode("overwrite").parquet(report_path)
+    scans = uploaded_scans(opened)
+    scans.write.mode("overwrite").parquet(table_path)
+    return files.sparkSession.read.schema(scans.schema).parquet(table_path)
+
+
+def latest_deliveries(scans: DataFrame) -> DataFrame:
+    """Scans without those of files that were delivered again later; needs ``source_file``."""
+    path = F.col("source_file")
+    replaced = scans.where(path.startswith(REDELIVERED)).select(
+        F.concat(F.lit(LANDING), F.substr(path, F.lit(len(REDELIVERED) + 1))).alias("replaced_file")
+    )
+    return scans.join(replaced.distinct(), path == F.col("replaced_file"), "left_anti")
+
+
+def replace_redelivered_files(imports: DataFrame, table_path: str) -> DataFrame:
+    """Publish a scans table, by run, that holds only the latest delivery of each file.
+
+    A rerun replaces the table.
+    """
+    write_partitioned(latest_deliveries(conform_scans(imports, keep_source=True)), table_path)
+    return read_partitioned(imports.sparkSession, table_path, SOURCED_SCANS)
