@@ -226,12 +226,12 @@ def eic_at(spark, tables_dir):
 
 def eic_line_series(spark, tables_dir):
     """Plot lines: one time-ordered series per run and whole-number m/z."""
-    return _eic_line_series(_build_eic(scans(spark, tables_dir)))
+    return _eic_line_series(scans(spark, tables_dir))
 
 
 def normalized_eic_line_series(spark, tables_dir):
     """Plot lines of chromatograms built from run-normalized signals."""
-    return _eic_line_series(_build_eic(_normalize_signal(scans(spark, tables_dir))))
+    return _eic_line_series(_normalize_signal(scans(spark, tables_dir)))
 
 
 def zoomed_eic_summary(spark, tables_dir):
@@ -324,7 +324,7 @@ def scan_table_report(spark, tables_dir):
 
 def eic_table_report(spark, tables_dir):
     """Labelled rows of the chromatogram table: m/z label and point previews."""
-    return _eic_table_report(_view_eics_by_mz(scans(spark, tables_dir)))
+    return _eic_table_report(scans(spark, tables_dir))
 
 
 def peak_table_report(spark, tables_dir):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import nominal_mass, signal_total
+from ..plans.indexing import index_by_time
 from ..plans.joins import DEFAULT_BROADCAST_ROWS, join_side
 from ..schema import empty_eic
 from .scans import explode_peaks
@@ -89,24 +90,32 @@ def eic_summary_flat(peaks: DataFrame, group: tuple[str, ...] = ("run_id",)) ->
     )
 
 
+# Width, in ms, of the time buckets in which a chromatogram's points are counted.
+POINT_BUCKET_MS = 600_000
+
+
+def eic_points(peaks: DataFrame) -> DataFrame:
+    """Points of every chromatogram with m/z, one row each: ``(run_id, mz, idx, rt_ms, signal)``.
+
+    ``peaks`` carry their bin as ``mz`` (see :func:`binned_peaks`).  ``idx`` is the point's
+    position by time then signal, counted without gathering a chromatogram.
+    """
+    points = peaks.where(_complete() & F.col("mz").isNotNull())
+    placed = index_by_time(points, ["run_id", "mz"], ["rt_ms", "signal"], bucket_ms=POINT_BUCKET_MS)
+    return placed.select("run_id", "mz", "idx", "rt_ms", "signal")
+
+
 def eic_at(
     scans: DataFrame, picks: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:
     """Points of requested chromatograms: ``(run_id, mz, idx, rt_ms, signal)``.
 
     A chromatogram is requested when a pick names exactly its run id and bin.
-    The picks filter the peaks before any list is built, so only requested
-    chromatograms are assembled.
+    The picks filter the peaks before any point is placed.
     """
     wanted = picks.where(F.col("mz").isNotNull()).select("run_id", "mz").distinct()
     peaks = binned_peaks(explode_peaks(scans))
-    chosen = join_side(peaks, wanted, ["run_id", "mz"], "left_semi", max_broadcast_rows)
-    return explode_points(eics_from_grouped(chosen))
-
-
-def eics_from_grouped(binned: DataFrame) -> DataFrame:
-    point = F.when(_complete(), F.struct("rt_ms", "signal"))
-    return binned.groupBy("run_id", "mz").agg(F.sort_array(F.collect_list(point)).alias("eic"))
+    return eic_points(join_side(peaks, wanted, ["run_id", "mz"], "left_semi", max_broadcast_rows))
 
 
 def explode_points(eics: DataFrame) -> DataFrame:

@@ -15,7 +15,9 @@ from ..functions import (
     null_as_text,
     signal_total,
 )
+from ..plans.indexing import rank_small_groups
 from ..schema import chosen_spectrum
+from .chromatograms import binned_peaks
 from .scans import explode_peaks, scan_summary, scan_totals
 
 # Register size of the distinct-count sketch: 2**14 buckets, about 0.8% error.
@@ -48,19 +50,29 @@ def scan_table_report(view: DataFrame) -> DataFrame:
     )
 
 
-def eic_table_report(view: DataFrame) -> DataFrame:
-    """Labelled rows of the EIC table (a :func:`view_eics_by_mz` result)."""
-    n = F.array_size("eic")
-    first, last = first_item("eic"), last_item("eic")
-    return view.select(
+def eic_table_report(scans: DataFrame) -> DataFrame:
+    """Labelled rows of the scans' chromatogram table, with each one's position by m/z.
+
+    The previews need only the first and last point, so no point list is built.
+    """
+    complete = F.col("rt_ms").isNotNull() & F.col("signal").isNotNull()
+    # Time and signal in one number that sorts like the points: hash aggregation can keep its extremes.
+    point = F.when(complete, F.shiftleft(F.col("rt_ms").cast("long"), 32) + F.col("signal") + F.lit(2**31))
+    rows = binned_peaks(explode_peaks(scans)).groupBy("run_id", "mz").agg(
+        F.count(point).alias("point_count"),
+        F.min(point).alias("first"),
+        F.max(point).alias("last"),
+        F.coalesce(F.sum(F.when(complete, F.col("signal"))), F.lit(0)).cast("long").alias("signal_sum"),
+    )
+    times = [format_time(F.shiftright(end, 32).cast("int")) for end in ("first", "last")]
+    signals = [null_as_text((F.col(end).bitwiseAND(F.lit(2**32 - 1)) - F.lit(2**31)).cast("int")) for end in ("first", "last")]
+    return rank_small_groups(rows, ["run_id"], ["mz"]).select(
         "run_id",
         "mz",
         format_mz("mz", 1).alias("mz_label"),
         "idx",
-        list_preview(n, format_time(first["rt_ms"]), format_time(last["rt_ms"])).alias("time_preview"),
-        list_preview(n, null_as_text(first["signal"]), null_as_text(last["signal"])).alias(
-            "signal_preview"
-        ),
+        list_preview(F.col("point_count"), *times).alias("time_preview"),
+        list_preview(F.col("point_count"), *signals).alias("signal_preview"),
         "point_count",
         "signal_sum",
     )

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import float_label
-from .chromatograms import clean_traces
+from ..plans.indexing import join_buckets, time_bucket
+from .chromatograms import binned_peaks, clean_traces, eic_points
+from .scans import explode_peaks
 
 
 def bar_series(scans: DataFrame) -> DataFrame:
@@ -39,9 +41,11 @@ def line_points(eics: DataFrame) -> DataFrame:
     )
 
 
-def eic_line_series(eics: DataFrame) -> DataFrame:
-    """Lines of EICs: chromatograms with null m/z are dropped."""
-    return line_points(eics.select("run_id", "mz", "eic"))
+def eic_line_series(scans: DataFrame) -> DataFrame:
+    """Lines of the scans' chromatograms: ``idx``, ``x`` = time, ``y`` = signal; null m/z is dropped."""
+    return eic_points(binned_peaks(explode_peaks(scans))).select(
+        "run_id", "mz", "idx", F.col("rt_ms").cast("double").alias("x"), F.col("signal").cast("double").alias("y")
+    )
 
 
 def trace_line_series(traces: DataFrame) -> DataFrame:
@@ -54,13 +58,21 @@ def stacked_series(peaks: DataFrame) -> DataFrame:
 
     Peaks of one run and time (repeated scans together, null time as one group)
     are ordered by m/z then signal with nulls first; null signals count 0 and
-    the first base is 0.  The window is keyed by (run, time), so its partitions
-    are single scans, never whole runs.
+    the first base is 0.  The window holds one scan time of a run.  Peaks without a
+    time, which may be a whole run, are spread by whole mass, and each mass starts
+    from the total of those below it.
     """
-    w = (
-        Window.partitionBy("run_id", "rt_ms")
+    signal = F.coalesce(F.col("signal"), F.lit(0)).cast("long")
+    placed = peaks.select(
+        "run_id", "rt_ms", "mz", "signal", time_bucket(["run_id"], F.col("rt_ms"), F.col("mz")).alias("__bucket")
+    )
+    totals = placed.where(F.col("rt_ms").isNull()).groupBy("__bucket").agg(F.sum(signal).alias("total"))
+    lighter = Window.partitionBy("__bucket.run_id").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select("__bucket", F.sum("total").over(lighter).alias("start"))
+    within = (
+        Window.partitionBy("__bucket")
         .orderBy(F.col("mz").asc_nulls_first(), F.col("signal").asc_nulls_first())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    below = F.sum(F.coalesce(F.col("signal"), F.lit(0)).cast("long")).over(w)
-    return peaks.select("run_id", "rt_ms", "mz", "signal", F.coalesce(below, F.lit(0)).cast("long").alias("base"))
+    below = F.coalesce(F.sum(signal).over(within), F.lit(0)) + F.coalesce("start", F.lit(0))
+    return join_buckets(placed, starts, "left").select("run_id", "rt_ms", "mz", "signal", below.cast("long").alias("base"))

@@ -15,8 +15,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from .joins import DEFAULT_BROADCAST_ROWS, join_side
+from .joins import DEFAULT_BROADCAST_ROWS, join_side, sized_side
 from .sizing import range_partitions
 from .workspace import materialize_table
 
@@ -111,6 +112,27 @@ def rank_small_groups(
 TIME_BUCKET_MS = 10_000
 
 
+def ordinal(column: Column) -> Column:
+    """A whole number that never falls as ``column`` rises in sort order (null first, NaN last)."""
+    return F.coalesce(F.floor(F.nanvl(column.cast("double"), F.lit(float("inf")))), F.lit(-(2**63)))
+
+
+def time_bucket(group: Sequence[str], time: Column, then: Column) -> Column:
+    """A row's bucket: its group, its ``time``, and ``then`` as well where the time is missing.
+
+    The bucket is one struct, which is never null and equals itself even where a group
+    key is null.  So a plain join on it and a window over it share one shuffle.
+    """
+    spread = F.when(time.isNull(), ordinal(then)).otherwise(F.lit(0).cast("long"))
+    return F.struct(*group, ordinal(time).alias("time"), spread.alias("then"))
+
+
+def join_buckets(df: DataFrame, side: DataFrame, how: str = "inner", max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Join a table of one row per ``__bucket`` to the rows of those buckets."""
+    side = sized_side(side.withColumnRenamed("__bucket", "__side"), max_rows)
+    return df.join(side, F.col("__bucket") == F.col("__side"), how).drop("__side")
+
+
 def index_by_time(
     df: DataFrame,
     group: Sequence[str],
@@ -121,42 +143,51 @@ def index_by_time(
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     group_max: tuple[str, Column] | None = None,
     prepare: Callable[[DataFrame], DataFrame] | None = None,
+    then: Column | None = None,
+    wanted: DataFrame | None = None,
 ) -> DataFrame:
     """Like :func:`index_within` when the first ``order`` key is the time column.
 
     Rows are counted per (group, time bucket); a row's position is the count
     of its group's rows in earlier buckets plus its rank inside its own bucket.
-    Buckets follow the time order (a null time forms the first bucket), so the
-    result is exact, and the window only ever holds one bucket of one run.
-    Nothing is materialized apart from the small count table.
+    Buckets follow the sort order, so the result is exact, and the window only ever
+    holds one bucket of one group.  Rows without a time come first and are spread by
+    the second order key, or by ``then``, a number that sorts like it.  Nothing is
+    materialized apart from the small count table.
 
     ``group_max=(column, expression)`` also attaches the group-wide maximum of
     ``expression``, taken in the same count aggregate; ``prepare`` then maps
     the rows (for example to scale by that maximum) before they are ordered.
+    ``wanted`` (group columns, ``lo``, ``hi``) keeps only the buckets that hold positions
+    from ``lo`` to ``hi - 1`` of their group.
     """
     group = list(group)
     first = order[0]
     if (first if isinstance(first, str) else None) != time_col:
         raise ValueError(f"the first order key must be {time_col}")
-    bucket = "__bucket"
-    keyed = df.withColumn(bucket, F.floor(F.col(time_col) / F.lit(bucket_ms)))
+    if then is None:
+        second = order[1] if len(order) > 1 else None
+        numeric = isinstance(second, str) and isinstance(df.schema[second].dataType, NumericType)
+        then = F.col(second) if numeric else F.lit(0)
+    keyed = df.withColumn("__bucket", time_bucket(group, F.col(time_col) / F.lit(bucket_ms), then))
     aggs = [F.count(F.lit(1)).alias("__n")]
     if group_max is not None:
         aggs.append(F.max(group_max[1]).alias("__bucket_max"))
-    counts = keyed.groupBy(*group, bucket).agg(*aggs)
-    before = (
-        Window.partitionBy(*group)
-        .orderBy(F.col(bucket).asc_nulls_first())
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    counts = keyed.groupBy("__bucket").agg(*aggs)
+    whole = Window.partitionBy(*[F.col("__bucket")[key] for key in group])
+    before = whole.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = [F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__start")]
     if group_max is not None:
-        carried.append(F.max("__bucket_max").over(Window.partitionBy(*group)).alias(group_max[0]))
-    offsets = counts.select(*group, bucket, *carried)
-    joined = join_side(keyed, offsets, [*group, bucket], max_rows=max_broadcast_rows)
+        carried.append(F.max("__bucket_max").over(whole).alias(group_max[0]))
+    offsets = counts.select("__bucket", "__n", *carried)
+    if wanted is not None:
+        keys = offsets.select("*", *[F.col("__bucket")[key].alias(key) for key in group])
+        near = join_side(keys, wanted, group, max_rows=max_broadcast_rows)
+        offsets = near.where("__start < hi and __start + __n > lo").select(offsets.columns)
+    joined = join_buckets(keyed, offsets.drop("__n"), max_rows=max_broadcast_rows)
     if prepare is not None:
         joined = prepare(joined)
-    within = Window.partitionBy(*group, bucket).orderBy(*[_ordered(c) for c in order])
+    within = Window.partitionBy("__bucket").orderBy(*[_ordered(c) for c in order])
     position = (F.col("__start") + F.row_number().over(within) - F.lit(1)).cast("int")
-    out = joined.withColumn(name, position).drop(bucket, "__start")
+    out = joined.withColumn(name, position).drop("__bucket", "__start")
     return out.drop(group_max[0]) if group_max is not None else out

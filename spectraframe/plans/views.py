@@ -29,12 +29,13 @@ MZ_ORDER = ("mz", "rt_ms", "signal")
 SCAN_ORDER = ("rt_ms", *SUMMARY_COLUMNS)
 
 
-def view_scans_by_time(scans: DataFrame) -> DataFrame:
+def view_scans_by_time(scans: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """Every scan with its six measures and ``idx`` in time order within its run.
 
     Ties on time are broken by the measures, all ascending with nulls first.
+    ``wanted`` limits the work to the scans near some positions, see :func:`index_by_time`.
     """
-    return index_by_time(scan_summary(scans), ["run_id"], SCAN_ORDER)
+    return index_by_time(scan_summary(scans), ["run_id"], SCAN_ORDER, wanted=wanted)
 
 
 def view_norm_scans_by_time(scans: DataFrame) -> DataFrame:
@@ -49,6 +50,7 @@ def view_norm_scans_by_time(scans: DataFrame) -> DataFrame:
         SCAN_ORDER,
         group_max=("__run_max", F.array_max("spectrum.signal")),
         prepare=lambda rows: scan_summary(scale_spectrum(rows, "__run_max")),
+        then=F.array_size("spectrum"),
     )
 
 
@@ -215,13 +217,15 @@ def page(
 def scan_table_page(
     scans: DataFrame, offset: int, size: int, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:
-    """One page of the default scan table, viewing only the runs that overlap the page.
+    """One page of the default scan table, viewing only the scans near the page.
 
-    Run sizes come from a partial aggregate over the scans; only the runs whose
-    rows reach the page are summarized and indexed.
+    Run sizes come from a partial aggregate over the scans.  Only the runs whose rows reach
+    the page are counted by time, and only their time buckets that reach it are
+    summarized and ordered.
     """
     counts = scans.groupBy("run_id").agg(F.count(F.lit(1)).alias("n"))
     hit = _overlapping(_run_starts(counts), offset, size)
     chosen = join_side(scans, hit.select("run_id"), ["run_id"], "left_semi", max_broadcast_rows)
-    viewed = join_side(view_scans_by_time(chosen), hit, ["run_id"], "inner", max_broadcast_rows)
+    wanted = hit.select("run_id", (F.lit(offset) - F.col("start")).alias("lo"), (F.lit(offset + size) - F.col("start")).alias("hi"))
+    viewed = join_side(view_scans_by_time(chosen, wanted), hit, ["run_id"], "inner", max_broadcast_rows)
     return _place(viewed, offset, size)

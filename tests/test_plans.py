@@ -90,3 +90,27 @@ def test_run_positions_never_window_a_whole_run(spark, data_root, name):
 def test_chromatogram_groups_are_keyed_by_run_and_bin(spark, data_root):
     text = plan_text(jobs.build_eic(spark, f"{data_root}/sf0.001"))
     assert "hashpartitioning(run_id" in text and ", mz" in text.split("hashpartitioning(run_id")[1][:40]
+
+
+def test_positions_need_one_shuffle_of_the_rows(spark, data_root, monkeypatch):
+    """With a count table too large to broadcast, the join and the window share one partitioning."""
+    from spectraframe.operators.chromatograms import binned_peaks
+    from spectraframe.plans import indexing
+
+    monkeypatch.setattr(indexing, "sized_side", lambda side, max_rows: side.checkpoint())
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        peaks = binned_peaks(jobs.explode_peaks(spark, f"{data_root}/sf0.001"))
+        for group in (["run_id"], ["run_id", "mz"]):
+            placed = indexing.index_by_time(peaks, group, ["rt_ms", "signal"])
+            text = plan_text(placed)
+            assert "SortMergeJoin" in text or "ShuffledHashJoin" in text
+            # One exchange for the peaks, one for the counts.
+            assert text.count("Exchange hashpartitioning") == 2, text
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("name", ["eic_line_series", "normalized_eic_line_series", "eic_at", "eic_table_report"])
+def test_points_are_placed_without_lists(spark, data_root, name):
+    assert "collect_list" not in plan_text(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))

@@ -169,3 +169,27 @@ def test_both_position_paths_match_python_sorting(spark, rows):
     ranged = index_within(df, ["g"], ["rt_ms", "k"])
     assert _positions_by_key(by_time, ["rt_ms", "k"]) == want
     assert _positions_by_key(ranged, ["rt_ms", "k"]) == want
+
+
+def test_rows_without_a_time_are_spread_and_numbered(spark):
+    """A run without times: positions and stacking bases equal plain sorting and adding."""
+    from spectraframe.operators import stacked_series
+
+    # Peaks made up for the test: no times, ties, a missing and a NaN m/z, missing signals.
+    masses = [None, 41.25, 41.75, 41.75, 57.0, 100.5, float("nan")]
+    rows = [("r", None, m, s) for m in masses for s in (None, 3, 5)] + [("r", 7, 41.0, 2), (None, None, 9.0, 4), (None, 1, 9.0, 4)]
+    peaks = spark.createDataFrame(rows, "run_id string, rt_ms int, mz float, signal int")
+
+    def key(row):
+        return (row[2] is not None, row[2] != row[2], row[2] if row[2] and row[2] == row[2] else 0, row[3] is not None, row[3] or 0)
+
+    placed = index_by_time(peaks, ["run_id"], ["rt_ms", "mz", "signal"]).where("run_id = 'r' and rt_ms is null").collect()
+    assert [r.idx for r in sorted(placed, key=lambda r: r.idx)] == list(range(21))
+    assert [key(r) for r in sorted(placed, key=lambda r: r.idx)] == sorted(map(key, rows[:21]))
+    assert sorted(r.idx for r in index_by_time(peaks, ["run_id"], ["rt_ms", "mz"]).where("run_id is null").collect()) == [0, 1]
+    bases = sorted(r.base for r in stacked_series(peaks).where("run_id = 'r' and rt_ms is null").collect())
+    total, want = 0, []
+    for row in sorted(rows[:21], key=key):
+        want.append(total)
+        total += row[3] or 0
+    assert bases == want
