@@ -8,24 +8,25 @@ losing or repeating a file.
 * Append-only outputs (scans, summaries, peaks, rejected files) use the Parquet
   file sink, whose commit log makes each micro-batch visible exactly once.
 * Per-run totals are a streaming aggregation whose state lives in the
-  checkpoint; each batch republishes the current totals.
+  checkpoint; each batch publishes a new version of the current totals.
 * Chromatograms and normalized spectra depend on whole runs.  Each batch
-  stores its scans in a base table keyed by (run, batch) and then rebuilds the
-  output partitions of just the runs it touched, with dynamic partition
-  overwrite.  A batch replayed after a failure rewrites the same partitions, so
+  stores its scans in a base table keyed by (run, batch) and then replaces the
+  output folders that it changes: a touched run's chromatograms, and a run's
+  earlier spectra only when its largest signal rose.  A batch replayed after a failure rewrites the same partitions, so
   replays never duplicate rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.chromatograms import build_eic, eic_summary
-from ..operators.scans import explode_peaks, normalize_signal, scan_summary
+from ..operators.scans import explode_peaks, scale_spectrum, scan_summary
 from ..functions import signal_total
-from ..plans.joins import join_side
+from ..plans.joins import measure_side
 from ..schema import IMPORTS, RUN_FILES, SCANS, SOURCED_SCANS, conform_scans
 
 DEFAULT_FILES_PER_TRIGGER = 4
@@ -85,7 +86,8 @@ def stream_rejected_files(
     """Append each newly listed file that gave no scan rows to a rejected-files table.
 
     ``loaded`` holds the paths that gave rows; it is reduced to distinct paths
-    and joined to the stream as a static table.
+    and joined to the stream as a static table.  So a file belongs in the listing only
+    once its rows, if it gave any, are in ``loaded``.
     """
     paths = loaded.select(F.col("file_path").alias("loaded_path")).distinct()
     rejected = landed_listing(spark, listing, **kw).join(
@@ -98,8 +100,10 @@ def stream_rejected_files(
 def stream_run_totals(spark, landing: str, out: str, checkpoint: str, **kw) -> StreamingQuery:
     """Keep per-run totals (scans, peaks, last time, strongest and total signal) current.
 
-    The totals are streaming aggregation state kept in the checkpoint; after
-    every batch the full current table replaces the published one.
+    The totals are streaming aggregation state kept in the checkpoint.  Every batch writes
+    the full current table as a new version under ``out`` and then announces it, so
+    readers (:func:`published_run_totals`) always find a whole table.  Earlier versions
+    stay until their owner removes them.
     """
     scans = landed_scans(spark, landing, **kw)
     totals = scans.groupBy("run_id").agg(
@@ -111,7 +115,9 @@ def stream_run_totals(spark, landing: str, out: str, checkpoint: str, **kw) -> S
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        batch.write.mode("overwrite").parquet(f"{out}/versions/{batch_id}")
+        latest = batch.sparkSession.range(batch_id, batch_id + 1, numPartitions=1).toDF("version")
+        latest.write.mode("append").parquet(f"{out}/announced")
 
     return (
         totals.writeStream.outputMode("complete")
@@ -122,6 +128,12 @@ def stream_run_totals(spark, landing: str, out: str, checkpoint: str, **kw) -> S
     )
 
 
+def published_run_totals(spark: SparkSession, out: str) -> DataFrame:
+    """The latest whole table that :func:`stream_run_totals` announced under ``out``."""
+    latest = spark.read.schema("version bigint").parquet(f"{out}/announced").agg(F.max("version")).first()[0]
+    return spark.read.parquet(f"{out}/versions/{latest}")
+
+
 def _store_batch(batch: DataFrame, base: str, batch_id: int) -> None:
     """Keep a micro-batch's scans under ``(run_id, batch_id)``; a replay overwrites the same folders."""
     (
@@ -133,54 +145,49 @@ def _store_batch(batch: DataFrame, base: str, batch_id: int) -> None:
     )
 
 
-# Most touched runs whose ids become a literal partition filter on the base table.
-PRUNE_KEYS = 10_000
+STORED_SCANS = T.StructType([*SCANS.fields, T.StructField("batch_id", T.LongType())])
 
 
-def _touched_scans(spark: SparkSession, batch: DataFrame, base: str) -> DataFrame:
-    """All stored scans of the runs that appear in ``batch``.
+def _folder_key() -> Column:
+    """The run id as folders keep it: a missing and an empty one share a folder."""
+    return F.coalesce("run_id", F.lit(""))
 
-    When the batch touches at most ``PRUNE_KEYS`` runs, their ids (fetched with
-    a bound of one more than that) become an ``IN`` filter that Spark applies to
-    the base table's run folders, so only those folders are listed and read;
-    otherwise the base is semi-joined with the touched runs.
-    """
-    stored = spark.read.schema(SCANS).parquet(base).select(*SCANS.fieldNames())
-    touched = batch.select("run_id").distinct()
-    ids = [row[0] for row in touched.limit(PRUNE_KEYS + 1).collect()]
-    if len(ids) > PRUNE_KEYS:
-        return join_side(stored, touched, ["run_id"], "left_semi")
-    keep = F.col("run_id").isin([i for i in ids if i is not None])
-    if None in ids:
-        keep = keep | F.col("run_id").isNull()
-    return stored.where(keep)
-
-
-def _replace_runs(df: DataFrame, out: str) -> None:
+
+def _stored_scans(spark: SparkSession, base: str, runs: DataFrame) -> DataFrame:
+    """All stored scans of ``runs`` (one row per ``run`` key), with the other columns of ``runs``."""
+    side, small = measure_side(runs)
+    # Always true, but a comparison makes Spark look up the runs first and read only their folders.
+    side = side.where(F.length("run") >= 0)
+    stored = spark.read.schema(STORED_SCANS).parquet(base)
+    return stored.join(F.broadcast(side) if small else side, _folder_key() == F.col("run")).drop("run")
+
+
+def _replace_runs(df: DataFrame, out: str, *parts: str) -> None:
+    """Replace the folders of the runs (and of ``parts`` within them) that have rows in ``df``."""
     (
         df.hint("rebalance", "run_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
+        .partitionBy("run_id", *parts)
         .parquet(out)
     )
 
 
-def _run_rebuild(spark, landing, base, out, checkpoint, rebuild, **kw) -> StreamingQuery:
-    def apply(batch: DataFrame, batch_id: int) -> None:
+def _on_batches(spark, landing, checkpoint, apply, **kw) -> StreamingQuery:
+    """Call ``apply(batch, batch_id)`` with the scans of each micro-batch that has any."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.select(*SCANS.fieldNames()).persist()
         try:
-            if batch.isEmpty():
-                return
-            _store_batch(batch, base, batch_id)
-            _replace_runs(rebuild(_touched_scans(spark, batch, base)), out)
+            if not batch.isEmpty():
+                apply(batch, batch_id)
         finally:
             batch.unpersist()
 
     return (
         landed_scans(spark, landing, **kw)
         .writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(apply)
+        .foreachBatch(handle)
         .trigger(availableNow=True)
         .start()
     )
@@ -188,9 +195,37 @@ def _run_rebuild(spark, landing, base, out, checkpoint, rebuild, **kw) -> Stream
 
 def stream_eic_summary(spark, landing: str, base: str, out: str, checkpoint: str, **kw) -> StreamingQuery:
     """Keep every run's chromatograms and measures current; late files replace a run's rows."""
-    return _run_rebuild(spark, landing, base, out, checkpoint, lambda s: eic_summary(build_eic(s)), **kw)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        _store_batch(batch, base, batch_id)
+        touched = batch.select(_folder_key().alias("run")).distinct()
+        _replace_runs(eic_summary(build_eic(_stored_scans(spark, base, touched))), out)
+
+    return _on_batches(spark, landing, checkpoint, apply, **kw)
 
 
 def stream_normalized_scans(spark, landing: str, base: str, out: str, checkpoint: str, **kw) -> StreamingQuery:
-    """Keep run-normalized spectra current; a run's rows are rewritten when new scans arrive."""
-    return _run_rebuild(spark, landing, base, out, checkpoint, normalize_signal, **kw)
+    """Keep run-normalized spectra current.
+
+    New scans are added to their run.  Only when they raise the run's largest signal are
+    its earlier scans scaled again.  ``out`` is laid out by run and batch like ``base``,
+    and each batch's largest signals are kept in a small table beside ``base``.
+    """
+    maxima = f"{base}-maxima"
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        _store_batch(batch, base, batch_id)
+        largest = batch.groupBy(_folder_key().alias("run")).agg(F.max(F.array_max("spectrum.signal")).alias("top"))
+        largest.write.mode("overwrite").parquet(f"{maxima}/batch_id={batch_id}")
+        known = spark.read.schema("run string, top int, batch_id bigint").parquet(maxima)
+        new = F.col("batch_id") == batch_id
+        runs = (
+            known.groupBy("run")
+            .agg(F.max("top").alias("run_max"), F.max(F.when(~new, F.col("top"))).alias("before"), F.max(new).alias("touched"))
+            .where("touched")
+            .select("run", "run_max", (~F.col("run_max").eqNullSafe(F.col("before"))).alias("raised"))
+        )
+        changed = _stored_scans(spark, base, runs).where(F.col("raised") | new)
+        _replace_runs(scale_spectrum(changed, "run_max").select(*STORED_SCANS.fieldNames()), out, "batch_id")
+
+    return _on_batches(spark, landing, checkpoint, apply, **kw)

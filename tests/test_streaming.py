@@ -64,7 +64,7 @@ def test_stream_run_totals(spark, tmp_path):
         spark, root, lambda landing: streaming.stream_run_totals(spark, landing, f"{root}/totals", f"{root}/ck")
     )
     cols = ["run_id", "scans", "peaks", "rt_ms_max", "signal_max", "signal_sum"]
-    got = spark.read.parquet(f"{root}/totals").select(*cols)
+    got = streaming.published_run_totals(spark, f"{root}/totals").select(*cols)
     want = scan_summary(batch).groupBy("run_id").agg(
         F.count(F.lit(1)).alias("scans"),
         F.coalesce(F.sum("peak_count"), F.lit(0)).alias("peaks"),
@@ -137,3 +137,30 @@ def test_batch_replayed_after_a_failure_is_not_duplicated(spark, tmp_path, monke
     want = eic_summary(build_eic(batch))
     got = spark.read.parquet(f"{root}/eics").select(*want.columns)
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_earlier_spectra_are_rewritten_only_when_the_maximum_rises(spark, tmp_path):
+    import os
+
+    root = str(tmp_path)
+    # Signals made up for the test: the second file stays below the run's maximum, the third exceeds it.
+    rows = [("007", 1, [(41.0, 50)]), ("007", 2, [(41.0, 20)]), ("007", 3, [(41.0, 80)])]
+    written = []
+    for i, row in enumerate(rows):
+        _land(spark, f"{root}/landing", f"f{i}", [row])
+        streaming.stream_normalized_scans(
+            spark, f"{root}/landing", f"{root}/base", f"{root}/norm", f"{root}/ck"
+        ).awaitTermination()
+        written.append(sorted(f for _, _, files in os.walk(f"{root}/norm/run_id=007/batch_id=0") for f in files))
+    assert written[0] == written[1] != written[2]
+    schema = "run_id string, rt_ms int, spectrum array<struct<mz: float, signal: float>>"
+    got = spark.read.schema(schema).parquet(f"{root}/norm").selectExpr("run_id", "rt_ms", "spectrum.signal").collect()
+    assert sorted((r.run_id, r.rt_ms, r.signal) for r in got) == [("007", 1, [0.625]), ("007", 2, [0.25]), ("007", 3, [1.0])]
+
+
+def test_only_the_touched_runs_are_read(spark, tmp_path):
+    streaming._store_batch(spark.createDataFrame(ROWS, SCANS), str(tmp_path), 0)
+    runs = spark.createDataFrame([("a",)], "run string")
+    found = streaming._stored_scans(spark, str(tmp_path), runs)
+    assert "dynamicpruning" in found._jdf.queryExecution().executedPlan().toString()
+    assert {r.run_id for r in found.collect()} == {"a"}
