@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from spectraframe.plans.workspace import materialize_table
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-SHARD_DIGESTS = 50_000  # digests per shard, about 3 MB
+SHARD_DIGESTS = 50_000  # digests per shard, about 3 MB, and digests that are looked up in it at once
 
 GROUPS = "digest binary, keep_row bigint, keep_id bigint, group_size bigint"
 SHARDS = (
@@ -178,7 +178,10 @@ def look_up(groups: DataFrame, index: HistoryIndex) -> DataFrame:
     """Give each distinct text the verdict of the history, or its own where the history lacks it.
 
     Returns the columns of ``groups`` and ``known`` (whether the index holds the digest).
+    Texts that meet the same shard are dealt into slices, each with its own copy of the
+    shard, so a task holds few texts however many there are and however small the index is.
     """
+    slices = max(1, -(-groups.count() // (index.n_shards * SHARD_DIGESTS)))
 
     def probe(group: pa.Table, shard: pa.Table) -> pa.Table:
         group = group.select(["digest", "keep_row", "keep_id", "group_size"])
@@ -196,10 +199,13 @@ def look_up(groups: DataFrame, index: HistoryIndex) -> DataFrame:
                 group = group.set_column(at, name, pa.compute.if_else(pa.array(known), held, own))
         return group.append_column("known", pa.array(known))
 
+    asked = groups.select(
+        _shard(index.n_shards), F.pmod(F.xxhash64("digest", F.lit(0)), F.lit(slices)).alias("slice"), "*"
+    )
+    shards = index.shards.withColumn("slice", F.explode(F.expr(f"sequence(0L, {slices - 1}L)")))
     return (
-        groups.select(_shard(index.n_shards), "*")
-        .groupBy("shard")
-        .cogroup(index.shards.groupBy("shard"))
+        asked.groupBy("shard", "slice")
+        .cogroup(shards.groupBy("shard", "slice"))
         .applyInArrow(probe, f"{GROUPS}, known boolean")
     )
 

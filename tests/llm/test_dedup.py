@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from spectraframe.llm import exact_dedup, near_dedup
 from spectraframe.llm.components import connected_components
@@ -60,6 +61,21 @@ def test_history_decides_for_known_texts_only(spark):
     assert sorted((r.keep_id, r.group_size, r.known) for r in found) == [(1, 2, True), (9, 2, False)]
 
 
+def test_many_texts_meet_a_small_index_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "SHARD_DIGESTS", 100)
+    rows = [(i, f"text {max(i, 1)}") for i in range(2_000)]  # only one text is repeated
+    groups = exact_dedup.text_groups(exact_dedup.text_keys(spark.createDataFrame(rows, "doc_id bigint, text string")))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = exact_dedup.look_up(groups, exact_dedup.build_index(groups.where("group_size > 1")))
+        placed = found.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert [(r.keep_id, r.group_size) for r in placed if r.known] == [(0, 2)]
+    assert sorted(r.keep_id for r in placed) == [0, *range(2, 2_000)]
+    assert max(Counter(r.task for r in placed).values()) < 1_000
+
+
 def test_perfect_hash_gives_each_digest_its_own_slot():
     digests = np.random.default_rng(1).integers(0, 256, (5_000, 32), np.uint8)
     function = exact_dedup.PerfectHash.build(digests)
