@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN = frozenset("script style head title template noscript iframe object svg datalist".split())
+#: What a head can hold; anything else ends it, as its own end tag and the body's start tag may be left out.
+IN_HEAD = frozenset("base basefont bgsound link meta title noscript noframes script style template".split())
 #: Blank lines around an element: 1 sets it on lines of its own, 2 adds an empty line.
 BLOCKS = dict.fromkeys(
     "html body div section article header footer nav main aside form fieldset address li dt dd tr legend option figcaption details summary".split(), 1
@@ -80,6 +82,8 @@ class _Page(HTMLParser):
         self.hidden = self.preformatted = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in IMPLIED_ENDS:
             self._end_within(*IMPLIED_ENDS[tag])
         elif tag in BLOCKS:
@@ -110,9 +114,15 @@ class _Page(HTMLParser):
         self._end_within({tag}, stop - {tag})
 
     def handle_data(self, data: str) -> None:
+        if data.strip(" \t\n\r\f"):
+            self._end_head()
         if not self.hidden:
             self.flow.write(data, keep_spaces=self.preformatted > 0)
 
+    def _end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self._close()
+
     def _end_within(self, tags: set[str], stops: set[str]) -> None:
         """Close the innermost open element of ``tags``, if none of ``stops`` is inside which it lies."""
         for depth in range(len(self.open) - 1, -1, -1):
@@ -150,8 +160,11 @@ class _Page(HTMLParser):
             else:  # a table or its caption
                 grid = _aligned(rows)
                 around.write("\n".join(x for x in (text, grid) if x), keep_spaces=True)
-        elif tag == "tr" and (table := self._nearest("table")):
-            table[3].append(rows)
+        elif tag == "tr":
+            if table := self._nearest("table"):
+                table[3].append(rows)
+            else:
+                self.flow.write(_aligned([rows]), keep_spaces=True)
         if tag in BLOCKS:
             self.flow.gap(self._lines_around(tag))
 

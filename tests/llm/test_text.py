@@ -84,6 +84,16 @@ def test_rendering():
     )
 
 
+def test_text_after_an_open_head_is_shown():
+    assert render_html("<head><title>T</title><p>text") == "text"
+    assert render_html("<html><head><meta charset=x>\n<style>p{}</style>\n plain <b>bold</b>") == "plain bold"
+    assert render_html("<head><template><p>no</template><script>no</script><img alt=image>") == "image"
+
+
+def test_rows_outside_a_table_keep_their_cells():
+    assert render_html("<div>a<tr><td>b<td>c</tr>d</div>") == "a\nb  c\nd"
+
+
 def test_broken_and_empty_pages(spark):
     pages = ["", None, "<", "</p></div>x", "<table><td>cell", "<li>item", "<p" * 50, "<div>" * 5_000 + "deep", "&#x; &bogus; a<b"]
     rows = extract_text(spark.createDataFrame([(p, 1) for p in pages], "html string, text int")).collect()
