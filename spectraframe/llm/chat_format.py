@@ -17,6 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spectraframe.plans.indexing import index_within
+from spectraframe.plans.joins import join_side
+
 ROLES = ("system", "user", "assistant")
 #: Names under which the roles appear.
 NAMES = {
@@ -106,15 +109,23 @@ def format_chats(
 
     Rows are read in order of position, then role and text; null positions come first.
     Null and empty texts are turns without words.  Rows with a null conversation form one
-    transcript.  Long conversations are read in chunks that overlap, so none has to fit
-    into one task.
+    transcript.  Conversations of more than ``CHUNK`` rows are numbered row by row and read
+    in chunks that overlap, so none has to fit into one task, whatever its positions are.
     """
     odds = _line_kind_odds(turns, role, text)
-    place = F.coalesce(F.col(position).cast("bigint"), F.lit(0))
-    shifts = F.array_distinct(F.array(*[F.floor((place + shift) / CHUNK) for shift in (0, -CONTEXT, CONTEXT)]))
-    row = F.struct(F.col(position).cast("bigint").alias("turn"), F.col(role).alias("role"), F.col(text).alias("text"))
+    rows = turns.select(
+        F.col(conversation).alias("conversation"),
+        F.col(position).cast("bigint").alias("turn"),
+        F.col(role).alias("role"),
+        F.col(text).alias("text"),
+    )
+    long = rows.groupBy("conversation").count().where(F.col("count") > CHUNK).select("conversation", F.lit(True).alias("long"))
+    rows = join_side(rows, long, ["conversation"], "left")
+    numbered = index_within(rows.where("long"), ["conversation"], ["turn", "role", "text"], "place")
+    placed = rows.where("long is null").withColumn("place", F.lit(0)).unionByName(numbered)
+    shifts = [F.greatest(F.floor((F.col("place") + shift) / CHUNK), F.lit(0)) for shift in (0, -CONTEXT, CONTEXT)]
     chunks = (
-        turns.select(F.col(conversation).alias("conversation"), row.alias("row"), F.explode(shifts).alias("chunk"))
+        placed.select("conversation", F.struct("turn", "role", "text", "place").alias("row"), F.explode(F.array_distinct(F.array(*shifts))).alias("chunk"))
         .groupBy("conversation", "chunk")
         .agg(F.array_sort(F.collect_list("row")).alias("rows"))
     )
@@ -134,7 +145,7 @@ def format_chats(
                     if starts_row or state < 3:
                         found.append((state, []))
                     found[-1][1].append(line)
-                if (x["turn"] or 0) // CHUNK == chunk:
+                if x["place"] // CHUNK == chunk:
                     pieces += [
                         {"turn": x["turn"], "piece": i, "role": ROLES[state % 3], "continued": state >= 3, "text": "\n".join(words)}
                         for i, (state, words) in enumerate(found)

@@ -11,6 +11,7 @@ import pytest
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from spectraframe.llm import chat_format, id_coder, pieces, token_files, url_filter
@@ -147,3 +148,16 @@ def test_long_conversations_keep_every_turn(spark):
     turns = [(1, i, ("user", "assistant")[i % 2] if i % 7 else None, f"text {i}") for i in range(1_700)]
     rows = chat_format.format_chats(spark.createDataFrame(turns, "conv_id int, turn int, role string, text string")).collect()
     assert sorted((r.turn, r.role, r.text) for r in rows) == [(i, ("user", "assistant")[i % 2], f"text {i}") for i in range(1_700)]
+
+
+def test_rows_that_share_a_turn_are_read_in_several_tasks(spark):
+    # Chat turns made up for the test: no conversation id, and few or no turn numbers.
+    turns = [(None, (None, 0, 1)[i % 3], "user", f"text {i}") for i in range(4_000)]
+    table = spark.createDataFrame(turns, "conv_id int, turn int, role string, text string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = chat_format.format_chats(table).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(((r.conv_id, r.turn, r.role, r.text) for r in rows), key=str) == sorted(turns, key=str)
+    assert len({r.task for r in rows}) > 2
