@@ -177,10 +177,14 @@ SHARD_SCHEMA = pa.schema(
 def look_up(groups: DataFrame, index: HistoryIndex) -> DataFrame:
     """Give each distinct text the verdict of the history, or its own where the history lacks it.
 
-    Returns the columns of ``groups`` and ``known`` (whether the index holds the digest).
+    ``groups`` comes from :func:`text_groups`, or holds distinct digests alone; then texts
+    that the history lacks get nulls.  Returns the columns of :func:`text_groups` and
+    ``known`` (whether the index holds the digest).
     Texts that meet the same shard are dealt into slices, each with its own copy of the
     shard, so a task holds few texts however many there are and however small the index is.
     """
+    missing = [name for name in ("keep_row", "keep_id", "group_size") if name not in groups.columns]
+    groups = groups.withColumns({name: F.lit(None).cast("bigint") for name in missing})
     slices = max(1, -(-groups.count() // (index.n_shards * SHARD_DIGESTS)))
 
     def probe(group: pa.Table, shard: pa.Table) -> pa.Table:
@@ -213,14 +217,22 @@ def look_up(groups: DataFrame, index: HistoryIndex) -> DataFrame:
 def mark_copies(keys: DataFrame) -> DataFrame:
     """Add ``keep_id``, ``group_size`` and ``kept`` to every row of :func:`text_keys`.
 
-    Texts that occur more than once go into the index; looking up all distinct texts
-    resolves those, and every other text is a group of one.  Exactly one row of each
-    group is kept, also where whole rows repeat.  An empty table gives no rows.
+    Only texts that occur more than once go into the index.  The digests of all rows are
+    looked up: a known one takes its verdict from its slot, and a row whose text the index
+    lacks is a group of one.  Exactly one row of each group is kept, also where whole rows
+    repeat.  An empty table gives no rows.
     """
-    groups = materialize_table(text_groups(keys), "text-groups")
-    index = build_index(groups.where("group_size > 1"))
-    verdicts = look_up(groups, index).select("digest", "keep_row", "keep_id", "group_size")
-    return keys.join(verdicts, "digest").withColumn("kept", F.col("row") == F.col("keep_row"))
+    index = build_index(materialize_table(text_groups(keys).where("group_size > 1"), "text-groups"))
+    known = look_up(keys.select("digest").distinct(), index).where("known").drop("known")
+    alone = F.col("group_size").isNull()
+    return keys.join(known, "digest", "left").withColumns(
+        {
+            "keep_row": F.when(alone, F.col("row")).otherwise(F.col("keep_row")),
+            "keep_id": F.when(alone, F.col("id")).otherwise(F.col("keep_id")),
+            "group_size": F.when(alone, F.lit(1)).otherwise(F.col("group_size")),
+            "kept": alone | (F.col("row") == F.col("keep_row")),
+        }
+    )
 
 
 def drop_copies(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:

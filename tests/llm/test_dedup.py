@@ -61,6 +61,14 @@ def test_history_decides_for_known_texts_only(spark):
     assert sorted((r.keep_id, r.group_size, r.known) for r in found) == [(1, 2, True), (9, 2, False)]
 
 
+def test_digests_alone_get_their_verdicts_from_the_index(spark):
+    docs = spark.createDataFrame([(3, "a b"), (2, "ab"), (5, "c")], "doc_id bigint, text string")
+    keys = exact_dedup.text_keys(docs)
+    index = exact_dedup.build_index(exact_dedup.text_groups(keys).where("group_size > 1"))
+    found = exact_dedup.look_up(keys.select("digest").distinct(), index).collect()
+    assert sorted(((r.keep_id, r.group_size, r.known) for r in found), key=str) == [(3, 2, True), (None, None, False)]
+
+
 def test_many_texts_meet_a_small_index_in_several_tasks(spark, monkeypatch):
     monkeypatch.setattr(exact_dedup, "SHARD_DIGESTS", 100)
     rows = [(i, f"text {max(i, 1)}") for i in range(2_000)]  # only one text is repeated
