@@ -24,7 +24,7 @@ from pyspark.sql.window import Window
 ROTATIONS = 4  # each gives as many bits as the vectors have dimensions
 TRAINING_ROWS = 5_000  # vectors that the rotations are learnt from, at most
 SHARD_ROWS = 8_192  # vectors in one index shard
-QUERY_BLOCK = 4_096  # queries that meet a shard at a time
+QUERY_BLOCK = 4_096  # queries that meet a shard in one task, on average
 CERTAINTY = 2.0  # standard deviations by which the radius exceeds the expected distance
 
 _near = np.array([[bin(a ^ b).count("1") for b in range(256)] for a in range(256)], np.uint8)
@@ -147,22 +147,23 @@ def nearest(
     copies = Window.partitionBy("vector").orderBy("id")
     searched = everything.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy")
     shards = max(1, -(-count // SHARD_ROWS))
-    stored = searched.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)))
     asked = usable(queries).where(F.size("vector") == dims).distinct()
+    blocks = max(1, -(-asked.count() // QUERY_BLOCK))
+    # Every shard meets every block of queries, each pair in a group of its own.
+    stored = searched.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)))
+    stored = stored.withColumn("block", F.explode(F.expr(f"sequence(0L, {blocks - 1}L)")))
+    asked = asked.withColumn("block", F.pmod(F.xxhash64("id", "vector"), F.lit(blocks)))
     asked = asked.withColumn("shard", F.explode(F.expr(f"sequence(0L, {shards - 1}L)")))
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         found = ([], [], [])
         if len(left) and len(right):
-            ids, rows = left["id"].to_numpy(), _matrix(left["vector"])
-            for first in range(0, len(right), QUERY_BLOCK):
-                part = right.slice(first, QUERY_BLOCK)
-                for all_parts, values in zip(found, search_shard(ids, rows, part["id"].to_numpy(), _matrix(part["vector"]), rotations, k)):
-                    all_parts.append(values)
-        kinds = (np.int64, np.int64, np.float64)
-        columns = [np.concatenate(x).astype(kind) if x else np.zeros(0, kind) for x, kind in zip(found, kinds)]
+            ids, query_ids = left["id"].to_numpy(), right["id"].to_numpy()
+            found = search_shard(ids, _matrix(left["vector"]), query_ids, _matrix(right["vector"]), rotations, k)
+        columns = [np.asarray(x, kind) for x, kind in zip(found, (np.int64, np.int64, np.float64))]
         return pa.table(dict(zip(("query_id", "id", "score"), columns)))
 
-    found = stored.groupBy("shard").cogroup(asked.groupBy("shard")).applyInArrow(search, "query_id bigint, id bigint, score double")
+    pairs = stored.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
+    found = pairs.applyInArrow(search, "query_id bigint, id bigint, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id), "score")

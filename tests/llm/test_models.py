@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from spectraframe.llm import source_mixing, toxicity, vector_search
@@ -102,6 +103,26 @@ def test_nearest_vectors(spark):
     assert vector_search.nearest(table.limit(3), table.limit(3)).count() == 6
 
 
+def test_many_queries_meet_a_shard_in_several_tasks(spark, monkeypatch):
+    def task_number(ids, vectors, query_ids, queries, rotations, k):
+        return query_ids, query_ids, np.full(len(query_ids), TaskContext.get().partitionId())
+
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(6).normal(size=(400, 8)))]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
+    monkeypatch.setattr(vector_search, "QUERY_BLOCK", 40)
+    whole = vector_search.nearest(table, table).collect()
+    monkeypatch.setattr(vector_search, "QUERY_BLOCK", 400)
+    assert sorted(whole) == sorted(vector_search.nearest(table, table).collect())
+    monkeypatch.setattr(vector_search, "QUERY_BLOCK", 40)
+    monkeypatch.setattr(vector_search, "search_shard", task_number)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = Counter(r.score for r in vector_search.nearest(table, table).collect())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(tasks.values()) == 400 and len(tasks) > 2
+
+
 def test_every_code_within_the_radius_is_found():
     codes = np.random.default_rng(4).integers(0, 256, (500, 4), np.uint8)
     index = vector_search.CodeIndex(codes)
