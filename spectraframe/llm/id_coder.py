@@ -8,10 +8,11 @@ learnt inside the block:
 
 * order 2: is it the id that last followed the two ids before it?
 * order 1: is it the id that last followed the one before it?
-* order 0: which range of ids does it belong to, by how frequent each range was so far?
+* order 0: which id is it, by how frequent each was so far?
 
 The first two probabilities mix a counter for the order's own record with one for what
-both orders know.  What the last answer leaves open is stored as plain bits.
+both orders know.  The last answer comes in parts: the range of ids, then narrower ranges
+within it down to the id, each by the frequencies inside the range before.
 
 Many blocks are coded side by side: each numpy operation below advances all of them by
 one id.  All arithmetic is on integers, so blocks read the same on every machine.
@@ -28,6 +29,9 @@ LANES = 2_048  # blocks coded side by side
 TABLE_BITS = 12
 RANGE_BITS = 5  # order 0 tells 2 ** 5 ranges of ids apart
 RANGES = 1 << RANGE_BITS
+DIGIT_BITS = 6  # a range is told apart from at most 2 ** 6 within the wider one
+SEEN = 16  # what an id that came adds to its count; ids that never came count 1
+COUNTS = 1 << 27  # bytes of counts at a time, about one for each id and block
 ONE = 1 << 16
 U = np.uint64
 #: Upper ends of the ranges' intervals when one range (the row) is certain; every range keeps one part.
@@ -41,6 +45,13 @@ class _Model:
 
     def __init__(self, lanes: int, id_bits: int):
         self.low_bits = max(0, id_bits - RANGE_BITS)
+        # Counts within the ranges: for each digit of the low bits a row per block and range before it.
+        self.digits, left = [], self.low_bits
+        while left:
+            bits = -(-left // -(-left // DIGIT_BITS))
+            ranges = 1 << (RANGE_BITS + self.low_bits - left)
+            left -= bits
+            self.digits.append((bits, left, ranges, np.zeros((lanes * ranges, 1 << bits), np.uint8)))
         size = lanes << TABLE_BITS
         self.guess = [np.full(size, -1, np.int64).astype(np.int32) for _ in range(2)]
         self.record = [np.zeros(size, np.uint8) for _ in range(2)]
@@ -83,6 +94,18 @@ class _Model:
         """Move the intervals (``ends`` of ``lanes``) towards the range that came; they stay in order."""
         self.ends[lanes] = ends + ((_CERTAIN[part] - ends) >> 5)
 
+    @staticmethod
+    def count_ends(counts: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Upper ends of the intervals that the counts give; even a count of 0 keeps a part."""
+        sums = np.cumsum(counts[rows], axis=1, dtype=np.int64) + np.arange(1, counts.shape[1] + 1)
+        return sums * ONE // sums[:, -1:]
+
+    @staticmethod
+    def learn_digit(counts: np.ndarray, rows: np.ndarray, digit: np.ndarray) -> None:
+        full = rows[counts[rows, digit] > 255 - SEEN]
+        counts[full] >>= 1
+        counts[rows, digit] += SEEN
+
     def learn_id(self, n: int, ids: np.ndarray) -> None:
         for order in range(2):
             right = self.guesses[order] == ids
@@ -165,6 +188,17 @@ class _Decoder:
         self.value[lanes], self.width[lanes] = value, width
 
 
+def _code_part(coder: _Encoder | _Decoder, lanes: np.ndarray, ends: np.ndarray, part: np.ndarray | None) -> np.ndarray:
+    """Code which interval (by its upper ``ends``) comes; without ``part`` it is read."""
+    decoding = part is None
+    if decoding:
+        part = np.count_nonzero(ends <= coder.place(lanes, 16)[:, None], axis=1)
+    rows = np.arange(len(lanes))
+    start = np.where(part > 0, ends[rows, part - 1], 0)
+    (coder.take if decoding else coder.put)(lanes, start, ends[rows, part] - start, 16)
+    return part
+
+
 def _run(model: _Model, lengths: np.ndarray, ids: np.ndarray, coder: _Encoder | _Decoder) -> None:
     """Advance all blocks id by id.  ``ids`` (position, block) is read when encoding, filled when decoding."""
     decoding = isinstance(coder, _Decoder)
@@ -186,20 +220,14 @@ def _run(model: _Model, lengths: np.ndarray, ids: np.ndarray, coder: _Encoder |
                 break
         if len(left):
             ends = model.ends[left]
-            if decoding:
-                part = np.count_nonzero(ends <= coder.place(left, 16)[:, None], axis=1)
-            else:
-                part = true[left] >> model.low_bits
-            rows = np.arange(len(left))
-            start = np.where(part > 0, ends[rows, part - 1], 0)
-            (coder.take if decoding else coder.put)(left, start, ends[rows, part] - start, 16)
+            part = _code_part(coder, left, ends, None if decoding else true[left] >> model.low_bits)
             model.learn_range(left, ends, part)
-            if model.low_bits:
-                one = np.ones(len(left), np.int64)
-                rest = coder.place(left, model.low_bits) if decoding else true[left] & ((1 << model.low_bits) - 1)
-                (coder.take if decoding else coder.put)(left, rest, one, model.low_bits)
-                if decoding:
-                    part = (part << model.low_bits) | rest
+            for bits, shift, ranges, counts in model.digits:
+                rows = left * ranges + part
+                known = None if decoding else (true[left] >> shift) & ((1 << bits) - 1)
+                digit = _code_part(coder, left, model.count_ends(counts, rows), known)
+                model.learn_digit(counts, rows, digit)
+                part = (part << bits) | digit
             if decoding:
                 true[left] = part
         model.learn_id(n, true)
@@ -209,11 +237,15 @@ def _checksum(ids: np.ndarray) -> int:
     return zlib.crc32(ids.astype("<u4").tobytes())
 
 
+def _blocks_at_once(id_bits: int) -> int:
+    return min(LANES, COUNTS >> id_bits)
+
+
 def encode_ids(ids: np.ndarray, id_bits: int) -> tuple[list[bytes], list[int]]:
     """Code ids below ``2 ** id_bits`` (at most 2 ** 21) as blocks; also returns each block's checksum."""
-    blocks, sums = [], []
-    for first in range(0, len(ids), LANES * BLOCK_IDS):
-        part = ids[first : first + LANES * BLOCK_IDS]
+    blocks, sums, size = [], [], _blocks_at_once(id_bits) * BLOCK_IDS
+    for first in range(0, len(ids), size):
+        part = ids[first : first + size]
         lanes = -(-len(part) // BLOCK_IDS)
         lengths = np.full(lanes, BLOCK_IDS)
         lengths[-1] = len(part) - (lanes - 1) * BLOCK_IDS
@@ -228,9 +260,9 @@ def encode_ids(ids: np.ndarray, id_bits: int) -> tuple[list[bytes], list[int]]:
 
 def decode_ids(blocks: list[bytes], checksums: list[int], count: int, id_bits: int) -> np.ndarray:
     """The ``count`` ids of consecutive full blocks and a last, possibly shorter one."""
-    result = np.zeros(count, np.uint32)
-    for first in range(0, len(blocks), LANES):
-        part, begin = blocks[first : first + LANES], first * BLOCK_IDS
+    result, at_once = np.zeros(count, np.uint32), _blocks_at_once(id_bits)
+    for first in range(0, len(blocks), at_once):
+        part, begin = blocks[first : first + at_once], first * BLOCK_IDS
         lengths = np.minimum(BLOCK_IDS, count - begin - np.arange(len(part)) * BLOCK_IDS)
         grid = np.zeros((int(lengths[0]), len(part)), np.int64)
         _run(_Model(len(part), id_bits), lengths, grid, _Decoder(part))

@@ -52,6 +52,14 @@ def test_coded_ids_round_trip(ids, repeats):
     assert id_coder.decode_ids(blocks, checksums, len(ids), 17).tolist() == ids.tolist()
 
 
+def test_frequent_ids_take_few_bits():
+    """Sixteen ids of one range in random order hold four bits each."""
+    ids = 4_096 + np.random.default_rng(7).integers(0, 16, 40_000) * 97
+    blocks, checksums = id_coder.encode_ids(ids, 16)
+    assert id_coder.decode_ids(blocks, checksums, len(ids), 16).tolist() == ids.tolist()
+    assert sum(map(len, blocks)) * 8 / len(ids) < 6
+
+
 def test_damaged_block_is_reported():
     ids = np.arange(20_000) % 977
     blocks, checksums = id_coder.encode_ids(ids, 16)
