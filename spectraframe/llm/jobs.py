@@ -18,8 +18,10 @@ from spectraframe.llm import (
     exact_dedup,
     html_text,
     near_dedup,
+    personal_data,
     pieces,
     source_mixing,
+    token_alignment,
     token_files,
     toxicity,
     url_filter,
@@ -136,3 +138,28 @@ def store_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
+
+
+#: Kinds of personal data that are counted apart; the others are listed among the spans.
+COUNTED_KINDS = ("email", "ip", "card", "phone")
+
+
+def _span_list(spans: Column) -> Column:
+    """Spans as text: kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
+
+
+def list_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's personal data: counts of the common kinds, their digest, and all spans."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs).drop("text")
+    counted = F.filter("spans", lambda s: s.kind.isin(*COUNTED_KINDS))
+    counts = [F.expr(f"cast(size(filter(spans, s -> s.kind = '{kind}')) as bigint) as n_{kind}") for kind in COUNTED_KINDS]
+    return found.select("doc_id", *counts, F.sha2(_span_list(counted), 256).alias("base_sha256"), _span_list(F.col("spans")).alias("spans"))
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of the byte-level and the SentencePiece tokenizer match in every document."""
+    docs = _table(spark, tables_dir, "documents")
+    paths = _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model")
+    return token_alignment.align_tokens(docs, *paths, keep_groups=False).drop("groups")
