@@ -9,16 +9,21 @@ token, and texts with very long unbroken runs go through the tokenizers library
 from __future__ import annotations
 
 import json
-import re
 
 import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
 #: How a byte-level tokenizer splits a text before it merges bytes; merges never cross a split.
-SPLITS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLITS = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 LONG_RUN = 2_000  # tiktoken's time grows with the square of a run's length
-_has_long_run = re.compile(rf"\S{{{LONG_RUN}}}|\s{{{LONG_RUN}}}").search
+
+
+def _has_long_run(text: str) -> bool:
+    """Whether some run of visible signs or of white space may be ``LONG_RUN`` long: it then fills a whole step."""
+    step = LONG_RUN // 2
+    parts = (text[i : i + step] for i in range(0, len(text) - step + 1, step))
+    return any(part.isspace() or len(part.split(None, 1)[0]) == step for part in parts)
 
 
 def byte_signs() -> dict[str, int]:
@@ -62,6 +67,6 @@ class ByteTokenizer:
             self.fast = tiktoken.Encoding("bytes", pat_str=SPLITS, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> np.ndarray:
-        if self.fast is None or any(token in text for token in self.special) or (len(text) > LONG_RUN and _has_long_run(text)):
+        if self.fast is None or any(token in text for token in self.special) or _has_long_run(text):
             return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32)
         return np.array(self.fast.encode_ordinary(text), np.uint32)

@@ -1,21 +1,19 @@
 """Compact storage of token ids: an adaptive range coder that predicts each id from those before it.
 
-Ids are coded in blocks of fixed length.  Every block starts with an empty model, is
-coded on its own and carries a checksum, so any block can be read without the others.
+Ids are coded in blocks.  Every block starts with an empty model, is coded on its own and
+carries a checksum, so any block can be read without the others.
 
-For each id the model asks up to three questions, each answered with a probability
-learnt inside the block:
+For each id the model asks up to two questions, each answered with probabilities learnt
+inside the block:
 
-* order 2: is it the id that last followed the two ids before it?
-* order 1: is it the id that last followed the one before it?
-* order 0: which id is it, by how frequent each was so far?
+* Is it the id that last followed the two ids before it (order 2), the one that last
+  followed the id before it (order 1), or another?  The chances of the three answers mix
+  what both orders know: how often each was right of late, and whether they agree.
+* If it is another: which one, by how frequent each id was so far (order 0)?
 
-The first two probabilities mix a counter for the order's own record with one for what
-both orders know.  The last answer comes in parts: the range of ids, then narrower ranges
-within it down to the id, each by the frequencies inside the range before.
-
-Many blocks are coded side by side: each numpy operation below advances all of them by
-one id.  All arithmetic is on integers, so blocks read the same on every machine.
+A block's ids lie in up to ``LANES`` runs of equal length.  Each numpy operation below
+advances all runs by one id, and all of them teach the same model.  All arithmetic is on
+integers, so blocks read the same on every machine.
 """
 
 from __future__ import annotations
@@ -24,250 +22,203 @@ import zlib
 
 import numpy as np
 
-BLOCK_IDS = 8_192
-LANES = 2_048  # blocks coded side by side
-TABLE_BITS = 12
-RANGE_BITS = 5  # order 0 tells 2 ** 5 ranges of ids apart
-RANGES = 1 << RANGE_BITS
-DIGIT_BITS = 6  # a range is told apart from at most 2 ** 6 within the wider one
-SEEN = 16  # what an id that came adds to its count; ids that never came count 1
-COUNTS = 1 << 27  # bytes of counts at a time, about one for each id and block
+LANES = 8_192
+BLOCK_IDS = LANES * 512
+LEAST_RUN = 128  # ids in a run, at least, as far as there are enough
 ONE = 1 << 16
+PAIR_BITS = 18  # size of the table of id pairs
+SURE = 3  # highest record of a guess, kept in two bits
+AFTER = np.array([0, 1, 0, 2, 1, 3, 1, 3], np.int32)  # the next record, after a wrong and a right guess for each record
+STATES = (SURE + 1) ** 2 * 2
+SEEN = 8  # what an id that came adds to its weight; ids that never came weigh 1
+COUNT_STEPS = 32  # order 0 counts anew after this many steps, sooner in the beginning
 U = np.uint64
-#: Upper ends of the ranges' intervals when one range (the row) is certain; every range keeps one part.
-_CERTAIN = np.array(
-    [[i + 1 if i < part else ONE - RANGES + 1 + i for i in range(RANGES)] for part in range(RANGES)], np.int32
-)
+
+
+def _choose(right: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a`` where ``right``, else ``b``; faster than a choice by mask where the mask follows no pattern."""
+    return b + right * (a - b)
 
 
 class _Model:
-    """The predictions of all blocks; ``n`` is the number of blocks still running."""
+    """What a block's ids so far say about the next ones."""
 
     def __init__(self, lanes: int, id_bits: int):
-        self.low_bits = max(0, id_bits - RANGE_BITS)
-        # Counts within the ranges: for each digit of the low bits a row per block and range before it.
-        self.digits, left = [], self.low_bits
-        while left:
-            bits = -(-left // -(-left // DIGIT_BITS))
-            ranges = 1 << (RANGE_BITS + self.low_bits - left)
-            left -= bits
-            self.digits.append((bits, left, ranges, np.zeros((lanes * ranges, 1 << bits), np.uint8)))
-        size = lanes << TABLE_BITS
-        self.guess = [np.full(size, -1, np.int64).astype(np.int32) for _ in range(2)]
-        self.record = [np.zeros(size, np.uint8) for _ in range(2)]
-        self.lane = np.arange(lanes)
-        # Chances of a hit by own record (4 values each), and by the records of both orders.
-        self.own = [np.full(lanes * 4, ONE // 4, np.int64) for _ in range(2)]
-        self.both = [np.full(lanes * 32, ONE // 4, np.int64) for _ in range(2)]
-        self.ends = np.tile(np.arange(1, RANGES + 1, dtype=np.int32) * (ONE // RANGES), (lanes, 1))
-        self.last = np.zeros((2, lanes), np.int64)
-
-    def look(self, n: int) -> None:
-        """Find the guesses of order 2 (index 0) and order 1 (index 1) for the next id."""
-        before, last = self.last[0, :n], self.last[1, :n]
-        mask, base = (1 << TABLE_BITS) - 1, self.lane[:n] << TABLE_BITS
-        self.at = [
-            base + ((((before * 40_503) ^ last) * 2_654_435_761 >> 15) & mask),
-            base + ((last * 2_654_435_761 >> 13) & mask),
-        ]
-        self.guesses = [guess[at] for guess, at in zip(self.guess, self.at)]
-        records = [record[at] for record, at in zip(self.record, self.at)]
-        agree = self.guesses[0] == self.guesses[1]
-        joint = (self.lane[:n] << 5) + (records[0].astype(np.int64) << 3) + (records[1] << 1) + agree
-        self.own_at = [(self.lane[:n] << 2) + record for record in records]
-        self.both_at = [joint, joint]
-        self.records = records
-
-    def chance(self, order: int, lanes: np.ndarray) -> np.ndarray:
-        """Probability, in 1/65536, that the order's guess is right."""
-        own = self.own[order][self.own_at[order][lanes]]
-        both = self.both[order][self.both_at[order][lanes]]
-        return np.clip((own + both) >> 1, 64, ONE - 64)
-
-    def learn_hit(self, order: int, lanes: np.ndarray, hit: np.ndarray) -> None:
-        goal = np.where(hit, ONE, 0)
-        for table, places in ((self.own[order], self.own_at[order]), (self.both[order], self.both_at[order])):
-            at = places[lanes]
-            table[at] += (goal - table[at]) >> 5
-
-    def learn_range(self, lanes: np.ndarray, ends: np.ndarray, part: np.ndarray) -> None:
-        """Move the intervals (``ends`` of ``lanes``) towards the range that came; they stay in order."""
-        self.ends[lanes] = ends + ((_CERTAIN[part] - ends) >> 5)
-
-    @staticmethod
-    def count_ends(counts: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """Upper ends of the intervals that the counts give; even a count of 0 keeps a part."""
-        sums = np.cumsum(counts[rows], axis=1, dtype=np.int64) + np.arange(1, counts.shape[1] + 1)
-        return sums * ONE // sums[:, -1:]
-
-    @staticmethod
-    def learn_digit(counts: np.ndarray, rows: np.ndarray, digit: np.ndarray) -> None:
-        full = rows[counts[rows, digit] > 255 - SEEN]
-        counts[full] >>= 1
-        counts[rows, digit] += SEEN
-
-    def learn_id(self, n: int, ids: np.ndarray) -> None:
-        for order in range(2):
-            right = self.guesses[order] == ids
-            record = self.records[order]
-            self.record[order][self.at[order]] = np.where(right, np.minimum(record + 1, 3), record >> 1)
-            self.guess[order][self.at[order]] = np.where(right | (record < 2), ids, self.guesses[order])
-        self.last[0, :n] = self.last[1, :n]
-        self.last[1, :n] = ids
+        self.before = self.last = np.zeros(lanes, np.int64)
+        # For each context the id that last followed it, times four, plus how often that was right.
+        self.known = np.zeros(1 << PAIR_BITS, np.int32), np.zeros(1 << id_bits, np.int32)
+        self.answers = np.ones((STATES, 3), np.int64)
+        self.counts, self.new = np.zeros(1 << id_bits, np.int64), []
+        self.count_ids()
+        self.share_answers()
+
+    def share_answers(self) -> None:
+        """Ends of the answers' intervals in parts of 65536; each keeps at least 32 parts."""
+        shares = self.answers * (ONE - 96) // self.answers.sum(axis=1, keepdims=True) + 32
+        ends = np.zeros((STATES, 4), np.int64)
+        ends[:, 1:3] = np.cumsum(shares, axis=1)[:, :2]
+        ends[:, 3] = ONE
+        self.ends = ends.ravel()
+
+    def count_ids(self) -> None:
+        if self.new:
+            self.counts += np.bincount(np.concatenate(self.new), minlength=len(self.counts))
+            self.new = []
+        self.sums = np.append(0, np.cumsum(SEEN * self.counts + 1))
+
+    def look(self) -> None:
+        """Find both orders' guesses for the next ids, and the state that their answers depend on."""
+        pair = ((self.before * 40_503 ^ self.last) * 2_654_435_761 >> 15) & ((1 << PAIR_BITS) - 1)
+        self.at = pair, self.last
+        known = [table[at] for table, at in zip(self.known, self.at)]
+        self.guesses = [x >> 2 for x in known]
+        self.records = [x & SURE for x in known]
+        self.state = (self.records[0] << 3) + (self.records[1] << 1) + (self.guesses[0] == self.guesses[1])
+
+    def learn(self, step: int, ids: np.ndarray, answer: np.ndarray) -> None:
+        self.answers += np.bincount(self.state * 3 + answer, minlength=STATES * 3).reshape(STATES, 3)
+        for table, at, guess, record in zip(self.known, self.at, self.guesses, self.records):
+            right = guess == ids
+            table[at] = _choose(right | (record == 0), ids, guess) * 4 + AFTER[record * 2 + right]
+        self.before, self.last = self.last, ids
+        self.new.append(ids)
+        if step % COUNT_STEPS == 0 or step & (step - 1) == 0:
+            self.count_ids()
+        if step % 4 == 0 or step < 16:
+            self.share_answers()
 
 
 class _Encoder:
-    """Range coders of all blocks.  Words of 16 bits leave at the top; a late carry is added to the last."""
+    """Range coders of all runs.  Words of 16 bits leave at the top; a late carry is added to the last."""
 
     def __init__(self, lanes: int):
         self.low, self.width = np.zeros(lanes, U), np.full(lanes, 1 << 48, U)
-        self.words = np.zeros((lanes, 1024), np.int64)
+        self.words = np.zeros((lanes, 512), np.int64)
         self.used = np.zeros(lanes, np.int64)
 
-    def put(self, lanes: np.ndarray, start: np.ndarray, share: np.ndarray, bits: int) -> None:
-        """Narrow the interval to ``start .. start + share`` of ``2 ** bits``."""
-        unit = self.width[lanes] >> U(bits)
-        low, width = self.low[lanes] + start.astype(U) * unit, share.astype(U) * unit
-        over = low >> U(48) > 0
-        if over.any():
-            late = lanes[over]
+    def put(self, lanes: np.ndarray | slice, start: np.ndarray, end: np.ndarray, total: int) -> None:
+        """Narrow the interval to the parts from ``start`` to ``end`` of ``total``."""
+        unit = self.width[lanes] // U(total)
+        low, width = self.low[lanes] + start.view(U) * unit, (end - start).view(U) * unit
+        over = np.flatnonzero(low >> U(48))
+        if len(over):
+            late = over if isinstance(lanes, slice) else lanes[over]
             self.words[late, self.used[late] - 1] += 1
             low[over] &= U((1 << 48) - 1)
-        small = width < U(1 << 32)
-        if small.any():
-            out = lanes[small]
-            if self.used[out].max() + 8 > self.words.shape[1]:
+        small = np.flatnonzero(width < U(1 << 32))
+        if len(small):
+            out = small if isinstance(lanes, slice) else lanes[small]
+            used, ready = self.used[out], low[small]
+            if used.max() + 8 > self.words.shape[1]:
                 self.words = np.pad(self.words, ((0, 0), (0, self.words.shape[1])))
-            self.words[out, self.used[out]] = low[small] >> U(32)
-            self.used[out] += 1
-            low[small] = (low[small] & U((1 << 32) - 1)) << U(16)
+            self.words[out, used] = ready >> U(32)
+            self.used[out] = used + 1
+            low[small] = (ready & U((1 << 32) - 1)) << U(16)
             width[small] <<= U(16)
         self.low[lanes], self.width[lanes] = low, width
 
-    def finish(self) -> list[bytes]:
+    def finish(self) -> bytes:
+        """The lengths of all runs in words, then their words."""
         lanes = np.arange(len(self.low))
-        if self.used.max(initial=0) + 4 > self.words.shape[1]:
-            self.words = np.pad(self.words, ((0, 0), (0, 4)))
         for shift in (32, 16, 0):
             self.words[lanes, self.used] = (self.low >> U(shift)) & U(0xFFFF)
             self.used += 1
-        for i in range(self.words.shape[1] - 1, 0, -1):  # settle the carries
+        for i in range(int(self.used.max()) - 1, 0, -1):  # settle the carries
             self.words[:, i - 1] += self.words[:, i] >> 16
-        coded = self.words.astype("<u2")
-        return [coded[i, : self.used[i]].tobytes() for i in lanes]
+        coded = self.words[np.arange(self.words.shape[1]) < self.used[:, None]]
+        return self.used.astype("<u4").tobytes() + coded.astype("<u2").tobytes()
 
 
 class _Decoder:
-    def __init__(self, blocks: list[bytes]):
-        sizes = np.array([len(block) // 2 for block in blocks])
-        self.words = np.frombuffer(b"".join(blocks) + bytes(16), "<u2").astype(U)
-        self.next = np.cumsum(sizes) - sizes
-        self.value, self.width = np.zeros(len(blocks), U), np.full(len(blocks), 1 << 48, U)
+    def __init__(self, block: bytes, lanes: int):
+        sizes = np.frombuffer(block, "<u4", lanes).astype(np.int64)
+        self.words = np.append(np.frombuffer(block, "<u2", offset=4 * lanes), np.zeros(3, np.uint16)).astype(U)
+        self.next = np.minimum(np.cumsum(sizes) - sizes, len(self.words) - 3)
+        self.value, self.width = np.zeros(lanes, U), np.full(lanes, 1 << 48, U)
         for _ in range(3):
             self.value = (self.value << U(16)) | self.words[self.next]
             self.next += 1
 
-    def place(self, lanes: np.ndarray, bits: int) -> np.ndarray:
-        """Where the code lies, in parts of ``2 ** bits``."""
-        return np.minimum(self.value[lanes] // (self.width[lanes] >> U(bits)), U((1 << bits) - 1)).astype(np.int64)
-
-    def below(self, lanes: np.ndarray, share: np.ndarray) -> np.ndarray:
-        """Whether the code lies in the first ``share`` of 65536 parts."""
-        return self.value[lanes] < share.astype(U) * (self.width[lanes] >> U(16))
-
-    def take(self, lanes: np.ndarray, start: np.ndarray, share: np.ndarray, bits: int) -> None:
-        unit = self.width[lanes] >> U(bits)
-        value, width = self.value[lanes] - start.astype(U) * unit, share.astype(U) * unit
-        small = width < U(1 << 32)
-        if small.any():
-            read = lanes[small]
-            at = np.minimum(self.next[read], len(self.words) - 1)
-            value[small] = (value[small] << U(16)) | self.words[at]
+    def place(self, lanes: np.ndarray | slice, total: int) -> np.ndarray:
+        """Where the codes lie, in parts of ``total``."""
+        return np.minimum(self.value[lanes] // (self.width[lanes] // U(total)), U(total - 1)).view(np.int64)
+
+    def put(self, lanes: np.ndarray | slice, start: np.ndarray, end: np.ndarray, total: int) -> None:
+        """Leave the interval that was read behind."""
+        unit = self.width[lanes] // U(total)
+        value, width = self.value[lanes] - start.view(U) * unit, (end - start).view(U) * unit
+        small = np.flatnonzero(width < U(1 << 32))
+        if len(small):
+            read = small if isinstance(lanes, slice) else lanes[small]
+            at = self.next[read]
+            value[small] = (value[small] << U(16)) | self.words[np.minimum(at, len(self.words) - 1)]
             width[small] <<= U(16)
-            self.next[read] += 1
+            self.next[read] = at + 1
         self.value[lanes], self.width[lanes] = value, width
 
 
-def _code_part(coder: _Encoder | _Decoder, lanes: np.ndarray, ends: np.ndarray, part: np.ndarray | None) -> np.ndarray:
-    """Code which interval (by its upper ``ends``) comes; without ``part`` it is read."""
-    decoding = part is None
-    if decoding:
-        part = np.count_nonzero(ends <= coder.place(lanes, 16)[:, None], axis=1)
-    rows = np.arange(len(lanes))
-    start = np.where(part > 0, ends[rows, part - 1], 0)
-    (coder.take if decoding else coder.put)(lanes, start, ends[rows, part] - start, 16)
-    return part
-
-
-def _run(model: _Model, lengths: np.ndarray, ids: np.ndarray, coder: _Encoder | _Decoder) -> None:
-    """Advance all blocks id by id.  ``ids`` (position, block) is read when encoding, filled when decoding."""
-    decoding = isinstance(coder, _Decoder)
-    for step in range(int(lengths.max(initial=0))):
-        n = int(np.searchsorted(-lengths, -step))  # blocks are in order of falling length
-        model.look(n)
-        true = ids[step, :n]
-        left = model.lane[:n]
-        for order in range(2):
-            chance = model.chance(order, left)
-            hit = coder.below(left, chance) if decoding else model.guesses[order][left] == true[left]
-            start, share = np.where(hit, 0, chance), np.where(hit, chance, ONE - chance)
-            (coder.take if decoding else coder.put)(left, start, share, 16)
-            model.learn_hit(order, left, hit)
-            if decoding:
-                true[left[hit]] = model.guesses[order][left[hit]]
-            left = left[~hit]
-            if not len(left):
-                break
-        if len(left):
-            ends = model.ends[left]
-            part = _code_part(coder, left, ends, None if decoding else true[left] >> model.low_bits)
-            model.learn_range(left, ends, part)
-            for bits, shift, ranges, counts in model.digits:
-                rows = left * ranges + part
-                known = None if decoding else (true[left] >> shift) & ((1 << bits) - 1)
-                digit = _code_part(coder, left, model.count_ends(counts, rows), known)
-                model.learn_digit(counts, rows, digit)
-                part = (part << bits) | digit
+def _run(ids: np.ndarray, id_bits: int, coder: _Encoder | _Decoder) -> None:
+    """Advance all runs id by id.  ``ids`` (position, run) is read when encoding, filled when decoding."""
+    decoding, everywhere = isinstance(coder, _Decoder), slice(None)
+    model = _Model(ids.shape[1], id_bits)
+    for step in range(len(ids)):
+        model.look()
+        first = model.state * 4
+        if decoding:
+            place = coder.place(everywhere, ONE)
+            answer = (place >= model.ends[first + 1]).view(np.int8) + (place >= model.ends[first + 2])
+            true = _choose(answer == 0, *model.guesses).astype(np.int64)
+        else:
+            true = ids[step]
+            answer = (true != model.guesses[0]) * (2 - (true == model.guesses[1]))
+        first += answer
+        coder.put(everywhere, model.ends[first], model.ends[first + 1], ONE)
+        other, sums = np.flatnonzero(answer == 2), model.sums
+        if len(other):
+            total = int(sums[-1])
             if decoding:
-                true[left] = part
-        model.learn_id(n, true)
+                true[other] = np.searchsorted(sums, coder.place(other, total), side="right") - 1
+            value = true[other]
+            coder.put(other, sums[value], sums[value + 1], total)
+        if decoding:
+            ids[step] = true
+        model.learn(step + 1, true, answer)
 
 
 def _checksum(ids: np.ndarray) -> int:
     return zlib.crc32(ids.astype("<u4").tobytes())
 
 
-def _blocks_at_once(id_bits: int) -> int:
-    return min(LANES, COUNTS >> id_bits)
+def _shape(count: int) -> tuple[int, int]:
+    """Number and length of a block's runs; the last ones are filled up with zeros."""
+    lanes = max(1, min(LANES, count // LEAST_RUN))
+    return lanes, -(-count // lanes)
 
 
 def encode_ids(ids: np.ndarray, id_bits: int) -> tuple[list[bytes], list[int]]:
-    """Code ids below ``2 ** id_bits`` (at most 2 ** 21) as blocks; also returns each block's checksum."""
-    blocks, sums, size = [], [], _blocks_at_once(id_bits) * BLOCK_IDS
-    for first in range(0, len(ids), size):
-        part = ids[first : first + size]
-        lanes = -(-len(part) // BLOCK_IDS)
-        lengths = np.full(lanes, BLOCK_IDS)
-        lengths[-1] = len(part) - (lanes - 1) * BLOCK_IDS
-        grid = np.zeros(lanes * BLOCK_IDS, np.int64)
+    """Code ids below ``2 ** id_bits`` (at most 2 ** 22) as blocks; also returns each block's checksum."""
+    blocks, sums = [], []
+    for first in range(0, len(ids), BLOCK_IDS):
+        part = ids[first : first + BLOCK_IDS]
+        lanes, length = _shape(len(part))
+        grid = np.zeros(lanes * length, np.int64)
         grid[: len(part)] = part
         coder = _Encoder(lanes)
-        _run(_Model(lanes, id_bits), lengths, np.ascontiguousarray(grid.reshape(lanes, -1).T), coder)
-        blocks += coder.finish()
-        sums += [_checksum(part[i : i + BLOCK_IDS]) for i in range(0, len(part), BLOCK_IDS)]
+        _run(np.ascontiguousarray(grid.reshape(lanes, length).T), id_bits, coder)
+        blocks.append(coder.finish())
+        sums.append(_checksum(part))
     return blocks, sums
 
 
 def decode_ids(blocks: list[bytes], checksums: list[int], count: int, id_bits: int) -> np.ndarray:
-    """The ``count`` ids of consecutive full blocks and a last, possibly shorter one."""
-    result, at_once = np.zeros(count, np.uint32), _blocks_at_once(id_bits)
-    for first in range(0, len(blocks), at_once):
-        part, begin = blocks[first : first + at_once], first * BLOCK_IDS
-        lengths = np.minimum(BLOCK_IDS, count - begin - np.arange(len(part)) * BLOCK_IDS)
-        grid = np.zeros((int(lengths[0]), len(part)), np.int64)
-        _run(_Model(len(part), id_bits), lengths, grid, _Decoder(part))
-        result[begin : begin + int(lengths.sum())] = grid.T.ravel()[: int(lengths.sum())]
-    for i, checksum in enumerate(checksums):
-        if _checksum(result[i * BLOCK_IDS : (i + 1) * BLOCK_IDS]) != checksum:
+    """The ``count`` ids of consecutive blocks, all but the last of which are full."""
+    result = np.zeros(count, np.uint32)
+    for i, (block, checksum) in enumerate(zip(blocks, checksums)):
+        part = result[i * BLOCK_IDS : (i + 1) * BLOCK_IDS]
+        lanes, length = _shape(len(part))
+        grid = np.zeros((length, lanes), np.int64)
+        _run(grid, id_bits, _Decoder(block, lanes))
+        part[:] = grid.T.ravel()[: len(part)]
+        if _checksum(part) != checksum:
             raise ValueError(f"block {i} does not match its checksum")
     return result

@@ -38,16 +38,24 @@ SLICE_CHARS = 1_000_000  # characters encoded at a time, bounds temporary object
 
 
 class _Memory(dict):
-    """A dict that computes missing values and starts over when it is full."""
+    """A dict that computes missing values.
+
+    When half of ``limit`` values are new since it was last full, only these stay, and
+    older ones come back as they are used, so frequent keys are never computed twice.
+    """
 
     def __init__(self, compute, limit: int, keep=lambda key: True):
         super().__init__()
-        self.compute, self.limit, self.keep = compute, limit, keep
+        self.compute, self.limit, self.keep = compute, limit // 2, keep
+        self.older = {}
 
     def __missing__(self, key):
-        value = self.compute(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
         if self.keep(key):
             if len(self) >= self.limit:
+                self.older = dict(self)
                 self.clear()
             self[key] = value
         return value

@@ -10,23 +10,19 @@ lost task leaves no stray blocks, and the files can lie in any store that Spark
 from __future__ import annotations
 
 import functools
-import json
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from spectraframe.llm.id_coder import decode_ids, encode_ids
+from spectraframe.llm.byte_tokens import ByteTokenizer
+from spectraframe.llm.id_coder import BLOCK_IDS, decode_ids, encode_ids
 
-#: How the byte-level tokenizer splits a text before it merges bytes; merges never cross a split.
-SPLITS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_WORDS = 250_000
-SEGMENT_IDS = 2_048 * 8_192
+SEGMENT_IDS = 2 * BLOCK_IDS
 
 SEGMENTS = (
     "part int, segment int, id_bits int, doc_ids array<bigint>, n_tokens array<bigint>, "
@@ -34,37 +30,6 @@ SEGMENTS = (
 )
 
 
-class ByteTokenizer:
-    """Ids of a byte-level tokenizer of the tokenizers library, which sees each distinct word once."""
-
-    def __init__(self, definition: str):
-        self.library = Tokenizer.from_str(definition)
-        parts = json.loads(definition)
-        splitter = parts.get("pre_tokenizer") or {}
-        self.plain = (
-            splitter.get("type") == "ByteLevel"
-            and not splitter.get("add_prefix_space")
-            and splitter.get("use_regex", True)
-            and not parts.get("normalizer")
-        )
-        self.special = [token["content"] for token in parts.get("added_tokens", ())]
-        self.split = regex.compile(SPLITS).findall
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> np.ndarray:
-        if not self.plain or any(token in text for token in self.special):
-            return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32)
-        words = self.split(text)
-        new = list(set(words) - self.known.keys())
-        if new:
-            if len(self.known) > REMEMBERED_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            for word, encoding in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = np.array(encoding.ids, np.uint32).tobytes()
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32)
-
-
 @functools.lru_cache(maxsize=2)
 def _tokenizer(definition: str) -> ByteTokenizer:
     return ByteTokenizer(definition)

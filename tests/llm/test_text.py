@@ -61,7 +61,7 @@ def test_frequent_ids_take_few_bits():
 
 
 def test_damaged_block_is_reported():
-    ids = np.arange(20_000) % 977
+    ids = np.arange(id_coder.BLOCK_IDS + 20_000) % 977
     blocks, checksums = id_coder.encode_ids(ids, 16)
     blocks[1] = bytes([blocks[1][0] ^ 1]) + blocks[1][1:]
     with pytest.raises(ValueError, match="block 1"):
