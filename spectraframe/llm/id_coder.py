@@ -77,9 +77,10 @@ class _Model:
 
     def learn(self, step: int, ids: np.ndarray, answer: np.ndarray) -> None:
         self.answers += np.bincount(self.state * 3 + answer, minlength=STATES * 3).reshape(STATES, 3)
+        short = ids.astype(np.int32)
         for table, at, guess, record in zip(self.known, self.at, self.guesses, self.records):
-            right = guess == ids
-            table[at] = _choose(right | (record == 0), ids, guess) * 4 + AFTER[record * 2 + right]
+            right = guess == short
+            table[at] = (_choose(right | (record == 0), short, guess) << 2) + AFTER[(record << 1) + right]
         self.before, self.last = self.last, ids
         self.new.append(ids)
         if step % COUNT_STEPS == 0 or step & (step - 1) == 0:
@@ -123,8 +124,9 @@ class _Encoder:
         for shift in (32, 16, 0):
             self.words[lanes, self.used] = (self.low >> U(shift)) & U(0xFFFF)
             self.used += 1
-        for i in range(int(self.used.max()) - 1, 0, -1):  # settle the carries
-            self.words[:, i - 1] += self.words[:, i] >> 16
+        while (self.words[:, 1:] >> 16).any():  # settle the carries, word by word
+            self.words[:, :-1] += self.words[:, 1:] >> 16
+            self.words[:, 1:] &= 0xFFFF
         coded = self.words[np.arange(self.words.shape[1]) < self.used[:, None]]
         return self.used.astype("<u4").tobytes() + coded.astype("<u2").tobytes()
 

@@ -2,14 +2,16 @@
 
 1. Each text becomes a bag of its runs of five words.  Equal bags are one item from here on.
 2. A BagMinHash signature of each bag is cut into bands; bags that share a band meet.
-3. Of the bags that meet, the most similar ones by signature are linked, enough to
-   connect all of them, but never every pair.  Large meetings are split into blocks,
-   and every two blocks of a meeting are compared in a task of their own.
-4. Each link is verified on the two whole bags: sum(min) / sum(max) of the counts
-   must reach the threshold.  Connected bags form a class.
-5. Bags that met, look similar and are still in different classes are compared once
-   more, all with all on their whole bags, so no link between classes is lost to an
-   estimate.  Only links that join two classes leave the task.
+3. The members of a meeting are linked to its first member, so links grow in line with a
+   meeting's size.  Links that look similar by signature are verified on the two whole
+   bags: sum(min) / sum(max) of the counts must reach the threshold.  Connected bags
+   form a class.
+4. Where a meeting still holds several classes, its members are linked to the one that
+   met most others, often the original that all others were copied from.
+5. Meetings that even then hold several classes are cut into blocks, and bags of
+   different classes that may be similar are compared all with all on their whole bags.
+   So no link between classes is lost to an estimate.  Only links that join two classes
+   leave the task.
 6. The document with the smallest id stands for its class.
 """
 
@@ -19,12 +21,13 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spectraframe.llm.bag_minhash import signatures
 from spectraframe.llm.components import connected_components
 from spectraframe.llm.shingles import mix, shingle_hashes
+from spectraframe.plans.joins import sized_side
 from spectraframe.plans.workspace import materialize_table
 
 WORDS = 5
@@ -33,6 +36,7 @@ THRESHOLD = 0.8
 BANDS, BAND_WIDTH = 21, 6
 COMPONENTS = BANDS * BAND_WIDTH
 BLOCK = 500  # members of a meeting in one block; a task compares two blocks at most
+BLOCK_BYTES = 64_000_000  # and how large their bags may be together
 MARGIN = 0.2  # links whose estimate is this far below the threshold need no verification
 SLICE_BYTES = 1_000_000
 
@@ -100,73 +104,70 @@ def bag_signatures(docs: DataFrame, id: str = "doc_id", text: str = "text", word
     return materialize_table(signed.select("row", "id", "text_hash", "signature.*"), "bag-signatures")
 
 
-def _forest(rows: np.ndarray, sketches: np.ndarray, least: float) -> set[tuple[int, int]]:
-    """Links of a maximum spanning forest by estimated similarity, and of each row to its two nearest."""
-    same = np.stack([(sketches == one).mean(axis=1) for one in sketches])
-    similar = (same - 1 / 256) / (1 - 1 / 256)
-    np.fill_diagonal(similar, -1)
-    n, links = len(rows), set()
-    nearest = np.argsort(-similar, axis=1, kind="stable")[:, :2]
-    links.update((i, int(j)) for i in range(n) for j in nearest[i])
-    best, parent, free = similar[0].copy(), np.zeros(n, np.int64), np.ones(n, bool)
-    free[0] = False
-    for _ in range(n - 1):
-        i = int(np.argmax(np.where(free, best, -2)))
-        links.add((i, int(parent[i])))
-        free[i] = False
-        closer = similar[i] > best
-        best[closer], parent[closer] = similar[i][closer], i
-    return {(int(min(rows[i], rows[j])), int(max(rows[i], rows[j]))) for i, j in links if similar[i, j] >= least}
-
-
-def meetings(bags: DataFrame) -> DataFrame:
-    """Distinct sets of ``rows`` that share a band, with a number each (``block``).
-
-    Sets of more than ``BLOCK`` rows are split so that every two of their rows are still
-    together in one of the parts.
-    """
-    hits = bags.select("row", F.explode("bands").alias("band"))
-    sizes = hits.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).alias("parts"), F.count("*").alias("n")).where("n > 1")
-    mine = F.pmod(F.xxhash64("row"), F.col("parts"))
-    other = F.explode(F.expr("filter(sequence(0L, parts - 1), x -> x <> mine or parts = 1)"))
-    blocks = (
-        hits.join(sizes, "band")
-        .withColumn("mine", mine)
-        .select("band", "row", "mine", other.alias("other"))
-        .groupBy("band", F.least("mine", "other"), F.greatest("mine", "other"))
-        .agg(F.array_sort(F.collect_list("row")).alias("rows"))
-        .where("size(rows) > 1")
-        .select("rows")
-        .distinct()
-    )
-    return materialize_table(blocks.select(F.xxhash64("rows").alias("block"), "rows"), "meetings")
-
-
 def _sketch_matrix(members: pa.StructArray) -> np.ndarray:
     return np.frombuffer(b"".join(members.field("sketch").to_pylist()), np.uint8).reshape(len(members), -1)
 
 
-def candidate_links(blocks: DataFrame, bags: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Distinct links (``a``, ``b``) worth verifying first in each of the :func:`meetings` of ``bags``."""
+def star_links(meetings: DataFrame, rank: Column) -> DataFrame:
+    """Distinct links (``a``, ``b``) of each row to the first one by ``rank`` in each of its ``meetings`` (``band``, ``row``)."""
+    first = meetings.groupBy("band").agg(F.min_by("row", rank).alias("first"), F.count("*").alias("n")).where("n > 1")
+    linked = meetings.select("band", "row").join(first, "band").where("row <> first")
+    return linked.select(F.least("row", "first").alias("a"), F.greatest("row", "first").alias("b")).distinct()
 
-    @F.arrow_udf(LINKS)
-    def forest(members: pa.Array) -> pa.Array:
-        links = []
-        for group in members:
-            rows = group.values.field("row").to_numpy(zero_copy_only=False)
-            links.append([{"a": a, "b": b} for a, b in sorted(_forest(rows, _sketch_matrix(group.values), threshold - MARGIN))])
-        return pa.array(links, LINK_LIST)
 
-    pairs = blocks.where("size(rows) = 2").select(F.col("rows")[0].alias("a"), F.col("rows")[1].alias("b"))
-    linked = (
-        blocks.where("size(rows) > 2")
-        .select("block", F.explode("rows").alias("row"))
-        .join(bags.select("row", "sketch"), "row")
-        .groupBy("block")
-        .agg(forest(F.collect_list(F.struct("row", "sketch"))).alias("links"))
-        .select(F.inline("links"))
+def plausible_links(links: DataFrame, bags: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Those ``links`` whose signatures agree about as much as those of similar bags do."""
+
+    @F.arrow_udf("boolean")
+    def alike(a: pa.Array, b: pa.Array) -> pa.Array:
+        a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(len(x), COMPONENTS) for x in (a, b))
+        return pa.array((a == b).mean(axis=1) >= threshold - MARGIN)
+
+    a, b = (bags.select(F.col("row").alias(x), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
+    return links.join(a, "a").join(b, "b").where(alike("sketch_a", "sketch_b")).select("a", "b")
+
+
+def between_classes(links: DataFrame, roots: DataFrame) -> DataFrame:
+    """The ``links`` whose ends are in different classes by ``roots`` (``node``, ``root``)."""
+    a, b = (roots.select(F.col("node").alias(x), F.col("root").alias(f"root_{x}")) for x in "ab")
+    both = links.join(a, "a", "left").join(b, "b", "left")
+    return both.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
+
+
+def mixed_meetings(meetings: DataFrame, roots: DataFrame) -> DataFrame:
+    """Meetings of more than two rows that hold several classes by ``roots``: ``band``, ``row``, ``size`` and ``root``."""
+    labelled = meetings.select("band", "row", "size").join(roots, F.col("row") == F.col("node"), "left")
+    labelled = labelled.select("band", "row", "size", F.coalesce("root", "row").alias("root"))
+    several = labelled.groupBy("band").agg(F.count("*").alias("n"), F.min("root").alias("a"), F.max("root").alias("b"))
+    return materialize_table(labelled.join(several.where("n > 2 and a < b"), "band", "left_semi"), "mixed-meetings")
+
+
+def meeting_blocks(mixed: DataFrame) -> DataFrame:
+    """Distinct sets of ``rows`` of :func:`mixed_meetings`, with a number each (``block``).
+
+    Every two rows of a meeting that are in different classes are together in one set.
+    A large class has blocks of its own, which never meet one another; small classes share
+    theirs.  So a row is repeated for the blocks of other classes only.
+    """
+    load = F.sum(F.lit(1 / BLOCK) + F.col("size") / BLOCK_BYTES).alias("load")
+    classes = mixed.groupBy("band", "root").agg(load).withColumn("owner", F.when(F.col("load") > 0.5, F.col("root")).otherwise(-1))
+    owners = classes.groupBy("band", "owner").agg(F.ceil(F.sum("load")).alias("parts"))
+    totals = owners.groupBy("band").agg(F.sum("parts").alias("total"))
+    others = owners.join(totals, "band").select(
+        "band", "total", F.col("owner").alias("other"), F.explode(F.expr("sequence(0L, parts - 1)")).alias("other_part")
+    )
+    members = mixed.join(classes.select("band", "root", "owner"), ["band", "root"]).join(owners, ["band", "owner"])
+    mine, other = F.struct("owner", "part"), F.struct(F.col("other").alias("owner"), F.col("other_part").alias("part"))
+    return materialize_table(
+        members.withColumn("part", F.pmod(F.xxhash64("row"), F.col("parts")))
+        .join(others, "band")
+        .where((F.col("total") == 1) | ((mine != other) & ((F.col("owner") != F.col("other")) | (F.col("owner") == -1))))
+        .groupBy("band", F.least(mine, other), F.greatest(mine, other))
+        .agg(F.array_sort(F.collect_list("row")).alias("rows"))
+        .select(F.xxhash64("rows").alias("block"), "rows")
+        .distinct(),
+        "meeting-blocks",
     )
-    return pairs.union(linked).distinct()
 
 
 def _contested(sketches: np.ndarray, sizes: np.ndarray, roots: np.ndarray, threshold: float) -> np.ndarray:
@@ -216,7 +217,7 @@ def joining_links(blocks: DataFrame, bags: DataFrame, signed: DataFrame, roots:
         return pa.array(result, pa.list_(pa.int64()))
 
     @F.arrow_udf(LINKS)
-    def join_classes(members: pa.Array) -> pa.Array:
+    def compare(members: pa.Array) -> pa.Array:
         links = []
         for group in members:
             rows, root = (group.values.field(x).to_numpy(zero_copy_only=False) for x in ("row", "root"))
@@ -226,13 +227,9 @@ def joining_links(blocks: DataFrame, bags: DataFrame, signed: DataFrame, roots:
 
     labelled = bags.select("row", "sketch", "size").join(roots, F.col("row") == F.col("node"), "left")
     labelled = labelled.select("row", "sketch", "size", F.coalesce("root", "row").alias("root"))
-    members = blocks.where("size(rows) > 2").select("block", F.explode("rows").alias("row"))
-    mixed = (
-        members.join(labelled.select("row", "root"), "row").groupBy("block").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a < b")
-    )
+    members = blocks.select("block", F.explode("rows").alias("row"))
     doubtful = (
-        members.join(mixed.select("block"), "block")
-        .join(labelled, "row")
+        members.join(labelled, "row")
         .groupBy("block")
         .agg(contested(F.collect_list(F.struct("row", "sketch", "size", "root"))).alias("rows"))
         .select(F.array_sort("rows").alias("rows"))
@@ -244,7 +241,7 @@ def joining_links(blocks: DataFrame, bags: DataFrame, signed: DataFrame, roots:
         .join(labelled.select("row", "root"), "row")
         .join(signed.select("row", "grams"), "row")
         .groupBy("block")
-        .agg(join_classes(F.collect_list(F.struct("row", "root", "grams"))).alias("links"))
+        .agg(compare(F.collect_list(F.struct("row", "root", "grams"))).alias("links"))
         .select(F.inline("links"))
         .distinct()
     )
@@ -278,6 +275,11 @@ def verified_links(links: DataFrame, signed: DataFrame, threshold: float = THRES
     )
 
 
+def join_classes(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """The classes (``node``, ``root``) that result when ``links`` (``a``, ``b``) join those of ``roots``."""
+    return connected_components(roots.toDF("a", "b").union(links.select("a", "b")))
+
+
 def near_copies(signed: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """One row per row of :func:`bag_signatures` with the class of near copies it belongs to.
 
@@ -293,11 +295,20 @@ def near_copies(signed: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         .select("bag", "one.*", "first", "n"),
         "bags",
     )
-    blocks = meetings(bags)
-    links = materialize_table(candidate_links(blocks, bags, threshold), "links")
-    roots = connected_components(verified_links(links, signed, threshold).select("a", "b"))
-    joining = joining_links(blocks, bags, signed, roots, threshold)
-    roots = connected_components(roots.toDF("a", "b").union(joining))
+    meetings = bags.select("row", "size", F.explode("bands").alias("band"))
+    links = materialize_table(plausible_links(star_links(meetings, F.col("row")), bags, threshold), "links")
+    # One link for each row first: once these are joined, few others still connect different classes.
+    first = links.groupBy("b").agg(F.min("a").alias("a"))
+    roots = connected_components(verified_links(first, signed, threshold).select("a", "b"))
+    roots = join_classes(roots, verified_links(between_classes(links, roots), signed, threshold))
+    mixed = mixed_meetings(meetings, roots)
+    sizes = mixed.groupBy("band").agg(F.count("*").alias("n"))
+    met = mixed.join(sizes, "band").groupBy("row").agg(F.sum("n").alias("met"))
+    links = star_links(mixed.join(met, "row"), F.struct(-F.col("met"), "row"))
+    links = plausible_links(between_classes(links, roots), bags, threshold)
+    roots = join_classes(roots, verified_links(links, signed, threshold))
+    blocks = meeting_blocks(mixed_meetings(mixed, roots))
+    roots = join_classes(roots, joining_links(blocks, bags, signed, roots, threshold))
     rooted = bags.join(roots, F.col("row") == F.col("node"), "left").select(
         "bag", "first", "n", F.coalesce("root", "row").alias("root")
     )
@@ -324,4 +335,5 @@ def drop_near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", th
     gone = gone.alias("g").join(
         kept.alias("k"), F.col("g.near_id").eqNullSafe(F.col("k.near_id")) & (F.col("g.near_hash") == F.col("k.near_hash")), "left_anti"
     )
-    return docs.join(gone, same, "left_anti")
+    # While the dropped keys are few, the texts need not be shuffled.
+    return docs.join(sized_side(gone), same, "left_anti")
