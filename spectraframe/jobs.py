@@ -18,6 +18,7 @@ from .operators.chromatograms import (
     eic_summary as _eic_summary,
     eic_summary_flat as _eic_summary_flat,
     eics_from_peaks,
+    quantify_traces as _quantify_traces,
     trace_picks as _trace_picks,
 )
 from .operators.labels import mz_labels as _mz_labels
@@ -456,6 +457,34 @@ def uploaded_file_report(spark, tables_dir):
     return upload_report(open_uploads(uploaded_files(spark, tables_dir)))
 
 
+def run_dumps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files saved by the original desktop tool, with their bytes."""
+    return spark.read.schema("file_path string, content binary").parquet(_path(tables_dir, "run_dumps"))
+
+
+def read_bincode_runs(spark, tables_dir):
+    """Every scan of the files in the original tool's binary form."""
+    return ingest.read_dumps(run_dumps(spark, tables_dir), new_folder(spark, "dumped-scans"))
+
+
+def load_run_folders(spark, tables_dir):
+    """Load uploaded files and binary dumps into one scans table; returns the files and lines that were lost."""
+    folder = new_folder(spark, "run-folders")
+    files = uploaded_files(spark, tables_dir).select("file_path", "content").union(run_dumps(spark, tables_dir))
+    return ingest.load_run_folders(files, f"{folder}/scans", f"{folder}/lost")
+
+
+def export_runs_binary(spark, tables_dir):
+    """Every landed run file in the original tool's binary form, with its bytes."""
+    found = _conform_scans(imports(spark, tables_dir), keep_source=True)
+    return ingest.export_dumps(found, new_folder(spark, "binary-runs"))
+
+
+def quantify_traces(spark, tables_dir):
+    """The main peak of every recorded chromatogram: apex, extent and area."""
+    return _quantify_traces(trace_imports(spark, tables_dir))
+
+
 def replace_redelivered_files(spark, tables_dir):
     """The scans table with only the latest delivery of each run file."""
     return ingest.replace_redelivered_files(imports(spark, tables_dir), new_folder(spark, "latest-scans"))

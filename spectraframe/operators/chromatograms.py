@@ -144,6 +144,41 @@ def clean_traces(traces: DataFrame) -> DataFrame:
     return traces.select(*keep, F.sort_array(kept).alias("eic"))
 
 
+#: A peak ends where the signal falls below this part of its highest one.
+PEAK_EDGE = 10
+
+
+def quantify_traces(traces: DataFrame) -> DataFrame:
+    """The main peak of each recorded chromatogram: ``apex_ms``, ``apex_signal``, ``start_ms``, ``end_ms``, ``area``.
+
+    The apex is the first of the highest points.  The peak reaches from it to both sides
+    as long as no signal is below a tenth of the apex's.  ``area`` lies under the straight
+    lines between the peak's points, in signal times seconds.  Traces without points have
+    null measures; repeated traces stay separate.
+    """
+    cleaned = clean_traces(traces).withColumn("apex_signal", F.expr("array_max(eic.signal)"))
+    cleaned = cleaned.withColumn("apex", F.expr("array_position(eic.signal, apex_signal)"))
+    # Places, from 1, of the points too low to belong to the peak.
+    places = F.transform("eic", lambda p, i: F.when(p["signal"].cast("bigint") * PEAK_EDGE < F.col("apex_signal"), i + 1))
+    low = cleaned.withColumn("low", places)
+    first = F.coalesce(F.array_max(F.filter("low", lambda i: i < F.col("apex"))), F.lit(0)) + 1
+    last = F.coalesce(F.array_min(F.filter("low", lambda i: i > F.col("apex"))), F.size("eic") + 1) - 1
+    peak = low.withColumn("peak", F.slice("eic", first, last - first + 1))
+    # Twice the area between each point and the one before it, in whole numbers.
+    strips = F.expr(
+        "transform(peak, (p, i) -> if(i = 0, 0L, (cast(p.rt_ms as bigint) - peak[i - 1].rt_ms) * (cast(p.signal as bigint) + peak[i - 1].signal)))"
+    )
+    return peak.select(
+        "run_id",
+        "mz",
+        F.try_element_at("eic", F.col("apex").cast("int")).getField("rt_ms").alias("apex_ms"),
+        "apex_signal",
+        F.expr("array_min(peak.rt_ms)").alias("start_ms"),
+        F.expr("array_max(peak.rt_ms)").alias("end_ms"),
+        F.when(F.size("eic") > 0, F.aggregate(strips, F.lit(0).cast("bigint"), lambda total, strip: total + strip) / 2000).alias("area"),
+    )
+
+
 def trace_picks(
     traces: DataFrame, picks: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:

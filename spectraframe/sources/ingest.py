@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import time
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,8 @@ from ..plans.views import view_scans_by_time
 from ..plans.workspace import materialize, materialize_table
 from ..schema import EICS, SCANS, SOURCED_SCANS, conform_scans
 from .readers import rejected_files
-from .uploads import open_uploads, upload_report, uploaded_scans
+from .dumps import write_dump
+from .uploads import lost_parts, open_any, open_dump, open_uploads, upload_report, uploaded_scans
 from .writers import assert_same_rows, read_partitioned, write_partitioned
 
 
@@ -216,6 +219,49 @@ def open_run_files(files: DataFrame, table_path: str, report_path: str) -> DataF
     return files.sparkSession.read.schema(scans.schema).parquet(table_path)
 
 
+def read_dumps(files: DataFrame, table_path: str) -> DataFrame:
+    """Store the scans of files in the original tool's binary form (``file_path``, ``content``).
+
+    Damaged files give no scans and never stop the job.
+    """
+    scans = uploaded_scans(open_uploads(files, open_dump))
+    scans.write.mode("overwrite").parquet(table_path)
+    return files.sparkSession.read.schema(scans.schema).parquet(table_path)
+
+
+def load_run_folders(files: DataFrame, table_path: str, lost_path: str) -> DataFrame:
+    """Store the scans of run ``files`` of all formats (``file_path``, ``content``) in one table, and what was lost in another.
+
+    Returns the stored losses: each file that gave no scan, and each damaged line of the
+    others with its number and bytes, so that it can be mended and loaded again.
+    """
+    opened = materialize_table(open_uploads(files, open_any), "opened-files")
+    uploaded_scans(opened).write.mode("overwrite").parquet(table_path)
+    lost = lost_parts(opened)
+    lost.write.mode("overwrite").parquet(lost_path)
+    return files.sparkSession.read.schema(lost.schema).parquet(lost_path)
+
+
+def export_dumps(scans: DataFrame, table_path: str) -> DataFrame:
+    """Save the scans of each ``source_file`` in the original tool's binary form.
+
+    One row per file: ``file_path``, ``scans``, ``size_bytes`` and ``content``, the file's
+    bytes, with its scans in time order, those without a time first.  A file is one value,
+    so its scans have to fit into a task.
+    """
+
+    def save(rows: pa.Table) -> pa.Table:
+        order = pc.sort_indices(rows, [("rt_ms", "ascending")], null_placement="at_start")
+        rows = rows.take(order).combine_chunks()
+        content = write_dump(*(pa.concat_arrays(rows[name].chunks) for name in ("rt_ms", "spectrum")))
+        return pa.table({"file_path": rows["source_file"][:1], "scans": [len(rows)], "size_bytes": [len(content)], "content": [content]})
+
+    schema = "file_path string, scans bigint, size_bytes bigint, content binary"
+    files = scans.select("source_file", "rt_ms", "spectrum").groupBy("source_file").applyInArrow(save, schema)
+    files.write.mode("overwrite").parquet(table_path)
+    return scans.sparkSession.read.schema(schema).parquet(table_path)
+
+
 def latest_deliveries(scans: DataFrame) -> DataFrame:
     """Scans without those of files that were delivered again later; needs ``source_file``."""
     path = F.col("source_file")
