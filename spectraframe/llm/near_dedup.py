@@ -109,8 +109,12 @@ def _sketch_matrix(members: pa.StructArray) -> np.ndarray:
 
 
 def star_links(meetings: DataFrame, rank: Column) -> DataFrame:
-    """Distinct links (``a``, ``b``) of each row to the first one by ``rank`` in each of its ``meetings`` (``band``, ``row``)."""
-    first = meetings.groupBy("band").agg(F.min_by("row", rank).alias("first"), F.count("*").alias("n")).where("n > 1")
+    """Distinct links (``a``, ``b``) of each row to the first one in each of its ``meetings`` (``band``, ``row``).
+
+    ``rank`` is a struct that orders the rows and has a field ``row``.
+    """
+    first = meetings.groupBy("band").agg(F.min(rank).alias("best"), F.count("*").alias("n")).where("n > 1")
+    first = sized_side(first.select("band", F.col("best.row").alias("first")))
     linked = meetings.select("band", "row").join(first, "band").where("row <> first")
     return linked.select(F.least("row", "first").alias("a"), F.greatest("row", "first").alias("b")).distinct()
 
@@ -136,10 +140,11 @@ def between_classes(links: DataFrame, roots: DataFrame) -> DataFrame:
 
 def mixed_meetings(meetings: DataFrame, roots: DataFrame) -> DataFrame:
     """Meetings of more than two rows that hold several classes by ``roots``: ``band``, ``row``, ``size`` and ``root``."""
-    labelled = meetings.select("band", "row", "size").join(roots, F.col("row") == F.col("node"), "left")
+    labelled = meetings.select("band", "row", "size").join(sized_side(roots), F.col("row") == F.col("node"), "left")
     labelled = labelled.select("band", "row", "size", F.coalesce("root", "row").alias("root"))
     several = labelled.groupBy("band").agg(F.count("*").alias("n"), F.min("root").alias("a"), F.max("root").alias("b"))
-    return materialize_table(labelled.join(several.where("n > 2 and a < b"), "band", "left_semi"), "mixed-meetings")
+    several = sized_side(several.where("n > 2 and a < b").select("band"))
+    return materialize_table(labelled.join(several, "band", "left_semi"), "mixed-meetings")
 
 
 def meeting_blocks(mixed: DataFrame) -> DataFrame:
@@ -236,10 +241,10 @@ def joining_links(blocks: DataFrame, bags: DataFrame, signed: DataFrame, roots:
         .where("size(rows) > 1")
         .distinct()
     )
+    named = doubtful.select(F.xxhash64("rows").alias("block"), F.explode("rows").alias("row"))
     return (
-        doubtful.select(F.xxhash64("rows").alias("block"), F.explode("rows").alias("row"))
-        .join(labelled.select("row", "root"), "row")
-        .join(signed.select("row", "grams"), "row")
+        signed.select("row", "grams")
+        .join(sized_side(named.join(labelled.select("row", "root"), "row")), "row")
         .groupBy("block")
         .agg(compare(F.collect_list(F.struct("row", "root", "grams"))).alias("links"))
         .select(F.inline("links"))
@@ -266,9 +271,11 @@ def verified_links(links: DataFrame, signed: DataFrame, threshold: float = THRES
     def similarity(bags: pa.Array) -> pa.Array:
         return pa.array(_similarities(bags), pa.float64())
 
+    # While the links are few, only the bags that they name are shuffled.
+    ends = sized_side(links.select("a", "b", F.explode(F.array("a", "b")).alias("row")))
     return (
-        links.select("a", "b", F.explode(F.array("a", "b")).alias("row"))
-        .join(signed.select("row", "grams"), "row")
+        signed.select("row", "grams")
+        .join(ends, "row")
         .groupBy("a", "b")
         .agg(similarity(F.collect_list("grams")).alias("similarity"))
         .where(F.col("similarity") >= threshold)
@@ -296,7 +303,7 @@ def near_copies(signed: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         "bags",
     )
     meetings = bags.select("row", "size", F.explode("bands").alias("band"))
-    links = materialize_table(plausible_links(star_links(meetings, F.col("row")), bags, threshold), "links")
+    links = materialize_table(plausible_links(star_links(meetings, F.struct("row")), bags, threshold), "links")
     # One link for each row first: once these are joined, few others still connect different classes.
     first = links.groupBy("b").agg(F.min("a").alias("a"))
     roots = connected_components(verified_links(first, signed, threshold).select("a", "b"))
