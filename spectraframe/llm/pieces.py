@@ -32,8 +32,8 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"  # how the model writes a space
 REMEMBERED_CHARS = 40  # longest segment kept in the memory of encoded segments
-REMEMBERED_SEGMENTS = 400_000  # entries per Python worker, about 80 MB
-REMEMBERED_PAIRS = 400_000
+REMEMBERED_SEGMENTS = 800_000  # entries per Python worker, about 160 MB
+REMEMBERED_PAIRS = 800_000
 SLICE_CHARS = 1_000_000  # characters encoded at a time, bounds temporary objects
 
 
