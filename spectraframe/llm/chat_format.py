@@ -11,6 +11,7 @@ sequence of states (Viterbi) gives the turns.
 from __future__ import annotations
 
 import re
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ NAMES = {
 NEXT_SPEAKER = {"system": (0.02, 0.93, 0.05), "user": (0.01, 0.09, 0.9), "assistant": (0.01, 0.94, 0.05)}
 FIRST_SPEAKER = (0.3, 0.65, 0.05)
 LINE_KINDS = 16  # eight lengths, with and without a question mark at the end
+SURE, DOUBT = 14.0, 2.0  # log-odds by which a speaker mark counts, trusted and not
 CHUNK = 500  # rows of a conversation that are read at once
 CONTEXT = 50  # rows around a chunk that are read with it
 
@@ -42,14 +44,33 @@ def _line_kind(line: str) -> int:
     return min(7, len(line).bit_length() // 2 + (len(line) > 300)) * 2 + line.rstrip().endswith("?")
 
 
-def _lines(role: str | None, text: str | None) -> list[tuple[int, bool, int, str]]:
-    """Speaker mark (-1: none), whether it starts the row, kind and text of each line."""
-    result = []
+class _Line(NamedTuple):
+    """A line of a row, with the speaker mark it may start with."""
+
+    named: int  # the role that a mark or the row names, -1 for none
+    trust: float  # how much a state that does not start this role's turn loses
+    starts_row: bool
+    kind: int
+    mark: str
+    words: str
+
+
+def _lines(role: str | None, text: str | None) -> list[_Line]:
+    """The lines of a row.
+
+    In a row whose speaker is known, words such as ``Model:`` are mostly ordinary text, so
+    only marks in brackets are trusted there.
+    """
+    speaker, result = _role_of.get((role or "").strip().lower(), -1), []
     for i, line in enumerate((text or "").split("\n")):
-        named = _role_of.get((role or "").strip().lower(), -1) if i == 0 else -1
-        if named < 0 and (found := _mark.match(line)):
-            named, line = _role_of[found[1].lower()], line[found.end() :]
-        result.append((named, i == 0, _line_kind(line), line))
+        if i == 0 and speaker >= 0:
+            result.append(_Line(speaker, SURE, True, _line_kind(line), "", line))
+        elif found := _mark.match(line):
+            plain = speaker >= 0 and found[0].lstrip()[0] not in "<["
+            mark, words = found[0], line[found.end() :]
+            result.append(_Line(_role_of[found[1].lower()], DOUBT if plain else SURE, i == 0, _line_kind(words), mark, words))
+        else:
+            result.append(_Line(-1, 0.0, i == 0, _line_kind(line), "", line))
     return result
 
 
@@ -63,19 +84,19 @@ def _transitions() -> np.ndarray:
     return np.log(table)
 
 
-def _states(lines: list[tuple[int, bool, int, str]], kinds: np.ndarray) -> list[int]:
+def _states(lines: list[_Line], kinds: np.ndarray) -> list[int]:
     """The most probable states of the lines (Viterbi)."""
     moves = _transitions()
     score = np.log(np.array([*FIRST_SPEAKER, 1e-12, 1e-12, 1e-12]))
     back = []
-    for i, (named, starts_row, kind, _) in enumerate(lines):
+    for i, (named, trust, starts_row, kind, _, _) in enumerate(lines):
         if i:
             ways = score[:, None] + moves
             back.append(ways.argmax(axis=0))
             score = ways.max(axis=0)
         seen = np.tile(kinds[:, kind], 2)
         # A mark nearly always starts its role's turn; most turns start with a row.
-        seen = seen + (np.where(np.arange(6) == named, 0.0, -14.0) if named >= 0 else np.repeat([-1.0, 0.0], 3))
+        seen = seen + (np.where(np.arange(6) == named, 0.0, -trust) if named >= 0 else np.repeat([-1.0, 0.0], 3))
         score = score + seen + np.repeat([-0.2, -3.0] if starts_row else [-4.0, -0.1], 3)
     states = [int(score.argmax())]
     for way in reversed(back):
@@ -101,7 +122,10 @@ def _line_kind_odds(turns: DataFrame, role: str, text: str) -> np.ndarray:
 def format_chats(
     turns: DataFrame, conversation: str = "conv_id", position: str = "turn", role: str = "role", text: str = "text"
 ) -> DataFrame:
-    """The turns of each transcript as ``conversation``, ``position``, ``piece``, ``role``, ``text``, ``rendered``.
+    """The turns of each transcript as ``conversation``, ``position``, ``piece``, ``role``, ``mark``, ``text``, ``rendered``.
+
+    No word is lost: ``mark`` is the speaker mark that was taken off the text, and a row's
+    pieces, each with its mark before its text, joined by line ends give back its text.
 
     Usually a row is one turn.  A row that holds several gives several pieces, numbered
     from 0.  A row that goes on with the turn before it has ``continued`` set and no
@@ -111,6 +135,8 @@ def format_chats(
     Null and empty texts are turns without words.  Rows with a null conversation form one
     transcript.  Conversations of more than ``CHUNK`` rows are numbered row by row and read
     in chunks that overlap, so none has to fit into one task, whatever its positions are.
+    Repeated rows are turns of their own.  Further input columns are not returned.  An empty
+    table gives no rows.
     """
     odds = _line_kind_odds(turns, role, text)
     rows = turns.select(
@@ -130,7 +156,7 @@ def format_chats(
         .agg(F.array_sort(F.collect_list("row")).alias("rows"))
     )
 
-    @F.arrow_udf("array<struct<turn: bigint, piece: int, role: string, continued: boolean, text: string>>")
+    @F.arrow_udf("array<struct<turn: bigint, piece: int, role: string, continued: boolean, mark: string, text: string>>")
     def parse(numbers: pa.Array, rows: pa.Array) -> pa.Array:
         result = []
         for chunk, group in zip(numbers.to_pylist(), rows):
@@ -140,15 +166,17 @@ def format_chats(
             pieces = []
             for x, part in zip(group, lines):
                 found = []
-                for named, starts_row, _, line in part:
+                for line in part:
                     state = next(states)
-                    if starts_row or state < 3:
-                        found.append((state, []))
-                    found[-1][1].append(line)
+                    # Only a mark that really starts a turn is taken off the text.
+                    mark = line.mark if state == line.named else ""
+                    if line.starts_row or state < 3:
+                        found.append((state, mark, []))
+                    found[-1][2].append(line.words if mark else line.mark + line.words)
                 if x["place"] // CHUNK == chunk:
                     pieces += [
-                        {"turn": x["turn"], "piece": i, "role": ROLES[state % 3], "continued": state >= 3, "text": "\n".join(words)}
-                        for i, (state, words) in enumerate(found)
+                        {"turn": x["turn"], "piece": i, "role": ROLES[state % 3], "continued": state >= 3, "mark": mark, "text": "\n".join(words)}
+                        for i, (state, mark, words) in enumerate(found)
                     ]
             result.append(pieces)
         return pa.array(result, PIECES)
@@ -162,5 +190,5 @@ def format_chats(
 
 
 PIECES = pa.list_(
-    pa.struct([("turn", pa.int64()), ("piece", pa.int32()), ("role", pa.string()), ("continued", pa.bool_()), ("text", pa.string())])
+    pa.struct([("turn", pa.int64()), ("piece", pa.int32()), ("role", pa.string()), ("continued", pa.bool_()), ("mark", pa.string()), ("text", pa.string())])
 )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = frozenset("script style head title template noscript iframe object svg datalist".split())
+HIDDEN = frozenset("script style head title template noscript iframe object datalist desc defs metadata symbol".split())
 #: What a head can hold; anything else ends it, as its own end tag and the body's start tag may be left out.
 IN_HEAD = frozenset("base basefont bgsound link meta title noscript noframes script style template".split())
 #: Blank lines around an element: 1 sets it on lines of its own, 2 adds an empty line.
@@ -39,6 +39,8 @@ IMPLIED_ENDS = {
     "option": ({"option"}, {"select"}),
     "body": ({"head"}, {"html"}),
 }
+WIDEST = 60  # signs up to which a cell widens its column
+MOST_PADDING = 8  # how many times longer than its text an aligned table may be
 _not_shown = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I).search
 _line_starts = re.compile(r"(?<=\n)(?=[^\n])")
 _spaces = re.compile(r"[ \t\n\r\f]+")
@@ -77,7 +79,7 @@ class _Page(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.flow = _Flow()
-        # Open elements: tag, whether it is hidden, the flow around it, and its rows or item count.
+        # Open elements: tag, whether it is hidden, the flow around it, and its rows, cells, spans or item count.
         self.open: list[tuple[str, bool, _Flow, list]] = []
         self.hidden = self.preformatted = 0
 
@@ -98,7 +100,8 @@ class _Page(HTMLParser):
             return
         values = dict(attrs)
         hidden = tag in HIDDEN or "hidden" in values or bool(_not_shown(values.get("style") or ""))
-        self.open.append((tag, hidden, self.flow, []))
+        spans = [_span(values.get("colspan"), 1_000), _span(values.get("rowspan"), 65_534)] if tag in ("td", "th") else []
+        self.open.append((tag, hidden, self.flow, spans))
         self.hidden += hidden
         self.preformatted += tag == "pre"
         if tag in BLOCKS:
@@ -152,9 +155,9 @@ class _Page(HTMLParser):
             elif tag in ("td", "th"):
                 row = self._nearest("tr", "table")
                 if row and row[0] == "table":  # a cell without a row
-                    row[3].append([text])
+                    row[3].append([(text, *rows)])
                 elif row:
-                    row[3].append(text)
+                    row[3].append((text, *rows))
                 else:
                     around.write(text, keep_spaces=True)
             else:  # a table or its caption
@@ -179,19 +182,51 @@ class _Page(HTMLParser):
         return self.flow.text()
 
 
-def _aligned(rows: list[list[str]]) -> str:
-    """Rows of cells as lines whose columns start at the same place; cells of several lines keep them."""
-    lines, widths = [], []
-    for row in rows:
-        for i, cell in enumerate(row):
-            width = max(map(len, cell.split("\n")))
-            widths[i : i + 1] = [max([width, *widths[i : i + 1]])]
+def _span(value: str | None, most: int) -> int:
+    """How many columns or rows a cell takes; 0 means all that follow."""
+    number = int(value) if value and value.strip().isdecimal() and len(value) < 9 else 1
+    return min(number or most, most)
+
+
+def _placed(rows: list[list[tuple[str, int, int]]]) -> list[dict[int, list[str]]]:
+    """The lines of each row's cells by column, after the cells that reach into the row from above or before."""
+    taken, placed = {}, []
     for row in rows:
-        cells = [cell.split("\n") for cell in row]
-        for k in range(max(map(len, cells), default=0)):
-            line = [(cell[k] if k < len(cell) else "").ljust(widths[i]) for i, cell in enumerate(cells)]
-            lines.append("  ".join(line).rstrip())
-    return "\n".join(line for line in lines if line)
+        column, cells = 0, {}
+        for text, wide, high in row:
+            while taken.get(column):
+                column += 1
+            cells[column] = text.split("\n")
+            taken.update(dict.fromkeys(range(column, column + wide), high))
+            column += wide
+        taken = {column: left - 1 for column, left in taken.items() if left > 1}
+        placed.append(cells)
+    # Columns in which no cell starts take no room.
+    numbers = {column: i for i, column in enumerate(sorted({column for cells in placed for column in cells}))}
+    return [{numbers[column]: lines for column, lines in cells.items()} for cells in placed]
+
+
+def _aligned(rows: list[list[tuple[str, int, int]]]) -> str:
+    """Rows of cells (text, columns and rows they take) as lines whose columns start at the same place.
+
+    Cells of several lines keep them.  A cell wider than ``WIDEST`` pushes the rest of its own
+    line only, and a table that would be mostly padding is written without any.
+    """
+    placed = _placed(rows)
+    widths = [0] * (max((max(cells, default=-1) for cells in placed), default=-1) + 1)
+    for cells in placed:
+        for i, lines in cells.items():
+            widths[i] = max(widths[i], *(len(line) for line in lines if len(line) <= WIDEST), 0)
+    heights = [max(map(len, cells.values()), default=0) for cells in placed]
+    length = sum(len(text) for row in rows for text, _, _ in row)
+    if sum(heights) * (sum(widths) + 2 * len(widths)) > MOST_PADDING * (length + 1_000):
+        return "\n".join(filter(None, ("  ".join(text for text, _, _ in row if text) for row in rows)))
+    written = []
+    for cells, height in zip(placed, heights):
+        for k in range(height):
+            line = [(cells[i][k] if i in cells and k < len(cells[i]) else "").ljust(width) for i, width in enumerate(widths)]
+            written.append("  ".join(line).rstrip())
+    return "\n".join(line for line in written if line)
 
 
 def render_html(html: str) -> str:
@@ -205,7 +240,7 @@ def extract_text(pages: DataFrame, html: str = "html", text: str = "text") -> Da
     """Add the visible text of each whole page; null or empty pages give an empty text.
 
     Broken markup is read as far as it goes.  An input column named as ``text`` is
-    replaced, all others stay.
+    replaced, all others stay, and so do repeated rows.  An empty table gives an empty table.
     """
 
     @F.arrow_udf("string")

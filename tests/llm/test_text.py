@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import re
 import zlib
@@ -103,6 +104,25 @@ def test_rows_outside_a_table_keep_their_cells():
     assert render_html("<div>a<tr><td>b<td>c</tr>d</div>") == "a\nb  c\nd"
 
 
+def test_cells_that_span_columns_and_rows():
+    page = "<table><tr><th colspan=2>name<th>age<tr><td rowspan=2>a<td>b<td>1<tr><td>cc<td>2</table>"
+    assert render_html(page) == "name      age\na     b   1\n      cc  2"
+    assert render_html("<table><tr><td colspan=0>x<td colspan=z rowspan=999999999999>y</table>") == "x  y"
+
+
+def test_padding_is_bounded_and_text_is_kept():
+    wide = "<table>" + "<tr><td>a<td>b" * 2_000 + f"<tr><td>{'x' * 20_000}<td>c</table>"
+    text = render_html(wide)
+    assert len(text) < 2 * len(wide) and text.endswith("x  c") and text.startswith("a")
+    tall = "<table><tr>" + "<td>a" * 100 + "<td>" + "b<br>" * 10_000 + "</table>"
+    text = render_html(tall)
+    assert len(text) < 2 * len(tall) and text.count("b") == 10_000 and text.count("a") == 100
+
+
+def test_text_in_drawings_is_shown():
+    assert render_html("<svg><title>no</title><defs><text>no</text></defs><text>shown</text></svg>") == "shown"
+
+
 def test_broken_and_empty_pages(spark):
     pages = ["", None, "<", "</p></div>x", "<table><td>cell", "<li>item", "<p" * 50, "<div>" * 5_000 + "deep", "&#x; &bogus; a<b"]
     rows = extract_text(spark.createDataFrame([(p, 1) for p in pages], "html string, text int")).collect()
@@ -169,3 +189,39 @@ def test_rows_that_share_a_turn_are_read_in_several_tasks(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sorted(((r.conv_id, r.turn, r.role, r.text) for r in rows), key=str) == sorted(turns, key=str)
     assert len({r.task for r in rows}) > 2
+
+
+def test_no_word_of_a_chat_is_lost(spark):
+    # Chat turns made up for the test: answers that hold words like speaker marks, and rows of several turns.
+    answer = "The car:\nModel: Ford T\nSystem: four strokes\nfast"
+    turns = [
+        (1, 0, "user", "Which car?"), (1, 1, "assistant", answer), (1, 2, "user", "User: me"),
+        (2, 0, None, "Human: hi\n\nAI:  hello \n bye"), (2, 1, "", "<|user|> ok\n[assistant] yes"), (3, 0, "user", "a\n<|assistant|>b"),
+        (4, 0, None, None), (5, 0, "user", "x " * 200_000),
+    ]
+    rows = chat_format.format_chats(spark.createDataFrame(turns, "conv_id int, turn int, role string, text string")).collect()
+    for conv, turn, _, text in turns:
+        mine = sorted((r.piece, r.mark + r.text) for r in rows if (r.conv_id, r.turn) == (conv, turn))
+        assert "\n".join(x for _, x in mine) == (text or "")
+    assert [(r.role, r.text) for r in rows if (r.conv_id, r.turn) == (1, 1)] == [("assistant", answer)]
+    assert sorted((r.piece, r.role) for r in rows if (r.conv_id, r.turn) == (3, 0)) == [(0, "user"), (1, "assistant")]
+    empty = spark.createDataFrame([], "conv_id int, turn int, role string, text string")
+    assert chat_format.format_chats(empty).count() == 0
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.sampled_from(["user: a", "b?", "Model: c", "", "long " * 80]), min_size=1, max_size=5), st.sampled_from([None, "user", "assistant"]))
+def test_states_are_the_most_probable_ones(texts, role):
+    """Viterbi against trying all sequences of states."""
+    kinds = np.log(np.random.default_rng(2).dirichlet(np.ones(chat_format.LINE_KINDS), 3))
+    lines, moves = chat_format._lines(role, "\n".join(texts)), chat_format._transitions()
+
+    def score(states):
+        total = np.log([*chat_format.FIRST_SPEAKER, 1e-12, 1e-12, 1e-12])[states[0]] + sum(moves[a, b] for a, b in zip(states, states[1:]))
+        for line, state in zip(lines, states):
+            mark = (0 if state == line.named else -line.trust) if line.named >= 0 else (-1.0 if state < 3 else 0.0)
+            total += kinds[state % 3, line.kind] + mark + ((-0.2, -3.0) if line.starts_row else (-4.0, -0.1))[state >= 3]
+        return total
+
+    best = max(map(score, itertools.product(range(6), repeat=len(lines))))
+    assert np.isclose(score(chat_format._states(lines, kinds)), best)
