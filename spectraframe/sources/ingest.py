@@ -23,7 +23,7 @@ from ..schema import EICS, SCANS, SOURCED_SCANS, conform_scans
 from .readers import rejected_files
 from .dumps import write_dump
 from .uploads import lost_parts, open_any, open_dump, open_uploads, upload_report, uploaded_scans
-from .writers import assert_same_rows, read_partitioned, write_partitioned
+from .writers import assert_same_rows, mark_empty_keys, path_exists, read_partitioned, write_partitioned
 
 
 # A file under REDELIVERED replaces the file of the same name under LANDING.
@@ -92,13 +92,13 @@ def _file_key(path_col) -> F.Column:
 
 def merged_paths(spark: SparkSession, log_path: str) -> DataFrame:
     """Paths already merged, from the durable merge log (empty when it does not exist yet)."""
-    if not _exists(spark, log_path):
+    if not path_exists(spark, log_path):
         return spark.createDataFrame([], "file_path string")
     return spark.read.parquet(log_path).select("file_path").distinct()
 
 
 def _next_batch_no(spark: SparkSession, log_path: str) -> int:
-    if not _exists(spark, log_path):
+    if not path_exists(spark, log_path):
         return 0
     last = spark.read.parquet(log_path).agg(F.max("batch_no")).first()[0]
     return 0 if last is None else int(last) + 1
@@ -117,7 +117,7 @@ def merge_batch(imports: DataFrame, batch: DataFrame, table_path: str, log_path:
     rows = imports.join(batch.select("file_path"), "file_path", "left_semi")
     scans = conform_scans(rows, keep_source=True).withColumn(FILE_KEY, _file_key(F.col("source_file")))
     (
-        scans.hint("rebalance", "run_id", FILE_KEY)
+        mark_empty_keys(scans).hint("rebalance", "run_id", FILE_KEY)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_id", FILE_KEY)
@@ -173,16 +173,9 @@ def merge_new_files(
     return done
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def read_merged(spark: SparkSession, table_path: str, log_path: str) -> DataFrame:
     """The merged scans: of each file the rows of its latest merge, without the file-key folders."""
-    if not _exists(spark, table_path) or not _exists(spark, log_path):
+    if not path_exists(spark, table_path) or not path_exists(spark, log_path):
         return spark.createDataFrame([], SOURCED_SCANS)
     log = spark.read.parquet(log_path)
     latest = log.groupBy("file_path").agg(F.max("merged_at").alias("merged_at"))

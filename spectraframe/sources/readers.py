@@ -41,10 +41,13 @@ def read_run_files(
 
 
 def read_imports(spark: SparkSession, path: str) -> DataFrame:
-    """A stored table of imported scan rows (one row per scan read from a run file)."""
-    df = spark.read.schema(IMPORTS).parquet(path)
-    check_imports(df)
-    return df
+    """A stored table of imported scan rows (one row per scan read from a run file).
+
+    The types that the files really have are checked first; a table with other ones
+    raises :class:`~spectraframe.schema.SchemaError` before any row is read.
+    """
+    check_imports(spark.read.parquet(path))
+    return spark.read.schema(IMPORTS).parquet(path)
 
 
 def read_run_listing(spark: SparkSession, path: str) -> DataFrame:

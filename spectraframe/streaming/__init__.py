@@ -28,6 +28,7 @@ from ..operators.scans import explode_peaks, scale_spectrum, scan_summary
 from ..functions import signal_total
 from ..plans.joins import measure_side
 from ..schema import IMPORTS, RUN_FILES, SCANS, SOURCED_SCANS, conform_scans
+from ..sources.writers import EMPTY_KEY, mark_empty_keys, restore_empty_keys
 
 DEFAULT_FILES_PER_TRIGGER = 4
 
@@ -57,6 +58,7 @@ def landed_listing(spark: SparkSession, listing: str, files_per_trigger: int = D
 
 
 def _append(df: DataFrame, out: str, checkpoint: str, partition_by: str | None = "run_id") -> StreamingQuery:
+    df = mark_empty_keys(df) if partition_by == "run_id" else df
     writer = df.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -137,7 +139,7 @@ def published_run_totals(spark: SparkSession, out: str) -> DataFrame:
 def _store_batch(batch: DataFrame, base: str, batch_id: int) -> None:
     """Keep a micro-batch's scans under ``(run_id, batch_id)``; a replay overwrites the same folders."""
     (
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        mark_empty_keys(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_id", "batch_id")
@@ -146,6 +148,7 @@ def _store_batch(batch: DataFrame, base: str, batch_id: int) -> None:
 
 
 STORED_SCANS = T.StructType([*SCANS.fields, T.StructField("batch_id", T.LongType())])
+MARKED_SCANS = T.StructType([*STORED_SCANS.fields, T.StructField(EMPTY_KEY, T.BooleanType())])
 
 
 def _folder_key() -> Column:
@@ -158,14 +161,14 @@ def _stored_scans(spark: SparkSession, base: str, runs: DataFrame) -> DataFrame:
     side, small = measure_side(runs)
     # Always true, but a comparison makes Spark look up the runs first and read only their folders.
     side = side.where(F.length("run") >= 0)
-    stored = spark.read.schema(STORED_SCANS).parquet(base)
-    return stored.join(F.broadcast(side) if small else side, _folder_key() == F.col("run")).drop("run")
+    stored = spark.read.schema(MARKED_SCANS).parquet(base)
+    return restore_empty_keys(stored.join(F.broadcast(side) if small else side, _folder_key() == F.col("run")).drop("run"))
 
 
 def _replace_runs(df: DataFrame, out: str, *parts: str) -> None:
     """Replace the folders of the runs (and of ``parts`` within them) that have rows in ``df``."""
     (
-        df.hint("rebalance", "run_id")
+        mark_empty_keys(df).hint("rebalance", "run_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_id", *parts)
