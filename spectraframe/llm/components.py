@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from spectraframe.plans.workspace import materialize
 
 
+PARTITION_LINKS = 200_000
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Hang every larger neighbour of a node on the smallest node around it."""
     both = links.union(links.select("b", "a")).toDF("node", "near")
@@ -33,12 +36,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     Returns ``node`` and ``root`` for every node but the roots themselves.  Both kinds
     of step keep components whole and pull nodes towards their smallest member; the
     number of rounds grows with the logarithm of the longest path.  Each round is
-    stored, so a lost executor costs no earlier round.
+    stored, so a lost executor costs no earlier round.  Few links stay in few partitions,
+    which spares the many small files of a round.
     """
     edges = materialize(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     mark = F.struct(F.count("*"), F.coalesce(F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")), F.lit(0)))
     before = None
     while (now := edges.agg(mark).first()[0]) != before and now[0]:
         before = now
-        edges = materialize(_small_star(_large_star(edges)))
+        parts = -(-now[0] // PARTITION_LINKS)
+        hung = _large_star(edges.coalesce(parts)).coalesce(parts)
+        edges = materialize(_small_star(hung).coalesce(parts))
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
