@@ -23,6 +23,7 @@ from .operators.chromatograms import (
 )
 from .operators.labels import mz_labels as _mz_labels
 from .operators.labels import scan_time_labels as _scan_time_labels
+from .operators.matching import find_matching_scans as _find_matching_scans
 from .operators.reports import (
     approx_distinct_masses as _approx_distinct_masses,
     approx_tic_quantiles as _approx_tic_quantiles,
@@ -185,6 +186,12 @@ def spectrum_at(spark, tables_dir):
     return _spectrum_at(scans(spark, tables_dir), picks)
 
 
+def find_matching_scans(spark, tables_dir):
+    """The scans of all runs whose spectra are most similar to each picked scan's."""
+    picks = _table(spark, tables_dir, "scan_picks", PICKS_BY_TIME)
+    return _find_matching_scans(scans(spark, tables_dir), picks)
+
+
 def stacked_series(spark, tables_dir):
     """Each peak with the signal total of the peaks stacked below it."""
     return _stacked_series(_explode_peaks(scans(spark, tables_dir)))

@@ -9,6 +9,7 @@ from .chromatograms import (
     eics_from_peaks,
     trace_picks,
 )
+from .matching import find_matching_scans
 from .scans import (
     base_peak,
     drop_empty_scans,
@@ -35,6 +36,7 @@ __all__ = [
     "eics_from_peaks",
     "explode_peaks",
     "filter_time_range",
+    "find_matching_scans",
     "nest_peaks",
     "normalize_signal",
     "scan_summary",

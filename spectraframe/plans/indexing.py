@@ -7,6 +7,9 @@ sampler splits a large run across many partitions), numbers the
 rows of each partition in sort order, and adds to each row the number of rows of
 its group that sit in earlier partitions.  Only a table of one row per
 (group, partition) is aggregated and windowed.
+
+Where counts of the rows by steps of their sort keys are enough, :func:`index_by_time`
+and :func:`index_by_steps` need neither the range sort nor a stored copy.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql.types import NumericType
 
 from .joins import DEFAULT_BROADCAST_ROWS, join_side, sized_side
 from .sizing import range_partitions
-from .workspace import materialize_table
+from .workspace import materialize, materialize_table
 
 _PART = "__part"
 _POS = "__pos"
@@ -191,3 +194,55 @@ def index_by_time(
     position = (F.col("__start") + F.row_number().over(within) - F.lit(1)).cast("int")
     out = joined.withColumn(name, position).drop("__bucket", "__start")
     return out.drop(group_max[0]) if group_max is not None else out
+
+
+# Rows that one bucket of :func:`index_by_steps` should hold at most.
+BUCKET_ROWS = 1_000_000
+
+
+def exactly(column: str) -> Column:
+    """A step that holds one value of ``column``: never null, and sorted with nulls first."""
+    return F.struct(F.col(column).isNotNull(), F.coalesce(F.col(column), F.lit(0)))
+
+
+def index_by_steps(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    steps: Sequence[Column],
+    name: str = "idx",
+    bucket_rows: int = BUCKET_ROWS,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Like :func:`index_within`, in one shuffle of the rows and without storing them.
+
+    Rows are counted in buckets of their group and the first of the ``steps``; buckets of
+    more than ``bucket_rows`` rows are split by the next step, and so on.  A row's position
+    is the count of its group's rows in earlier buckets plus its rank in its own.
+
+    Steps are never null and rise with ``order``: each may only tell rows apart that agree on
+    all steps before it, in the direction in which ``order`` sorts them.  Rows that agree on every
+    step share a bucket, however many they are.
+    """
+    group = list(group)
+    keyed = df.withColumn("__bucket", F.struct(*group, steps[0].alias("step_0")))
+    counts = _bucket_counts(keyed)
+    for i, step in enumerate(steps[1:], 1):
+        large = counts.where(F.col("__n") > bucket_rows).select("__bucket", F.lit(True).alias("__large"))
+        if large.isEmpty():
+            break
+        # Rows of the other buckets have no finer step.
+        split = join_buckets(keyed, large, "left", max_broadcast_rows)
+        finer = F.struct("__bucket.*", F.when(F.col("__large"), step).alias(f"step_{i}"))
+        keyed = split.withColumn("__bucket", finer).drop("__large")
+        counts = _bucket_counts(keyed)
+    earlier = Window.partitionBy(*[F.col("__bucket")[key] for key in group]).orderBy("__bucket")
+    start = F.coalesce(F.sum("__n").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    joined = join_buckets(keyed, counts.select("__bucket", start.alias("__start")), max_rows=max_broadcast_rows)
+    within = Window.partitionBy("__bucket").orderBy(*[_ordered(c) for c in order])
+    position = (F.col("__start") + F.row_number().over(within) - F.lit(1)).cast("int")
+    return joined.withColumn(name, position).drop("__bucket", "__start")
+
+
+def _bucket_counts(keyed: DataFrame) -> DataFrame:
+    return materialize(keyed.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n")))

@@ -21,7 +21,7 @@ from ..operators.scans import (
     scale_spectrum,
     scan_summary,
 )
-from .indexing import index_by_time, index_within, rank_small_groups
+from .indexing import BUCKET_ROWS, TIME_BUCKET_MS, exactly, index_by_steps, index_by_time, index_within, ordinal, rank_small_groups
 from .joins import DEFAULT_BROADCAST_ROWS, join_side
 
 TIME_ORDER = ("rt_ms", "mz", "signal")
@@ -68,14 +68,28 @@ def view_norm_peaks_by_time(scans: DataFrame) -> DataFrame:
 def view_peaks(scans: DataFrame, sort: str = "time") -> DataFrame:
     """Peak table with ``idx`` by time (``rt_ms, mz, signal``) or by unrounded m/z.
 
-    Time order is numbered per time bucket; m/z order has no bounded leading
-    key (one m/z value can recur in every scan of a run), so it is numbered
-    over a range-sorted copy of the table.
+    Either way the rows are counted in buckets first, then shuffled once.
     """
-    peaks = explode_peaks(scans)
-    if sort == "time":
-        return index_by_time(peaks, ["run_id"], TIME_ORDER)
-    return index_within(peaks, ["run_id"], MZ_ORDER)
+    return with_row_index(explode_peaks(scans), sort)
+
+
+def index_by_mz(peaks: DataFrame, name: str = "idx", bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+    """Peaks numbered by m/z within their run.
+
+    Ranges of m/z are narrowed where they hold many peaks, down to a single value.  One value
+    can recur in every scan of a run, so it is split further by time.
+    """
+    mz, time = F.col("mz"), F.col("rt_ms")
+    steps = [
+        ordinal(mz / F.lit(128)),
+        ordinal(mz),
+        ordinal(mz * F.lit(64)),
+        exactly("mz"),
+        ordinal(time / F.lit(TIME_BUCKET_MS)),
+        exactly("rt_ms"),
+        ordinal(F.col("signal")),
+    ]
+    return index_by_steps(peaks, ["run_id"], MZ_ORDER, steps, name, bucket_rows)
 
 
 def view_eics_by_mz(scans: DataFrame) -> DataFrame:
@@ -174,7 +188,7 @@ def with_row_index(df: DataFrame, sort: str = "time", name: str = "idx") -> Data
         return index_by_time(df, ["run_id"], keys, name)
     if sort == "time":
         return index_by_time(df, ["run_id"], TIME_ORDER, name)
-    return index_within(df, ["run_id"], MZ_ORDER, name)
+    return index_by_mz(df, name)
 
 
 def _run_starts(counts: DataFrame) -> DataFrame:

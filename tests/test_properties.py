@@ -19,7 +19,7 @@ from spectraframe.operators import (
     scan_summary,
 )
 from spectraframe.plans.indexing import index_by_time, index_within
-from spectraframe.plans.views import view_scans_by_time
+from spectraframe.plans.views import index_by_mz, view_scans_by_time
 
 
 @pytest.fixture(scope="module")
@@ -126,6 +126,26 @@ def test_peak_positions_match_a_plain_window(spark, scans):
     assert spark_rows(index_within(peaks, ["run_id"], order)) == spark_rows(plain)
 
 
+@pytest.mark.parametrize("bucket_rows", [1, 40, 5000])
+def test_positions_by_mz_match_a_window_however_finely_split(spark, bucket_rows):
+    # One run holds most peaks, many of them on one m/z value; keys are missing, repeated or not numbers.
+    peaks = spark.range(0, 12000).select(
+        F.when(F.col("id") % 10 < 7, F.lit("hot")).when(F.col("id") % 10 < 9, (F.col("id") % 40).cast("string")).alias("run_id"),
+        F.when(F.col("id") % 29 == 0, F.lit(None))
+        .when(F.col("id") % 31 == 0, F.lit("NaN"))
+        .when(F.col("id") % 3 == 0, F.lit("43.5"))
+        .otherwise(F.col("id") * 7919 % 99991 / 100 - 3)
+        .cast("float")
+        .alias("mz"),
+        F.when(F.col("id") % 23 > 0, F.col("id") * 37 % 250000).cast("int").alias("rt_ms"),
+        F.when(F.col("id") % 19 > 0, F.col("id") % 7).cast("int").alias("signal"),
+    )
+    peaks = peaks.union(peaks.where("signal = 3"))
+    window = Window.partitionBy("run_id").orderBy(*[F.col(c).asc_nulls_first() for c in ("mz", "rt_ms", "signal")])
+    plain = peaks.withColumn("idx", (F.row_number().over(window) - 1).cast("int"))
+    assert spark_rows(index_by_mz(peaks, bucket_rows=bucket_rows)) == spark_rows(plain)
+
+
 def _python_positions(rows, order):
     """Per group, the multiset of (row, position) after a nulls-first sort by ``order``."""
     def key(row):
