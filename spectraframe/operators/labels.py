@@ -7,36 +7,72 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import TIME_UNITS
+from ..functions import TIME_UNITS, float_label
 
 DEFAULT_TIME_UNIT, DEFAULT_TIME_PRECISION, DEFAULT_MZ_PRECISION = "second", 2, 1
 
 
-def exact_label(value: Column, decimals: Column) -> Column:
-    """``value`` with exactly ``decimals`` decimals: its exact binary value rounded, halves to even.
+def _rounded_fraction(size: Column, decimals: Column) -> Column:
+    """The decimals of ``size`` (a double from 0) as a whole number of ``decimals`` digits, halves to even.
 
-    Spark's own number formats start from the shortest decimal text, which differs from
-    the binary value after about 15 digits, so Python formats the numbers.
+    The part below 1 is a whole number of bits over a power of two.  Decimals hold both with
+    all their digits, so nothing is lost before the one rounding.
     """
+    fraction = size - F.floor(size)
+    # 54 bits from the leading one on hold any double; below 2**-56 all 16 decimals are 0.
+    power = (F.lit(54) - F.floor(F.log2(F.greatest(fraction, F.lit(2.0**-56))))).cast("int")
+    bits = F.floor(fraction * F.pow(F.lit(2.0), power.cast("double"))).cast("decimal(18,0)")
+    half = F.floor(power / 2).cast("int")
+    two = [F.call_function("shiftleft", F.lit(1).cast("long"), n).cast("decimal(18,0)") for n in (half, power - half)]
+    dividend, divisor = bits * _ten_to(decimals), two[0] * two[1]
+    down = F.call_function("div", dividend, divisor)
+    twice_left = dividend % divisor * 2
+    odd = F.when(decimals == 0, F.floor(size)).otherwise(down) % 2 == 1
+    return down + F.when((twice_left > divisor) | ((twice_left == divisor) & odd), 1).otherwise(0)
+
+
+def _ten_to(decimals: Column) -> Column:
+    return F.element_at(F.array(*[F.lit(10**n).cast("decimal(17,0)") for n in range(17)]), decimals + 1)
 
-    @F.arrow_udf("string")
-    def label(values: pa.Array, places: pa.Array) -> pa.Array:
-        pairs = zip(values.to_pylist(), places.to_pylist())
-        return pa.array([None if v is None or p is None else f"{v:.{p}f}" for v, p in pairs], pa.string())
 
-    return label(value.cast("double"), decimals)
+def _special_label(x: Column) -> Column:
+    """``nan``, ``inf`` or ``-inf``; null for every other number."""
+    infinite = F.lit(float("inf"))
+    return F.when(F.isnan(x), "nan").when(x == infinite, "inf").when(x == -infinite, "-inf")
 
 
-def shortest_label(value: Column, kind: str) -> Column:
-    """The fewest digits that read back as the same ``kind`` (float or double), without an exponent."""
-    number = {"float": np.float32, "double": np.float64}[kind]
+def exact_label(value: Column, decimals: Column) -> Column:
+    """``value`` with exactly ``decimals`` decimals (0 to 16): its exact binary value rounded, halves to even.
+
+    Spark's own number formats start from the shortest decimal text, which differs from
+    the binary value after about 15 digits.  From 2**63 up, where all numbers are whole, the
+    shortest digits are filled up with zeros.
+    """
+    x = value.cast("double")
+    size = F.abs(x)
+    countable = size < F.lit(2.0**63)
+    small = F.when(countable, size).otherwise(0.0)
+    rounded = _rounded_fraction(small, decimals)
+    full = rounded >= _ten_to(decimals)
+    whole = F.when(countable, (F.floor(small) + full.cast("int")).cast("string")).otherwise(F.format_string("%.0f", size))
+    places = F.lpad(F.when(full, 0).otherwise(rounded).cast("string"), decimals, F.lit("0"))
+    sign = F.when((x < 0) | ((x == 0) & x.cast("string").startswith("-")), "-").otherwise("")
+    text = F.concat(sign, whole, F.when(decimals > 0, F.concat(F.lit("."), places)).otherwise(""))
+    return F.when(x.isNotNull(), F.coalesce(_special_label(x), text))
+
+
+def shortest_label(value: Column) -> Column:
+    """The fewest digits that read back as the same double, without an exponent.
+
+    Spark's text of a double sometimes has a digit too many, so numpy finds the digits.
+    """
 
     @F.arrow_udf("string")
     def label(values: pa.Array) -> pa.Array:
-        texts = [None if v is None else np.format_float_positional(number(v), trim="-") for v in values.to_pylist()]
+        texts = [None if v is None else np.format_float_positional(v, trim="-") for v in values.to_pylist()]
         return pa.array(texts, pa.string())
 
-    return label(value.cast(kind))
+    return label(value.cast("double"))
 
 
 def _with_views(rows: DataFrame, views: DataFrame, *settings: str) -> DataFrame:
@@ -62,7 +98,7 @@ def scan_time_labels(scans: DataFrame, views: DataFrame) -> DataFrame:
         unit.alias("time_unit"),
         precision.alias("time_precision"),
         exact_label(value, precision).alias("label"),
-        shortest_label(value, "double").alias("full_label"),
+        shortest_label(value).alias("full_label"),
     )
 
 
@@ -73,7 +109,7 @@ def mz_labels(scans: DataFrame, views: DataFrame) -> DataFrame:
     """
     peaks = scans.select("run_id", "rt_ms", F.explode("spectrum.mz").alias("mz"))
     # The labels of the full value don't depend on the views, so they are made before the join.
-    peaks = peaks.withColumn("full_label", F.coalesce(shortest_label(F.col("mz"), "float"), F.lit("null")))
+    peaks = peaks.withColumn("full_label", F.coalesce(_special_label(F.col("mz")), float_label("mz"), F.lit("null")))
     rows = _with_views(peaks, views, "mz_precision")
     precision = F.coalesce("mz_precision", F.lit(DEFAULT_MZ_PRECISION))
     return rows.select(
