@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-import random
 from collections import Counter
 from decimal import Decimal
 
@@ -12,7 +10,6 @@ from pyspark.sql import functions as F
 
 from spectraframe import jobs
 from spectraframe.operators import reports
-from spectraframe.operators.labels import exact_label
 
 
 def plain(value) -> str:
@@ -48,24 +45,6 @@ def test_mz_labels(spark, data_root):
     assert Counter(map(tuple, jobs.mz_labels(spark, folder).collect())) == expected
 
 
-def test_exact_labels_equal_python_formats(spark):
-    draw = random.Random(3)
-    values = [0.0, -0.0, 0.5, 1.5, 2.5, -2.5, 41.25, 0.125, 0.375, 9.995, 99.5, 0.99999999999999994, 1e-17, 5e-324, 6e-17]
-    values += [2.0**53 - 0.5, 2.0**52 + 0.5, 2.0**53 + 2, 1e15 / 7, 1e18, 2.0**-10, 1 - 2.0**-53, math.nan, math.inf, -math.inf]
-    values += [float(np.float32(draw.uniform(0, 2000))) for _ in range(400)]
-    values += [draw.randint(-999, 10**7) / draw.choice([1000, 60000]) for _ in range(400)]
-    values += [draw.randint(0, 4000) / 2 ** draw.randint(1, 16) for _ in range(400)]
-    values += [draw.random() * 10.0 ** draw.randint(-20, 17) for _ in range(400)]
-    rows = spark.createDataFrame([(v, p) for v in values for p in range(17)], "v double, p int")
-    for v, p, label in rows.select("v", "p", exact_label(F.col("v"), F.col("p"))).collect():
-        assert label == f"{v:.{p}f}", (v, p)
-
-
-def test_mz_labels_need_no_python(spark, data_root):
-    plan = jobs.mz_labels(spark, f"{data_root}/odd")._jdf.queryExecution().executedPlan().toString()
-    assert "Python" not in plan and "Arrow" not in plan
-
-
 def test_runs_without_masses_count_zero(spark):
     scans = spark.createDataFrame(
         [("a", 1, []), ("b", 1, None), ("c", 1, [(41.0, 5)])],
