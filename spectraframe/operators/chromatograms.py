@@ -92,6 +92,8 @@ def eic_summary_flat(peaks: DataFrame, group: tuple[str, ...] = ("run_id",)) ->
 
 # Width, in ms, of the time buckets in which a chromatogram's points are counted.
 POINT_BUCKET_MS = 600_000
+# Points that one task sorts, on average: a few hundred MB.
+TASK_POINTS = 1_000_000
 
 
 def eic_points(peaks: DataFrame) -> DataFrame:
@@ -101,7 +103,11 @@ def eic_points(peaks: DataFrame) -> DataFrame:
     position by time then signal, counted without gathering a chromatogram.
     """
     points = peaks.where(_complete() & F.col("mz").isNotNull())
-    placed = index_by_time(points, ["run_id", "mz"], ["rt_ms", "signal"], bucket_ms=POINT_BUCKET_MS)
+    # As text, a bin is dealt out by the value that the window groups by; Spark rewrites floats first.
+    named = points.withColumn("bin", (F.col("mz") + F.lit(0.0)).cast("string"))  # -0.0 is 0.0
+    placed = index_by_time(
+        named, ["run_id", "bin"], ["rt_ms", "signal"], bucket_ms=POINT_BUCKET_MS, task_rows=TASK_POINTS
+    )
     return placed.select("run_id", "mz", "idx", "rt_ms", "signal")
 
 
