@@ -7,7 +7,7 @@ from fixtures import scans_df
 from pyspark.sql import functions as F
 
 from spectraframe import jobs
-from spectraframe.operators import chromatograms, filter_time_range, scan_summary
+from spectraframe.operators import chromatograms, filter_time_range, normalize_signal, scan_summary
 from spectraframe.operators.series import eic_line_series
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
@@ -118,10 +118,11 @@ def test_points_are_placed_without_lists(spark, data_root, name):
     assert "collect_list" not in plan_text(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
 
 
-def test_line_series_tasks_follow_the_number_of_points(spark, monkeypatch):
+@pytest.mark.parametrize("prepare", [lambda scans: scans, normalize_signal])
+def test_line_series_tasks_follow_the_number_of_points(spark, monkeypatch, prepare):
     monkeypatch.setattr(chromatograms, "TASK_POINTS", 20)
     rows = [("r", time, [(mz, 5), (mz, 7)]) for time in range(300) for mz in (-0.2, 0.2, 50.0)]
-    lines = eic_line_series(scans_df(spark, rows))
+    lines = eic_line_series(prepare(scans_df(spark, rows)))
     assert lines.rdd.getNumPartitions() == 1800 // 20
     got = {(r.mz, r.idx, r.x) for r in lines.collect()}
     assert got == {(0.0, i, i // 4) for i in range(1200)} | {(50.0, i, i // 2) for i in range(600)}
