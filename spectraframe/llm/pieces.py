@@ -1,19 +1,10 @@
 """SentencePiece encoding and decoding of whole documents.
 
-A merge-type model (BPE) joins neighbouring symbols, best score first.  Two facts
-make its result computable from left to right in linear time:
-
-* every prefix of a text has exactly one last token, whatever follows it;
-* a token may follow another exactly when merging the two tokens' joined text
-  gives these same two tokens back.
-
-So one pass of an Aho-Corasick automaton over the text lists the tokens that end
-at each position, the compatible one is stored as that prefix's last token, and
-the ids are read from the table backwards.
-
-Long texts are cut where no token of the model can span (before a space, around a
-line break), and short cuts are remembered per Python worker, so a word that was
-met before costs one lookup.
+Normalized texts are cut where no piece of the model can span (before a space, around a
+line break), so each segment has the same ids wherever it stands.  Most segments are
+words that come again and again: each one is encoded once per slice of about a million
+characters, and the ids of the texts are put together from these.  Nothing is kept from
+one slice to the next, so memory does not grow with the number of different words.
 """
 
 from __future__ import annotations
@@ -21,9 +12,7 @@ from __future__ import annotations
 import functools
 import re
 from array import array
-from itertools import groupby
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import sentencepiece
@@ -31,65 +20,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"  # how the model writes a space
-REMEMBERED_CHARS = 40  # longest segment kept in the memory of encoded segments
-REMEMBERED_SEGMENTS = 800_000  # entries per Python worker, about 160 MB
-REMEMBERED_PAIRS = 800_000
 SLICE_CHARS = 1_000_000  # characters encoded at a time, bounds temporary objects
-
-
-class _Memory(dict):
-    """A dict that computes missing values.
-
-    When half of ``limit`` values are new since it was last full, only these stay, and
-    older ones come back as they are used, so frequent keys are never computed twice.
-    """
-
-    def __init__(self, compute, limit: int, keep=lambda key: True):
-        super().__init__()
-        self.compute, self.limit, self.keep = compute, limit // 2, keep
-        self.older = {}
-
-    def __missing__(self, key):
-        value = self.older.get(key)
-        if value is None:
-            value = self.compute(key)
-        if self.keep(key):
-            if len(self) >= self.limit:
-                self.older = dict(self)
-                self.clear()
-            self[key] = value
-        return value
+# Appended to a model, these fields of its normalizer replace the earlier ones: no character map,
+# no leading space, no spaces removed or escaped.  So text that is normalized already stays as it is.
+AS_IT_IS = b"\x1a\x08\x12\x00\x18\x00\x20\x00\x28\x00"
 
 
 class PieceEncoder:
-    """Encodes text exactly as the SentencePiece library does with the same merge-type model."""
+    """Encodes texts exactly as the SentencePiece library does with the same merge-type model."""
 
     def __init__(self, model: bytes):
-        self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
-        sp = self.library
+        self.library = sp = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.plain = sentencepiece.SentencePieceProcessor(model_proto=model + AS_IT_IS)
         self.end_id = sp.eos_id()
-        self.pieces = [sp.id_to_piece(i) for i in range(sp.get_piece_size())]
-        normal = [
-            i
-            for i in range(len(self.pieces))
-            if not (sp.is_control(i) or sp.is_unknown(i) or sp.is_byte(i) or sp.is_unused(i))
-        ]
-        self.scores = {self.pieces[i]: sp.get_score(i) for i in normal}
-        self.byte_ids = {
-            int(piece[3:5], 16): i for i, piece in enumerate(self.pieces) if sp.is_byte(i)
-        }
-        self.unknown_id = sp.unk_id()
-        self.known = {piece for piece in self.scores if len(piece) == 1}
-        letters = set("".join(self.scores))
-        if letters - self.known:
-            raise ValueError("the model has pieces whose characters are no pieces themselves")
-        self.widths = [len(piece) for piece in self.pieces]
-        self.automaton = ahocorasick.Automaton()
-        for i in normal:
-            self.automaton.add_word(self.pieces[i], (i, len(self.pieces[i])))
-        self.automaton.make_automaton()
-        inner_space = any(SPACE in piece.lstrip(SPACE) for piece in self.scores)
-        line_break = "" if "\n" in letters else "\n"
+        ids = range(sp.get_piece_size())
+        pieces = [sp.id_to_piece(i) for i in ids if not (sp.is_control(i) or sp.is_unknown(i) or sp.is_byte(i))]
+        inner_space = any(SPACE in piece.lstrip(SPACE) for piece in pieces)
+        # Without byte pieces, neighbouring unknown characters share an id, so a line break is no cut.
+        line_break = "\n" if any(map(sp.is_byte, ids)) and not any("\n" in piece for piece in pieces) else ""
         self.segments = re.compile(
             r"[^\n]+|\n+"
             if inner_space and line_break
@@ -97,75 +45,18 @@ class PieceEncoder:
             if inner_space
             else f"{SPACE}*[^{SPACE}{line_break}]+|{SPACE}+|\n"
         ).findall
-        size = len(self.pieces)
-        self.follows = _Memory(
-            lambda key: self._compatible(key // size - 1, key % size), REMEMBERED_PAIRS
-        )
-        self.encoded = _Memory(
-            self._encode_segment,
-            REMEMBERED_SEGMENTS,
-            keep=lambda segment: len(segment) <= REMEMBERED_CHARS,
-        )
 
-    def _merged(self, text: str) -> list[str]:
-        """Plain merging of a short text: best score first, leftmost on ties."""
-        parts, scores = list(text), self.scores
-        while len(parts) > 1:
-            best, at = None, -1
-            for i in range(len(parts) - 1):
-                score = scores.get(parts[i] + parts[i + 1])
-                if score is not None and (best is None or score > best):
-                    best, at = score, i
-            if best is None:
-                break
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
-
-    def _compatible(self, left: int, right: int) -> bool:
-        """Whether ``right`` may follow ``left``; a left of -1 is the start of a segment."""
-        tokens = [self.pieces[i] for i in (left, right) if i >= 0]
-        return self._merged("".join(tokens)) == tokens
-
-    def _last_tokens(self, text: str) -> list[int] | None:
-        """Ids of ``text`` by the table of each prefix's last token; None if it has unknown characters."""
-        size, follows = len(self.pieces), self.follows
-        # Entry i belongs to the prefix that ends with character i and holds (1 + its last token)
-        # * size.  The entry at -1 stands for the empty prefix.
-        last: list[int | None] = [None] * (len(text) + 1)
-        last[-1] = 0
-        for at, (token, length) in self.automaton.iter(text):
-            if last[at] is None:
-                before = last[at - length]
-                if before is not None and follows[before + token]:
-                    last[at] = (token + 1) * size
-        ids, at, widths = [], len(text) - 1, self.widths
-        while at >= 0:
-            if last[at] is None:
-                return None
-            token = last[at] // size - 1
-            ids.append(token)
-            at -= widths[token]
-        ids.reverse()
-        return ids
-
-    def _encode_segment(self, segment: str) -> bytes:
-        ids = self._last_tokens(segment)
-        if ids is None:
-            ids = []
-            for known, run in groupby(segment, self.known.__contains__):
-                if known:
-                    ids += self._last_tokens("".join(run))
-                elif self.byte_ids:
-                    ids += [self.byte_ids[b] for b in "".join(run).encode()]
-                else:
-                    ids.append(self.unknown_id)
-        return array("i", ids).tobytes()
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """All ids of each text, without end ids."""
+        split = [self.segments(self.library.normalize(text)) for text in texts]
+        distinct = list(set().union(*split))
+        encoded = self.plain.encode(distinct, num_threads=1)
+        ids = dict(zip(distinct, (array("i", x).tobytes() for x in encoded)))
+        return [np.frombuffer(b"".join(map(ids.__getitem__, segments)), np.int32) for segments in split]
 
     def encode(self, text: str) -> np.ndarray:
         """All ids of ``text``, without an end id."""
-        normalized = self.library.normalize(text)
-        segments = self.segments(normalized)
-        return np.frombuffer(b"".join(map(self.encoded.__getitem__, segments)), np.int32)
+        return self.encode_all([text])[0]
 
 
 @functools.lru_cache(maxsize=2)
@@ -203,7 +94,7 @@ def encode_pieces(docs: DataFrame, model_path: str, text: str = "text") -> DataF
         end = np.array([encoder.end_id], np.int32)
         values, counts = [], [np.zeros(1, np.int32)]
         for chunk in _slices(texts):
-            encoded = [encoder.encode(value) for value in chunk]
+            encoded = encoder.encode_all(chunk)
             counts.append(np.array([len(x) + 1 for x in encoded], np.int32))
             values.append(np.concatenate([y for x in encoded for y in (x, end)] or [end[:0]]))
         offsets = np.cumsum(np.concatenate(counts), dtype=np.int32)

@@ -37,6 +37,25 @@ def test_piece_ids_equal_the_library(encoder, text):
     assert encoder.encode(text).tolist() == encoder.library.encode(text)
 
 
+def test_a_word_is_encoded_once_and_then_forgotten(encoder):
+    """Texts share the ids of their common words; a later call keeps nothing of them."""
+    met, library = [], encoder.plain
+
+    class Counting:
+        def encode(self, words, **options):
+            met.append(sorted(words))
+            return library.encode(words, **options)
+
+    encoder.plain = Counting()
+    try:
+        texts = ["one two", "two one two"]
+        for _ in range(2):
+            assert [x.tolist() for x in encoder.encode_all(texts)] == encoder.library.encode(texts)
+    finally:
+        encoder.plain = library
+    assert met == [["▁one", "▁two"]] * 2
+
+
 def test_pieces_round_trip(spark):
     library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
     docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(TEXTS)], "doc_id int, text string, token_ids int")
