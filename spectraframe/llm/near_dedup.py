@@ -39,6 +39,7 @@ BLOCK = 500  # members of a meeting in one block; a task compares two blocks at
 BLOCK_BYTES = 64_000_000  # and how large their bags may be together
 MARGIN = 0.2  # links whose estimate is this far below the threshold need no verification
 SLICE_BYTES = 1_000_000
+SLICE_TEXTS = 500  # a signature takes about as much memory for a short text as for a long one
 
 DOUBT = 3.5  # standard deviations by which a signature may underrate a pair
 
@@ -48,13 +49,14 @@ SIGNATURE = "bag binary, bands array<bigint>, sketch binary, grams binary"
 
 
 def _text_slices(texts: pa.Array):
-    """Offsets and bytes of runs of texts of about ``SLICE_BYTES``; null counts as empty."""
+    """Offsets and bytes of runs of at most ``SLICE_TEXTS`` texts of about ``SLICE_BYTES``; null counts as empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     first = 0
     while first < len(texts):
         last = max(first + 1, np.searchsorted(offsets, offsets[first] + SLICE_BYTES, side="right") - 1)
+        last = min(last, first + SLICE_TEXTS)
         yield offsets[first : last + 1] - offsets[first], data[offsets[first] : offsets[last]]
         first = last
 
@@ -175,14 +177,22 @@ def meeting_blocks(mixed: DataFrame) -> DataFrame:
     )
 
 
-def _contested(sketches: np.ndarray, sizes: np.ndarray, roots: np.ndarray, threshold: float) -> np.ndarray:
-    """Which rows may reach ``threshold`` with a row of another class, by signature and size."""
+def _contested(rows: np.ndarray, sketches: np.ndarray, sizes: np.ndarray, roots: np.ndarray, threshold: float) -> list[np.ndarray]:
+    """Sets of rows that may reach ``threshold`` with a row of another class, by signature and size.
+
+    Rows of different sets can't reach it with each other.
+    """
     least = threshold - DOUBT * np.sqrt(threshold * (1 - threshold) / sketches.shape[1])
-    found = np.zeros(len(roots), bool)
+    label = np.arange(len(rows))
     for i, one in enumerate(sketches):
-        others = np.flatnonzero((roots != roots[i]) & (np.minimum(sizes, sizes[i]) >= threshold * np.maximum(sizes, sizes[i])))
-        found[i] = len(others) > 0 and (sketches[others] == one).mean(axis=1).max() >= least
-    return found
+        later = i + 1 + np.flatnonzero(roots[i + 1 :] != roots[i])
+        later = later[np.minimum(sizes[later], sizes[i]) >= threshold * np.maximum(sizes[later], sizes[i])]
+        near = later[(sketches[later] == one).mean(axis=1) >= least]
+        if (label[near] != label[i]).any():
+            label[np.isin(label, label[near])] = label[i]
+    order = np.argsort(label, kind="stable")
+    sets = np.split(rows[order], np.flatnonzero(np.diff(label[order])) + 1)
+    return [np.sort(x) for x in sets if len(x) > 1]
 
 
 def _joining_links(rows: np.ndarray, roots: np.ndarray, bags: list[bytes], threshold: float) -> list[tuple[int, int]]:
@@ -210,16 +220,25 @@ def _joining_links(rows: np.ndarray, roots: np.ndarray, bags: list[bytes], thres
     return links
 
 
+def _sets_by_row(sets: DataFrame) -> DataFrame:
+    """Each row of ``sets`` (``block``, ``rows``) once, with the ``blocks`` it is in."""
+    return sets.select("block", F.explode("rows").alias("row")).groupBy("row").agg(F.collect_list("block").alias("blocks"))
+
+
 def joining_links(blocks: DataFrame, bags: DataFrame, signed: DataFrame, roots: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Verified links (``a``, ``b``) between rows that met but are in different classes by ``roots``."""
+    """Verified links (``a``, ``b``) between rows that met but are in different classes by ``roots``.
+
+    Rows that may be similar often met in several bands.  They are compared once: equal sets
+    of them are one.  Signatures and bags are looked up once for a row, not for each of its sets.
+    """
 
-    @F.arrow_udf("array<bigint>")
+    @F.arrow_udf("array<array<bigint>>")
     def contested(members: pa.Array) -> pa.Array:
         result = []
         for group in members:
             row, size, root = (group.values.field(x).to_numpy(zero_copy_only=False) for x in ("row", "size", "root"))
-            result.append(row[_contested(_sketch_matrix(group.values), size, root, threshold)])
-        return pa.array(result, pa.list_(pa.int64()))
+            result.append(_contested(row, _sketch_matrix(group.values), size, root, threshold))
+        return pa.array(result, pa.list_(pa.list_(pa.int64())))
 
     @F.arrow_udf(LINKS)
     def compare(members: pa.Array) -> pa.Array:
@@ -232,19 +251,21 @@ def joining_links(blocks: DataFrame, bags: DataFrame, signed: DataFrame, roots:
 
     labelled = bags.select("row", "sketch", "size").join(roots, F.col("row") == F.col("node"), "left")
     labelled = labelled.select("row", "sketch", "size", F.coalesce("root", "row").alias("root"))
-    members = blocks.select("block", F.explode("rows").alias("row"))
     doubtful = (
-        members.join(labelled, "row")
+        _sets_by_row(blocks)
+        .join(labelled, "row")
+        .select("row", "sketch", "size", "root", F.explode("blocks").alias("block"))
         .groupBy("block")
-        .agg(contested(F.collect_list(F.struct("row", "sketch", "size", "root"))).alias("rows"))
-        .select(F.array_sort("rows").alias("rows"))
-        .where("size(rows) > 1")
+        .agg(contested(F.collect_list(F.struct("row", "sketch", "size", "root"))).alias("sets"))
+        .select(F.explode("sets").alias("rows"))
         .distinct()
     )
-    named = doubtful.select(F.xxhash64("rows").alias("block"), F.explode("rows").alias("row"))
+    named = _sets_by_row(doubtful.select(F.xxhash64("rows").alias("block"), "rows"))
+    named = materialize_table(named.join(labelled.select("row", "root"), "row"), "doubtful-rows")
     return (
         signed.select("row", "grams")
-        .join(sized_side(named.join(labelled.select("row", "root"), "row")), "row")
+        .join(sized_side(named), "row")
+        .select("row", "root", "grams", F.explode("blocks").alias("block"))
         .groupBy("block")
         .agg(compare(F.collect_list(F.struct("row", "root", "grams"))).alias("links"))
         .select(F.inline("links"))
@@ -307,8 +328,9 @@ def near_copies(signed: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     roots = connected_components(verified_links(links, signed, threshold).select("a", "b"))
     mixed = mixed_meetings(meetings, roots)
     sizes = mixed.groupBy("band").agg(F.count("*").alias("n"))
-    met = mixed.join(sizes, "band").groupBy("row").agg(F.sum("n").alias("met"))
-    links = star_links(mixed.join(met, "row"), F.struct(-F.col("met"), "row"))
+    met = mixed.join(sizes, "band").groupBy("row").agg(F.sum("n").alias("met"), F.collect_list("band").alias("bands"))
+    ranked = materialize_table(met.select("row", "met", F.explode("bands").alias("band")), "ranked-meetings")
+    links = star_links(ranked, F.struct(-F.col("met"), "row"))
     links = plausible_links(between_classes(links, roots), bags, threshold)
     roots = join_classes(roots, verified_links(links, signed, threshold))
     blocks = meeting_blocks(mixed_meetings(mixed, roots))

@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -158,6 +159,24 @@ def test_copies_that_resemble_only_their_original_stay_together(spark, monkeypat
     assert sorted((r.id, r.class_id, r.class_size) for r in marked.collect()) == near_expected(rows)
 
 
+def test_short_texts_are_signed_a_few_at_a_time():
+    texts = pa.array(["ab c", None, ""] * 1_000)
+    parts = list(near_dedup._text_slices(texts))
+    assert max(len(offsets) - 1 for offsets, _ in parts) <= near_dedup.SLICE_TEXTS
+    assert sum(len(offsets) - 1 for offsets, _ in parts) == 3_000
+    assert b"".join(data.tobytes() for _, data in parts) == b"ab c" * 1_000
+
+
+def test_rows_that_can_not_be_similar_are_in_different_sets():
+    """Only rows of different classes with like signatures and sizes share a set."""
+    rng = np.random.default_rng(3)
+    one, other = rng.integers(0, 256, (2, near_dedup.COMPONENTS), np.uint8)
+    sketches = np.array([one, other, one, one, other, one])
+    sizes, classes = np.array([40, 40, 40, 40, 40, 400]), np.array([1, 2, 1, 3, 4, 5])
+    sets = near_dedup._contested(np.array([9, 8, 7, 6, 5, 4]), sketches, sizes, classes, 0.8)
+    assert sorted(x.tolist() for x in sets) == [[5, 8], [6, 7, 9]]
+
+
 def test_drop_near_copies_keeps_the_columns(spark):
     text = " ".join(str(i) for i in range(100))
     rows = [(3, text, 1, "x"), (1, text + " more", 2, None), (None, "other", 3, "x"), (4, None, None, "x")]
