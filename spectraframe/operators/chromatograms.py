@@ -92,8 +92,8 @@ def eic_summary_flat(peaks: DataFrame, group: tuple[str, ...] = ("run_id",)) ->
 
 # Width, in ms, of the time buckets in which a chromatogram's points are counted.
 POINT_BUCKET_MS = 600_000
-# Points that one task sorts, on average: a few hundred MB.
-TASK_POINTS = 1_000_000
+# Points that one task sorts, on average: a few hundred MB, twice that where the buckets are joined by sorting.
+TASK_POINTS = 250_000
 
 
 def eic_points(peaks: DataFrame) -> DataFrame:
