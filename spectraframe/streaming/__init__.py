@@ -10,10 +10,11 @@ losing or repeating a file.
 * Per-run totals are a streaming aggregation whose state lives in the
   checkpoint; each batch publishes a new version of the current totals.
 * Chromatograms and normalized spectra depend on whole runs.  Each batch
-  stores its scans in a base table keyed by (run, batch) and then replaces the
-  output folders that it changes: a touched run's chromatograms, and a run's
-  earlier spectra only when its largest signal rose.  A batch replayed after a failure rewrites the same partitions, so
-  replays never duplicate rows.
+  stores its scans in a base table keyed by (run, batch).  Once all landed files
+  are stored, the chromatograms of the touched runs are replaced; a run's earlier
+  spectra are replaced with the batch that raises its largest signal.  A batch
+  replayed after a failure rewrites the same partitions, so replays never
+  duplicate rows.
 """
 
 from __future__ import annotations
@@ -197,14 +198,36 @@ def _on_batches(spark, landing, checkpoint, apply, **kw) -> StreamingQuery:
 
 
 def stream_eic_summary(spark, landing: str, base: str, out: str, checkpoint: str, **kw) -> StreamingQuery:
-    """Keep every run's chromatograms and measures current; late files replace a run's rows."""
+    """Keep every run's chromatograms and measures current; late files replace a run's rows.
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    The scans of all files that have landed are stored first, while this function waits.
+    The returned query then rebuilds each run that got scans once, however many
+    micro-batches its files took.  The ids of those runs pass through a small table beside
+    ``base``, which the query reads as a stream with a checkpoint of its own: runs left over
+    from a failure are rebuilt at the next start.
+    """
+    changed = f"{base}-changed"
+
+    def store(batch: DataFrame, batch_id: int) -> None:
         _store_batch(batch, base, batch_id)
-        touched = batch.select(_folder_key().alias("run")).distinct()
-        _replace_runs(eic_summary(build_eic(_stored_scans(spark, base, touched))), out)
+        # A replayed batch names its runs again, which only rebuilds them again.
+        batch.select(_folder_key().alias("run")).distinct().coalesce(1).write.mode("append").parquet(changed)
 
-    return _on_batches(spark, landing, checkpoint, apply, **kw)
+    def rebuild(runs: DataFrame, batch_id: int) -> None:
+        touched = runs.distinct()
+        if not touched.isEmpty():
+            _replace_runs(eic_summary(build_eic(_stored_scans(spark, base, touched))), out)
+
+    # The table has to exist even if no file gives a scan.
+    spark.createDataFrame([], "run string").write.mode("ignore").parquet(changed)
+    _on_batches(spark, landing, checkpoint, store, **kw).awaitTermination()
+    return (
+        spark.readStream.schema("run string").parquet(changed)
+        .writeStream.option("checkpointLocation", f"{checkpoint}-rebuilt")
+        .foreachBatch(rebuild)
+        .trigger(availableNow=True)
+        .start()
+    )
 
 
 def stream_normalized_scans(spark, landing: str, base: str, out: str, checkpoint: str, **kw) -> StreamingQuery:

@@ -139,6 +139,38 @@ def test_batch_replayed_after_a_failure_is_not_duplicated(spark, tmp_path, monke
     assert spark_rows(got) == spark_rows(want)
 
 
+def test_chromatograms_are_rebuilt_once_for_all_landed_files(spark, tmp_path, monkeypatch):
+    root = str(tmp_path)
+    real, calls = streaming._replace_runs, []
+    monkeypatch.setattr(streaming, "_replace_runs", lambda df, out: (calls.append(out), real(df, out)))
+
+    def start():
+        streaming.stream_eic_summary(
+            spark, f"{root}/landing", f"{root}/base", f"{root}/eics", f"{root}/ck", files_per_trigger=1
+        ).awaitTermination()
+
+    for i in range(3):
+        _land(spark, f"{root}/landing", f"f{i}", ROWS[i::3])
+    start()
+    assert len(calls) == 1
+    start()
+    assert len(calls) == 1
+    want = eic_summary(build_eic(spark.createDataFrame(ROWS, SCANS)))
+    assert spark_rows(spark.read.parquet(f"{root}/eics").select(*want.columns)) == spark_rows(want)
+
+
+def test_chromatograms_wait_for_readable_files(spark, tmp_path):
+    root = str(tmp_path)
+    (tmp_path / "landing").mkdir()
+    # A made-up partial upload that no reader can decode.
+    (tmp_path / "landing" / "partial-upload.parquet").write_bytes(b"PAR1 truncated")
+    for rows in ([], ROWS):
+        if rows:
+            _land(spark, f"{root}/landing", "f0", rows)
+        streaming.stream_eic_summary(spark, f"{root}/landing", f"{root}/base", f"{root}/eics", f"{root}/ck").awaitTermination()
+        assert (tmp_path / "eics").exists() == bool(rows)
+
+
 def test_earlier_spectra_are_rewritten_only_when_the_maximum_rises(spark, tmp_path):
     import os
 
