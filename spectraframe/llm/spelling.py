@@ -13,9 +13,9 @@
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import batched
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,38 +23,22 @@ from pyspark.sql import functions as F
 
 from spectraframe.plans.workspace import materialize_table
 
-LETTERS = re.compile("[a-zÀ-ÿ]+").findall
 LEAST_LENGTH = 6
 LEAST_COUNT = 5
 LEAST_RATIO = 5  # how many times as frequent a form must be
 GROUP_WORDS = 5_000
-COUNTED_WORDS = 200_000  # distinct words that a task counts before it hands them on
+NEAR_AT_ONCE = 20_000  # near words that a task holds before it hands them on
 
-NEAR = "array<struct<word: string, near: string, near_n: bigint>>"
-NEAR_LIST = pa.list_(pa.struct([("word", pa.string()), ("near", pa.string()), ("near_n", pa.int64())]))
+NEAR = pa.schema([("word", pa.string()), ("near", pa.string()), ("near_n", pa.int64())])
 
 
-def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """How often (``n``) each ``word`` occurs in all texts: runs of Latin letters, A-Z as a-z."""
-
-    def count(batches):
-        counts = Counter()
-
-        def counted():
-            return pa.RecordBatch.from_arrays(
-                [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"]
-            )
-
-        for batch in batches:
-            for value in batch[0]:
-                # Lower-casing bytes changes A-Z alone.
-                counts.update(LETTERS((value.as_py() or "").encode().lower().decode()))
-                if len(counts) >= COUNTED_WORDS:
-                    yield counted()
-                    counts.clear()
-        yield counted()
-
-    return docs.select(text).mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+def word_counts(docs: DataFrame, text: str = "text", least_length: int = 1) -> DataFrame:
+    """How often (``n``) each ``word`` occurs in all texts: runs of at least ``least_length`` Latin letters, A-Z as a-z."""
+    runs = F.regexp_extract_all(text, F.lit(f"[A-Za-zÀ-ÿ]{{{least_length},}}"), F.lit(0))
+    counts = docs.select(F.explode(runs).alias("run")).groupBy("run").agg(F.count("*").alias("n"))
+    # Each distinct run is lower-cased once, not each occurrence.
+    word = F.translate("run", ascii_uppercase, ascii_lowercase).alias("word")
+    return counts.groupBy(word).agg(F.sum("n").alias("n"))
 
 
 def within_one_edit(words: list[str]) -> Iterator[tuple[int, int]]:
@@ -135,26 +119,30 @@ def _word_groups(words: DataFrame, group_words: int) -> DataFrame:
         groups = materialize_table(_halved(groups.join(large, "group", "left_semi")), "large-word-groups")
 
 
+def scan_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The near words within each group of a task, at most ``NEAR_AT_ONCE`` rows at a time."""
+
+    def found():
+        for batch in batches:
+            for group in batch[0]:
+                members = sorted(zip(*(group.values.field(x).to_pylist() for x in ("rest", "word", "n"))))
+                for i, j in within_one_edit([rest for rest, _, _ in members]):
+                    (_, word, n), (_, near, near_n) = members[i], members[j]
+                    yield word, near, near_n
+                    yield near, word, n
+
+    for rows in batched(found(), NEAR_AT_ONCE):
+        yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), NEAR.types)], schema=NEAR)
+
+
 def near_words(words: DataFrame, group_words: int = GROUP_WORDS) -> DataFrame:
     """Every ``word`` with each ``near`` word, one edit away, and that word's count (``near_n``).
 
     ``words`` holds distinct words with their counts (``word``, ``n``).
     """
-
-    @F.arrow_udf(NEAR)
-    def scan(groups: pa.Array) -> pa.Array:
-        result = []
-        for group in groups:
-            members = sorted(zip(*(group.values.field(x).to_pylist() for x in ("rest", "word", "n"))))
-            pairs = []
-            for i, j in within_one_edit([rest for rest, _, _ in members]):
-                for (_, word, _), (_, near, near_n) in ((members[i], members[j]), (members[j], members[i])):
-                    pairs.append({"word": word, "near": near, "near_n": near_n})
-            result.append(pairs)
-        return pa.array(result, NEAR_LIST)
-
-    members = F.collect_list(F.struct("rest", "word", "n"))
-    return _word_groups(words, group_words).groupBy("group").agg(scan(members).alias("pairs")).select(F.inline("pairs")).distinct()
+    members = F.collect_list(F.struct("rest", "word", "n")).alias("members")
+    groups = _word_groups(words, group_words).groupBy("group").agg(members).select("members")
+    return groups.mapInArrow(scan_groups, "word string, near string, near_n bigint").distinct()
 
 
 def _roots(forms: DataFrame) -> DataFrame:
@@ -187,8 +175,7 @@ def group_spellings(
     Null and empty texts have no words; repeated rows count each time; other columns are
     not read; an empty table gives no rows.
     """
-    counts = word_counts(docs, text).where((F.length("word") >= max(2, least_length)) & (F.col("n") >= least_count))
-    words = materialize_table(counts, "words")
+    words = materialize_table(word_counts(docs, text, max(2, least_length)).where(F.col("n") >= least_count), "words")
     best = F.min(F.struct((-F.col("near_n")).alias("order"), "near", "near_n")).alias("best")
     near = near_words(words, group_words).groupBy("word").agg(F.count("*").alias("n_near"), best)
     enough = F.col("best.near_n") >= least_ratio * F.col("n")

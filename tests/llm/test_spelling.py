@@ -5,12 +5,14 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from itertools import product
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from spectraframe.llm.spelling import group_spellings, within_one_edit
+from spectraframe.llm.spelling import NEAR_AT_ONCE, group_spellings, scan_groups, within_one_edit, word_counts
 
 
 def near(a, b):
@@ -59,3 +61,20 @@ def test_groups_match_brute_force(spark, group_words):
 
 def test_empty_table(spark):
     assert group_spellings(spark.createDataFrame([], "text string")).count() == 0
+
+
+def test_tasks_hold_a_bounded_number_of_near_words():
+    words = ["".join(x) for x in product("abcdefgh", repeat=3)]  # each is near 21 others
+    groups = pa.RecordBatch.from_pylist([{"members": [{"rest": w, "word": w + end, "n": 7} for w in words]} for end in "xyz"])
+    found = [batch.to_pylist() for batch in scan_groups([groups])]
+    assert len(found) == 2 and max(map(len, found)) == NEAR_AT_ONCE
+    pairs = {(row["word"], row["near"]) for batch in found for row in batch}
+    assert len(pairs) == 3 * len(words) * 21 and all(near(*pair) for pair in pairs)
+
+
+def test_words_are_counted_without_sending_texts_to_python(spark, capsys):
+    docs = spark.createDataFrame([("Words, words; WÖRDS wörds a",), (None,)], "text string")
+    counts = word_counts(docs, least_length=2)
+    assert {tuple(row) for row in counts.collect()} == {("words", 2), ("wÖrds", 1), ("wörds", 1)}
+    counts.explain()
+    assert "InArrow" not in capsys.readouterr().out
